@@ -165,3 +165,33 @@ def columnar_round_trip(spark: SparkSession, table_dir: str, out_dir: str | None
     write_columnar(games, out, "parquet", partition_by=[partition_by])
     back = read_columnar(spark, out, "parquet")
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in games.schema.fields])
+
+
+#: Declared schema of a game export, in file order.
+GAME_SCHEMA = ("game_id string, rated string, created_at double, last_move_at double, turns int, "
+               "victory_status string, winner string, increment_code string, white_id string, "
+               "white_rating int, black_id string, black_rating int, moves string, opening_eco string, "
+               "opening_name string, opening_ply int")
+GAME_COLUMNS = [part.split()[0] for part in GAME_SCHEMA.split(", ")]
+
+
+def ingest_game_csv(spark: SparkSession, csv_path: str, out_dir: str, quarantine_dir: str) -> DataFrame:
+    """Ingest a raw game export CSV with a header into a typed Parquet table.
+
+    Lines are read as text so malformed ones can be kept: each line's fields are
+    counted with quoted spans (which may hold commas) removed first. Lines with the
+    expected field count are parsed under the declared schema; others go to the
+    quarantine folder with their field count. Header lines are recognised by their
+    text, so an export split into several files with a header each is read correctly.
+    Returns the typed games as stored.
+    """
+    header = ",".join(GAME_COLUMNS)
+    lines = spark.read.text(csv_path).filter(F.col("value") != header)
+    fields = F.size(F.split(F.regexp_replace("value", r'"([^"]|"")*"', ""), ",", -1))
+    checked = lines.select("value", fields.alias("fields"))
+    good = checked.filter(F.col("fields") == len(GAME_COLUMNS))
+    parsed = good.select(F.from_csv("value", GAME_SCHEMA, {"quote": '"', "escape": '"'}).alias("g"))
+    parsed.select("g.*").write.mode("errorifexists").parquet(out_dir)
+    (checked.filter(F.col("fields") != len(GAME_COLUMNS))
+     .withColumn("reason", F.lit("field_count")).write.mode("errorifexists").parquet(quarantine_dir))
+    return spark.read.parquet(out_dir)
