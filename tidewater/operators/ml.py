@@ -75,19 +75,25 @@ def rmse(preds: DataFrame, label: str, prediction: str = "prediction") -> float:
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(preds)
 
 
-def tune_holdout(pipeline: Pipeline, grid, train: DataFrame, label: str, ratio: float = 0.8, seed: int = 42):
+def tune_holdout(pipeline: Pipeline, grid, train: DataFrame, label: str, ratio: float = 0.8, seed: int = 42,
+                 parallelism: int = 2):
     """Fit each candidate on a seeded ``ratio`` part of train, score RMSE on the rest,
-    and refit the best on all of train. Returns the fitted tuning model."""
+    and refit the best on all of train. Returns the fitted tuning model.
+
+    ``parallelism`` candidates are fitted at the same time, each as its own set of
+    distributed jobs.
+    """
     evaluator = RegressionEvaluator(labelCol=label, metricName="rmse")
     return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                                trainRatio=ratio, seed=seed).fit(train)
+                                trainRatio=ratio, seed=seed, parallelism=parallelism).fit(train)
 
 
-def tune_cross_validate(pipeline: Pipeline, grid, train: DataFrame, label: str, folds: int = 3, seed: int = 42):
+def tune_cross_validate(pipeline: Pipeline, grid, train: DataFrame, label: str, folds: int = 3, seed: int = 42,
+                        parallelism: int = 2):
     """k-fold cross-validation of each candidate by RMSE; the best is refit on all of train."""
     evaluator = RegressionEvaluator(labelCol=label, metricName="rmse")
     return CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                          numFolds=folds, seed=seed).fit(train)
+                          numFolds=folds, seed=seed, parallelism=parallelism).fit(train)
 
 
 def tree_grid(pipeline: Pipeline, trees: Sequence[int]):
