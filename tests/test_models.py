@@ -94,3 +94,12 @@ def test_tuning_chooses_lowest(spark, small_dir):
 def test_saved_model_scores_identically(spark, small_dir, tmp_out):
     scored = models.car_model_save_and_score(spark, small_dir, model_dir=f"{tmp_out}/saved")
     assert scored.count() > 0 and scored.filter(~F.col("same")).count() == 0
+
+
+def test_classifier_scores_after_observed_metrics(spark, small_dir, tmp_out):
+    from pyspark.sql import Observation
+    obs = Observation("rows")
+    spark.range(3).observe(obs, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert obs.get["n"] == 3
+    scored = models.text_classifier_job(spark, small_dir, model_dir=f"{tmp_out}/model")
+    assert scored.count() > 0

@@ -154,15 +154,21 @@ def _texts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def text_classifier_job(spark: SparkSession, table_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train the bag-of-words classifier on labelled texts, save it, and score every text."""
+    """Train the bag-of-words classifier on labelled texts, save it, and score every text.
+
+    Scoring uses the saved model as a scoring job would load it. (The in-memory fitted
+    model also holds its training summary, which refers back to the session and is
+    not needed to score.)
+    """
     texts = _texts(spark, table_dir)
     train = texts.filter(F.col("label").isNotNull()).cache()
     try:
-        model = ml.text_classifier("text", "label").fit(train)
+        fitted = ml.text_classifier("text", "label").fit(train)
     finally:
         train.unpersist()
-    ml.save_model(model, model_dir or work_path(spark, "text_classifier"))
-    scored = model.transform(texts)
+    path = model_dir or work_path(spark, "text_classifier")
+    ml.save_model(fitted, path)
+    scored = ml.load_model(path).transform(texts)
     return scored.select("text_id", vector_to_array("probability")[1].alias("probability"), "prediction")
 
 
