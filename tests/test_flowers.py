@@ -71,3 +71,21 @@ def test_above_mean_law(spark, small_dir):
     counts = {r["column"]: r["above"] for r in flowers.count_above_mean(spark, small_dir).collect()}
     for c in flowers.MEASUREMENTS:
         assert flags.filter(f"above_{c}").count() == counts[c]
+
+
+def test_exact_quantiles_small_accuracy_still_exact(spark):
+    from hypothesis import given, settings, strategies as st
+    from tidewater.operators import profile
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.floats(-1e6, 1e6, allow_nan=False), min_size=1, max_size=300))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "x double")
+        got = profile.exact_quantiles(df, "x", (0.0, 0.1, 0.5, 0.9, 1.0), accuracy=20).first()
+        s = sorted(values)
+        for p, name in ((0.0, "q0"), (0.1, "q10"), (0.5, "q50"), (0.9, "q90"), (1.0, "q100")):
+            pos = p * (len(s) - 1)
+            k = int(pos)
+            want = s[k] + (s[min(k + 1, len(s) - 1)] - s[k]) * (pos - k)
+            assert math.isclose(got[name], want, rel_tol=1e-9, abs_tol=1e-6)
+    check()

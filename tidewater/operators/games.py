@@ -111,10 +111,18 @@ def approx_distinct_players_openings(games: DataFrame, rsd: float = 0.01) -> Dat
 
 
 def game_summary(games: DataFrame) -> DataFrame:
-    """Median duration, turn statistics, rated share and checks in mated games, in one aggregate."""
+    """Median duration, turn statistics, rated share and checks in mated games.
+
+    Everything but the median is one aggregate over the games. The exact median comes
+    from :func:`tidewater.operators.profile.exact_quantiles`, which never gathers all
+    durations in one task, and joins the row as a scalar subquery.
+    """
+    from tidewater.operators.profile import exact_quantiles
+    unique = unique_games(games)
+    median = exact_quantiles(unique, duration_minutes(), (0.5,), names=["m"]).scalar()
     checks = F.when(F.col("victory_status") == "mate", check_count())
-    return unique_games(games).agg(
-        F.median(duration_minutes()).alias("median_duration_min"),
+    return unique.agg(
+        median.alias("median_duration_min"),
         F.min("turns").alias("min_turns"), F.max("turns").alias("max_turns"),
         F.avg("turns").alias("mean_turns"),
         (F.count_if(is_rated()) / F.count("*")).alias("rated_share"),

@@ -125,14 +125,59 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return per_column(df, cols, build)
 
 
-def exact_quartiles(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
-    """Interpolated quantiles per column over values neither null nor NaN."""
-    types = _types(df)
+def exact_quantiles(df: DataFrame, value: Column | str, probs=(0.25, 0.5, 0.75), accuracy: int = 100_000,
+                    names: Sequence[str] | None = None) -> DataFrame:
+    """One row of exact quantiles, interpolated at position p * (n - 1) of the sorted values.
+
+    Values that are null or NaN are skipped. No task ever holds all values: a first
+    aggregate finds n and, with a mergeable quantile sketch (rank error at most
+    n / accuracy), bounds just below and above each wanted rank; a second aggregate
+    counts the values under the lower bound and sorts only the values inside the
+    bracket (about 8 n / accuracy of them) to read the exact order statistics. The
+    nearest values just outside the bracket are kept too, which covers the case of
+    a bracket one rank short when n is far below the accuracy.
+    """
+    x = (F.col(value) if isinstance(value, str) else value).cast("double")
+    vals = df.select(x.alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    names = list(names or [f"q{int(round(p * 100))}" for p in probs])
+    margin = 4.0 / accuracy
+
+    def clamp(q):
+        return min(1.0, max(0.0, q))
+    bounds = sorted({clamp(p + s * margin) for p in probs for s in (-1, 1)})
+    first = vals.agg(F.count("*").alias("n"), F.percentile_approx("x", bounds, accuracy).alias("b")).first()
+    n = first["n"]
+    if not n:
+        return df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(c) for c in names])
+    at = dict(zip(bounds, first["b"]))
+    cols = []
+    for p, name in zip(probs, names):
+        lo, hi = at[clamp(p - margin)], at[clamp(p + margin)]
+        pos = p * (n - 1)
+        k0 = int(pos)
+        k1 = min(k0 + 1, n - 1)
+        xc = F.col("x")
+        below = F.count_if(xc < F.lit(lo))
+        bracket = F.array_sort(F.collect_list(F.when((xc >= F.lit(lo)) & (xc <= F.lit(hi)), xc)))
+        just_below = F.max(F.when(xc < F.lit(lo), xc))
+        just_above = F.min(F.when(xc > F.lit(hi), xc))
+
+        def at_rank(k, bracket=bracket, below=below, just_below=just_below, just_above=just_above):
+            i = F.lit(k) - below
+            return (F.when(i == -1, just_below).when(i == F.size(bracket), just_above)
+                    .otherwise(F.try_element_at(bracket, (i + 1).cast("int"))))
+        v0, v1 = at_rank(k0), at_rank(k1)
+        cols.append((v0 + (v1 - v0) * F.lit(pos - k0)).alias(name))
+    return vals.agg(*cols)
 
-    def build(c):
-        x = F.when(~is_missing(c, types[c]), F.col(c)).cast("double")
-        return [F.percentile(x, p).alias(f"q{int(p * 100)}") for p in probs]
-    return per_column(df, cols, build)
+
+def exact_quartiles(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact interpolated quantiles per column over values neither null nor NaN, one row per column."""
+    parts = [exact_quantiles(df, c, probs).select(F.lit(c).alias("column"), "*") for c in cols]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def group_means(df: DataFrame, key: str, cols: Sequence[str], prefix: str = "mean_",

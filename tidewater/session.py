@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job here is written against. AQE re-plans shuffles at run time
 #: (coalescing small partitions, splitting skewed join partitions); the session time
-#: zone is UTC so event-time windows and hour buckets do not depend on the machine.
+#: zone is UTC so event-time windows and hour buckets do not depend on the machine;
+#: streaming state lives in RocksDB, so large keyed state spills to local disk
+#: instead of filling executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
