@@ -155,3 +155,18 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def ordinal_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_index"):
+    """Index categories by falling frequency (ties by value); returns (encoded frame, fitted indexer)."""
+    model = StringIndexer(inputCols=list(cols), outputCols=[c + suffix for c in cols],
+                          stringOrderType="frequencyDesc", handleInvalid="keep").fit(df)
+    return model.transform(df), model
+
+
+def ordinal_decode(df: DataFrame, model, col: str, suffix: str = "_index", out_suffix: str = "_label") -> DataFrame:
+    """Map an index column back to its category with the fitted indexer's labels."""
+    from pyspark.ml.feature import IndexToString
+    i = model.getInputCols().index(col)
+    return IndexToString(inputCol=col + suffix, outputCol=col + out_suffix,
+                         labels=model.labelsArray[i]).transform(df)

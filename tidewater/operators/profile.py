@@ -187,3 +187,47 @@ def group_means(df: DataFrame, key: str, cols: Sequence[str], prefix: str = "mea
     return df.groupBy(key).agg(
         F.count("*").alias(count_name),
         *[F.avg(F.when(~is_missing(c, types[c]), F.col(c))).alias(prefix + c) for c in cols])
+
+
+def count_rows(df: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row: the number of rows, or of rows meeting ``where``."""
+    return df.agg((F.count_if(where) if where is not None else F.count("*")).alias("rows"))
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct combinations of the listed columns."""
+    return df.select(*cols).distinct()
+
+
+def column_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row: the mean of each listed column (null and NaN skipped)."""
+    types = _types(df)
+    return df.agg(*[F.avg(F.when(~is_missing(c, types[c]), F.col(c))).alias(c) for c in cols])
+
+
+def head_tail(df: DataFrame, order: Sequence[str], n: int, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows under an explicit order."""
+    cols = [F.col(c).desc() if last else F.col(c).asc() for c in order]
+    return df.orderBy(*cols).limit(n)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], total: bool = True) -> DataFrame:
+    """Total order across partitions (range-partitioned sort) or order within each partition."""
+    return df.orderBy(*keys) if total else df.sortWithinPartitions(*keys)
+
+
+def summarize_columns(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
+    """Per column: count, mean, sample deviation, min, quartiles and max.
+
+    Quartiles are exact (sketch bracket plus exact pass) or, with ``exact=False``,
+    from the sketch alone.
+    """
+    base = describe_columns(df, cols)
+    if exact:
+        quart = exact_quartiles(df, cols)
+    else:
+        types = _types(df)
+        quart = per_column(df, cols, lambda c: [
+            F.percentile_approx(F.when(~is_missing(c, types[c]), F.col(c)).cast("double"), p, 10000)
+            .alias(f"q{int(p * 100)}") for p in (0.25, 0.5, 0.75)])
+    return base.join(quart, "column")

@@ -18,7 +18,11 @@ BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate for the optimized plan (an upper bound for file scans)."""
+    """Catalyst's size estimate for the optimized plan (an upper bound for file scans).
+
+    A plan whose size Spark cannot know (for example rows built in the driver without
+    statistics) reports the maximum, so it is never broadcast by :func:`broadcast_if_small`.
+    """
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) if isinstance(size, int) else int(size.toString())
 
@@ -47,3 +51,26 @@ def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFr
 def anti_join(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Rows of ``df`` without a match in ``keys``."""
     return df.join(keys, on=on, how="left_anti")
+
+
+def sql_over_views(spark, sql: str, **frames: DataFrame) -> DataFrame:
+    """Name DataFrames as temporary views and query them with SQL."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def create_database(spark, database: str, location: str | None = None) -> None:
+    """Create a database (optionally at a location) if it does not exist."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+
+
+def list_tables(spark, database: str) -> DataFrame:
+    """Tables stored in a database (temporary views are left out)."""
+    return spark.sql(f"SHOW TABLES IN {database}").filter("NOT isTemporary")
+
+
+def drop_database(spark, database: str) -> None:
+    """Drop a database and every table in it."""
+    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

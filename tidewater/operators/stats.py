@@ -149,3 +149,20 @@ def standardize_complete(df: DataFrame, id_col: str, cols: Sequence[str], prefix
             return F.lit(0.0)
         return (F.col(c) - F.lit(mean)) / F.lit(sd)
     return data.select(id_col, *[s(c).alias(prefix + c) for c in cols])
+
+
+def random_uniform_table(spark, n: int, k: int, seed: int = 0) -> DataFrame:
+    """``n`` rows of ``k`` independent uniform [0, 1) columns ``_1`` .. ``_k``, seeded."""
+    return spark.range(n).select("id", *[F.rand(seed + i).alias(f"_{i + 1}") for i in range(k)])
+
+
+def random_label(df: DataFrame, p: float = 0.5, seed: int = 0, out: str = "label") -> DataFrame:
+    """A random 0/1 column that is 1 with probability ``p``."""
+    return df.withColumn(out, F.when(F.rand(seed) < p, 1).otherwise(0))
+
+
+def vector_summary(df: DataFrame, col: str, metrics: Sequence[str] = ("min", "max")) -> DataFrame:
+    """Per-dimension statistics of a vector column, one aggregate (MLlib Summarizer)."""
+    from pyspark.ml.stat import Summarizer
+    summary = Summarizer.metrics(*metrics).summary(F.col(col)).alias("s")
+    return df.agg(summary).select(*[F.col(f"s.{m}").alias(m) for m in metrics])

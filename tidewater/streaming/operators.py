@@ -137,3 +137,14 @@ def watermarked_counts(msgs: DataFrame, window: str = "1 minute", delay: str = "
 def copies_key() -> list[str]:
     """Columns that identify one message regardless of where it was stored."""
     return ["topic", "key", "value", "timestamp"]
+
+
+def keyed_state(df: DataFrame, keys: Sequence[str], fn, output_schema: str, state_schema: str,
+                mode: str = "update", timeout: str = "NoTimeout") -> DataFrame:
+    """Fold each micro-batch's rows of a key into that key's state with a user function.
+
+    ``fn(key, batches, state)`` follows ``applyInPandasWithState``: it reads and
+    updates ``state`` and yields output frames. State is kept per key in the state
+    store and checkpointed with the query, so it survives restarts.
+    """
+    return df.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, mode, timeout)

@@ -125,3 +125,11 @@ def per_partition(df: DataFrame, connect: Callable[[int, int], Any], send: Calla
                 close(conn)
         batch.foreachPartition(partition)
     return start(df, mode, write, checkpoint, trigger)
+
+
+def per_batch(df: DataFrame, transform: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+              trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
+    """Apply any batch operator to each micro-batch and store its result under the batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+    return start(df, mode, write, checkpoint, trigger)
