@@ -70,3 +70,9 @@ def test_max_field_count_quote_aware(spark):
     r = ops.max_field_count(lines).first()
     assert (r["max_fields_naive"], r["max_fields"]) == (4, 3)
     assert lines.agg(F.count("*")).first()[0] == 2
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_opening_popularity_by_month(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(chess.opening_popularity_by_month(spark, d), d, chess.OPENING_POPULARITY_BY_MONTH_SQL)

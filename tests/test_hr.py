@@ -62,3 +62,9 @@ def test_validation_statuses(spark):
     for r in hr.validate_salaries(sal, emp).collect():
         got[r["status"]] = got.get(r["status"], 0) + 1
     assert got == {"ok": 1, "duplicate": 2, "orphan": 2, "null_salary": 1, "bad_period": 1}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_salary_raise_history(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(hr.salary_raise_history(spark, d), d, hr.SALARY_RAISE_HISTORY_SQL)

@@ -101,3 +101,22 @@ def test_late_cutoff_emits_each_minute_once(spark, odd_dir, tmp_out):
     minutes = [r["window_start"] for r in got.collect()]
     assert len(minutes) == len(set(minutes)) and len(minutes) > 0
     assert got.filter(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_sender_sessions(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(streams.sender_sessions(spark, d), d, streams.SENDER_SESSIONS_SQL)
+
+
+def test_sender_sessions_resume(spark, odd_dir, tmp_out):
+    import shutil
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    files = land_in_chunks(odd_dir, os.path.join(tmp_out, "staging"))
+    kw = dict(source=landing, out=os.path.join(tmp_out, "out"), checkpoint=os.path.join(tmp_out, "cp"), max_files=1)
+    for i, path in enumerate(files):
+        os.utime(shutil.copy(path, landing), (1_000_000 + i, 1_000_000 + i))
+        if i == 2:
+            streams.sender_sessions(spark, odd_dir, **kw)
+    assert_same_rows(streams.sender_sessions(spark, odd_dir, **kw), odd_dir, streams.SENDER_SESSIONS_SQL)

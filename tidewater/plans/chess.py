@@ -5,7 +5,7 @@ The SQL constants state each result in DuckDB's dialect over a view ``chess_game
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import games as ops
@@ -195,3 +195,21 @@ def ingest_game_csv(spark: SparkSession, csv_path: str, out_dir: str, quarantine
     (checked.filter(F.col("fields") != len(GAME_COLUMNS))
      .withColumn("reason", F.lit("field_count")).write.mode("errorifexists").parquet(quarantine_dir))
     return spark.read.parquet(out_dir)
+
+
+OPENING_POPULARITY_BY_MONTH_SQL = f"""
+    SELECT month, opening_name, games, games / sum(games) OVER (PARTITION BY month) AS share
+    FROM (SELECT strftime(make_timestamp(CAST(created_at * 1000 AS BIGINT)), '%Y-%m') AS month, opening_name,
+                 count(*) AS games
+          FROM {_UNIQUE} GROUP BY 1, 2)"""
+
+
+def opening_popularity_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Games per opening and calendar month (UTC) of creation, with the opening's share of the month.
+
+    The share is taken over the grouped (month, opening) rows, partitioned by month.
+    """
+    unique = ops.unique_games(_games(spark, table_dir))
+    month = F.date_format(F.timestamp_seconds(F.col("created_at") / 1000.0), "yyyy-MM")
+    counts = unique.groupBy(month.alias("month"), "opening_name").agg(F.count("*").alias("games"))
+    return counts.withColumn("share", F.col("games") / F.sum("games").over(Window.partitionBy("month")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,3 +243,27 @@ def salary_validation(spark: SparkSession, table_dir: str, clean_dir: str | None
     ok = spark.read.parquet(clean_out).agg(F.count("*").alias("rows")).select(F.lit("ok").alias("status"), "rows")
     bad = spark.read.parquet(quarantine_out).groupBy("status").agg(F.count("*").alias("rows"))
     return ok.filter(F.col("rows") > 0).unionByName(bad)
+
+
+SALARY_RAISE_HISTORY_SQL = """
+    SELECT employee_id, start_date, end_date, salary,
+           lag(salary) OVER w AS previous_salary, salary - lag(salary) OVER w AS raise,
+           CAST(start_date - lag(end_date) OVER w AS INTEGER) AS gap_days
+    FROM (SELECT DISTINCT * FROM salaries WHERE salary IS NOT NULL)
+    WINDOW w AS (PARTITION BY employee_id ORDER BY start_date, end_date, salary)"""
+
+
+def salary_raise_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Consecutive salary periods of each employee with the raise and the days between them.
+
+    Exact repeated rows count once and rows without a salary are skipped. Periods are
+    ordered by start date (then end date and salary); the first period of an employee
+    has no previous salary, raise or gap.
+    """
+    periods = _salaries(spark, table_dir).filter(F.col("salary").isNotNull()).dropDuplicates()
+    w = Window.partitionBy("employee_id").orderBy("start_date", "end_date", "salary")
+    prev_salary = F.lag("salary").over(w)
+    return periods.select(
+        "employee_id", "start_date", "end_date", "salary", prev_salary.alias("previous_salary"),
+        (F.col("salary") - prev_salary).alias("raise"),
+        F.datediff("start_date", F.lag("end_date").over(w)).alias("gap_days"))

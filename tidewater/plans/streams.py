@@ -195,6 +195,22 @@ def message_archive(spark: SparkSession, table_dir: str, source: str | None = No
     return _appended(spark, "message_archive", result, out, checkpoint, trigger, partition_by=["topic"])
 
 
+def sender_sessions(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
+                    checkpoint: str | None = None, max_files: int | None = None, trigger: dict | None = None,
+                    gap: str = "10 minutes", mode: str = "complete", delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Per sender, activity sessions separated by ``gap`` of silence, with message counts.
+
+    Complete mode (the default) keeps every session and gives the full result of a
+    finite replay; for an endless stream use ``mode="append"``, which emits each
+    session once the watermark has passed its end and drops its state.
+    """
+    msgs = _stream(spark, table_dir, source, max_files).withWatermark("timestamp", delay)
+    result = ops.sender_sessions(msgs, gap)
+    if mode == "complete":
+        return _complete(spark, "sender_sessions", result, out, checkpoint, trigger)
+    return _appended(spark, "sender_sessions", result, out, checkpoint, trigger)
+
+
 class JsonLinesStore:
     """A stand-in external store: one JSON-lines object per (batch, partition).
 
@@ -300,3 +316,14 @@ TOPIC_KEY_JOIN_SQL = f"""
 MESSAGE_ARCHIVE_SQL = f"SELECT * FROM {_DECODED}"
 
 MESSAGE_SINK_PER_PARTITION_SQL = MESSAGE_ARCHIVE_SQL
+
+SENDER_SESSIONS_SQL = f"""
+    SELECT sender, min("timestamp") AS session_start, max("timestamp") + INTERVAL 10 MINUTE AS session_end,
+           count(*) AS messages
+    FROM (SELECT sender, "timestamp", sum(new_session) OVER (PARTITION BY sender ORDER BY "timestamp"
+                                                             ROWS UNBOUNDED PRECEDING) AS session_no
+          FROM (SELECT sender, "timestamp",
+                       CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY sender ORDER BY "timestamp")
+                                 < INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS new_session
+                FROM {_DECODED} WHERE sender IS NOT NULL))
+    GROUP BY sender, session_no"""

@@ -148,3 +148,16 @@ def keyed_state(df: DataFrame, keys: Sequence[str], fn, output_schema: str, stat
     store and checkpointed with the query, so it survives restarts.
     """
     return df.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, mode, timeout)
+
+
+def sender_sessions(msgs: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Per sender, bursts of activity separated by at least ``gap`` without a message.
+
+    A session ends ``gap`` after its last message (Spark's session window); null
+    senders are skipped.
+    """
+    return (msgs.filter(F.col("sender").isNotNull())
+            .groupBy("sender", F.session_window("timestamp", gap).alias("session"))
+            .agg(F.count("*").alias("messages"))
+            .select("sender", F.col("session.start").alias("session_start"),
+                    F.col("session.end").alias("session_end"), "messages"))
