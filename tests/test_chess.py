@@ -76,3 +76,9 @@ def test_max_field_count_quote_aware(spark):
 def test_opening_popularity_by_month(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same_rows(chess.opening_popularity_by_month(spark, d), d, chess.OPENING_POPULARITY_BY_MONTH_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_game_duration_exact_quartiles(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(chess.game_duration_exact_quartiles(spark, d), d, chess.GAME_DURATION_EXACT_QUARTILES_SQL)

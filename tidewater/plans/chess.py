@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import games as ops
+from tidewater.operators.profile import exact_quantiles
 from tidewater.session import read_table, work_path
 from tidewater.sources.files import read_columnar, write_columnar
 
@@ -213,3 +214,17 @@ def opening_popularity_by_month(spark: SparkSession, table_dir: str) -> DataFram
     month = F.date_format(F.timestamp_seconds(F.col("created_at") / 1000.0), "yyyy-MM")
     counts = unique.groupBy(month.alias("month"), "opening_name").agg(F.count("*").alias("games"))
     return counts.withColumn("share", F.col("games") / F.sum("games").over(Window.partitionBy("month")))
+
+
+GAME_DURATION_EXACT_QUARTILES_SQL = f"""
+    SELECT quantile_cont(d, 0.25) AS q25, quantile_cont(d, 0.5) AS q50, quantile_cont(d, 0.75) AS q75
+    FROM (SELECT (last_move_at - created_at) / 60000.0 AS d FROM {_UNIQUE})"""
+
+
+def game_duration_exact_quartiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact interpolated quartiles of game duration in minutes, each game once.
+
+    Computed by a sketch pass that brackets each quartile and an exact pass over the
+    bracket only, so no task holds all durations however large the export.
+    """
+    return exact_quantiles(ops.unique_games(_games(spark, table_dir)), ops.duration_minutes())
