@@ -103,8 +103,12 @@ def distinct_players_openings(games: DataFrame) -> DataFrame:
                     F.count_if(F.col("kind") == "o").alias("openings"))
 
 
-def approx_distinct_players_openings(games: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct players and openings; one pass, fixed memory."""
+def approx_distinct_players_openings(games: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ estimates of distinct players and openings; one pass, fixed memory.
+
+    With ``rsd=0.015`` each sketch has 2^13 registers (standard error about 1.15%), so
+    an error of 5% is more than four standard errors away.
+    """
     return games.select(F.explode(F.array("white_id", "black_id")).alias("player"), "opening_name").agg(
         F.approx_count_distinct("player", rsd).alias("players"),
         F.approx_count_distinct("opening_name", rsd).alias("openings"))
