@@ -255,7 +255,7 @@ def message_sink_per_partition(spark: SparkSession, table_dir: str, source: str
     return spark.read.schema(msgs.schema).json(store).select(*msgs.columns)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- the same results in SQL
 # The same results computed on the whole table at once (DuckDB, view ``book_messages``).
 
 _DECODED = r"""(SELECT topic, "partition", "offset", CAST(key AS VARCHAR) AS sender,
