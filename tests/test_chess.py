@@ -82,3 +82,9 @@ def test_opening_popularity_by_month(spark, request, which):
 def test_game_duration_exact_quartiles(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same_rows(chess.game_duration_exact_quartiles(spark, d), d, chess.GAME_DURATION_EXACT_QUARTILES_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_player_rating_progress(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(chess.player_rating_progress(spark, d), d, chess.PLAYER_RATING_PROGRESS_SQL)

@@ -181,3 +181,23 @@ def max_field_count(lines: DataFrame, col: str = "value", sep: str = ",") -> Dat
     naive = F.size(F.split(F.col(col), sep, -1))
     unquoted = F.size(F.split(F.regexp_replace(F.col(col), r'"([^"]|"")*"', ""), sep, -1))
     return lines.agg(F.max(naive).alias("max_fields_naive"), F.max(unquoted).alias("max_fields"))
+
+
+def rating_progress(games: DataFrame) -> DataFrame:
+    """Per player and UTC month: rated games, own rating at the first and last game, and the change.
+
+    First and last are by creation time, then game id. ``min_by``/``max_by`` are
+    combined on every task before the shuffle, so a player with a third of all games
+    costs one partial row per task.
+    """
+    unique = unique_games(games)
+    sides = F.array(
+        F.struct(F.col("white_id").alias("player"), F.col("white_rating").alias("rating")),
+        F.struct(F.col("black_id").alias("player"), F.col("black_rating").alias("rating")))
+    e = unique.select(F.inline(sides), "created_at", "game_id").filter(F.col("rating").isNotNull())
+    month = F.date_format(F.timestamp_seconds(F.col("created_at") / 1000.0), "yyyy-MM")
+    order = F.struct("created_at", "game_id")
+    agg = e.groupBy("player", month.alias("month")).agg(
+        F.count("*").alias("games"), F.min_by("rating", order).alias("first_rating"),
+        F.max_by("rating", order).alias("last_rating"))
+    return agg.withColumn("change", F.col("last_rating") - F.col("first_rating"))

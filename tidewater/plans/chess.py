@@ -228,3 +228,19 @@ def game_duration_exact_quartiles(spark: SparkSession, table_dir: str) -> DataFr
     bracket only, so no task holds all durations however large the export.
     """
     return exact_quantiles(ops.unique_games(_games(spark, table_dir)), ops.duration_minutes())
+
+
+PLAYER_RATING_PROGRESS_SQL = f"""
+    SELECT player, month, count(*) AS games,
+           arg_min(rating, {{'t': created_at, 'g': game_id}}) AS first_rating,
+           arg_max(rating, {{'t': created_at, 'g': game_id}}) AS last_rating,
+           arg_max(rating, {{'t': created_at, 'g': game_id}}) - arg_min(rating, {{'t': created_at, 'g': game_id}}) AS change
+    FROM (SELECT white_id AS player, white_rating AS rating, created_at, game_id FROM {_UNIQUE}
+          UNION ALL SELECT black_id, black_rating, created_at, game_id FROM {_UNIQUE}) e,
+         LATERAL (SELECT strftime(make_timestamp(CAST(created_at * 1000 AS BIGINT)), '%Y-%m') AS month)
+    WHERE rating IS NOT NULL GROUP BY player, month"""
+
+
+def player_rating_progress(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per player and month: rated games, rating at the first and last game, and the change."""
+    return ops.rating_progress(_games(spark, table_dir))
