@@ -97,3 +97,16 @@ def test_json_lines_read_with_declared_schema(spark, small_dir, tmp_out):
     assert spark_rows(imported) == spark_rows(restaurants.current_collection(versions))
     again = restaurants.import_json_lines(spark, f"{tmp_out}/in", f"{tmp_out}/store")
     assert spark_rows(again) == spark_rows(imported)
+
+
+def test_find_and_nested_filter(spark, small_dir):
+    coll = restaurants.current_collection(spark.read.parquet(f"{small_dir}/restaurants.parquet"))
+    by_path = docs.doc_filter_nested(coll, "address.zipcode", restaurants.DEFAULT_ZIPCODE)
+    assert spark_rows(by_path.select("restaurant_id")) == spark_rows(
+        restaurants.restaurants_by_zipcode(spark, small_dir).select("restaurant_id"))
+    first = docs.doc_find(coll, F.col("cuisine") == "Bakery", one=True, id_col="restaurant_id").collect()
+    every = docs.doc_find(coll, F.col("cuisine") == "Bakery", id_col="restaurant_id").collect()
+    assert len(first) == (1 if every else 0)
+    if every:
+        assert first[0]["restaurant_id"] == min(r["restaurant_id"] for r in every)
+    assert docs.doc_find(coll).count() == coll.count()

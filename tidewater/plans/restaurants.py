@@ -43,8 +43,17 @@ def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "restaurants").select(*RESTAURANT_SCHEMA.names)
 
 
-def current_collection(versions: DataFrame) -> DataFrame:
-    """One document per restaurant_id: its newest version."""
+def current_collection(versions: DataFrame, columns=None) -> DataFrame:
+    """One document per restaurant_id: its newest version.
+
+    With ``columns`` only those fields (plus the id and the version order) are carried
+    through the shuffle, so the scan reads just them, nested fields included; versions
+    that tie on the whole order are interchangeable, so the choice among them may
+    differ from one selection of columns to another.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys(["restaurant_id", *VERSION_ORDER, *columns]))
+        versions = versions.select(*[F.col(c) for c in keep])
     return docs.latest_versions(versions, "restaurant_id", VERSION_ORDER)
 
 
@@ -131,7 +140,7 @@ BAKERY_COUNT_SQL = f"SELECT 'Bakery' AS cuisine, count(*) AS restaurants FROM {_
 
 def bakery_count(spark: SparkSession, table_dir: str, cuisine: str = "Bakery") -> DataFrame:
     """Current documents of one cuisine (exact, case-sensitive)."""
-    coll = current_collection(_versions(spark, table_dir).select("restaurant_id", *VERSION_ORDER))
+    coll = current_collection(_versions(spark, table_dir), [])
     return coll.agg(F.count_if(F.col("cuisine") == cuisine).alias("restaurants")).select(
         F.lit(cuisine).alias("cuisine"), "restaurants")
 
@@ -143,9 +152,9 @@ RESTAURANTS_BY_ZIPCODE_SQL = f"""
 
 def restaurants_by_zipcode(spark: SparkSession, table_dir: str, zipcode: str = DEFAULT_ZIPCODE) -> DataFrame:
     """Current documents whose nested address.zipcode equals ``zipcode``."""
-    coll = current_collection(_versions(spark, table_dir))
-    return docs.doc_filter_nested(coll, "address.zipcode", zipcode).select(
-        "restaurant_id", "name", "cuisine", F.col("address.zipcode").alias("zipcode"))
+    versions = _versions(spark, table_dir).withColumn("zipcode", F.col("address.zipcode"))
+    coll = current_collection(versions, ["zipcode"])
+    return coll.filter(F.col("zipcode") == zipcode).select("restaurant_id", "name", "cuisine", "zipcode")
 
 
 LAST_RESTAURANTS_BY_NAME_SQL = f"""
@@ -158,7 +167,7 @@ LAST_RESTAURANTS_BY_NAME_SQL = f"""
 def last_restaurants_by_name(spark: SparkSession, table_dir: str, cuisines=("American", "Italian"),
                              k: int = 5) -> DataFrame:
     """The ``k`` alphabetically last current documents among some cuisines, with rank."""
-    coll = current_collection(_versions(spark, table_dir)).select("restaurant_id", "name", "cuisine")
+    coll = current_collection(_versions(spark, table_dir), []).select("restaurant_id", "name", "cuisine")
     where = F.col("cuisine").isin(list(cuisines)) & F.col("name").isNotNull()
     return docs.doc_top_k(coll, [F.col("name").desc(), F.col("restaurant_id").desc()], k, where)
 
@@ -171,7 +180,7 @@ CUISINE_COUNTS_BY_BOROUGH_SQL = f"""
 
 def cuisine_counts_by_borough(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current documents per (borough, cuisine) and each cuisine's share of its borough."""
-    coll = current_collection(_versions(spark, table_dir))
+    coll = current_collection(_versions(spark, table_dir), ["borough"])
     return profile.share_of_total(coll, "cuisine", "restaurants", "share", within=["borough"])
 
 
@@ -208,4 +217,4 @@ def grade_summary(coll: DataFrame) -> DataFrame:
 
 def restaurant_grade_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Inspection summary per current document from its nested grade list."""
-    return grade_summary(current_collection(_versions(spark, table_dir)))
+    return grade_summary(current_collection(_versions(spark, table_dir), ["grades"]))
