@@ -44,3 +44,13 @@ def test_lenient_casts(spark):
                                 ("-2.9", "False"), ("NaN", "")], "n string, b string")
     got = [(r[0], r[1]) for r in df.select(clean.parse_int("n"), clean.parse_bool("b")).collect()]
     assert got == [(1, True), (123, False), (None, None), (None, None), (-2, False), (None, None)]
+
+
+def test_header_csv_reads_all_text(spark, small_dir, tmp_out):
+    from tidewater.sources.files import count_csv_records, read_csv, write_csv
+    raw = spark.read.parquet(f"{small_dir}/car_listings.parquet").select(*cars.COLUMNS)
+    write_csv(raw, f"{tmp_out}/csv", header=True)
+    back = read_csv(spark, f"{tmp_out}/csv")
+    assert back.columns == cars.COLUMNS and all(t == "string" for _, t in back.dtypes)
+    assert count_csv_records(spark, f"{tmp_out}/csv").first()["records"] == raw.count()
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
