@@ -88,3 +88,24 @@ def test_game_duration_exact_quartiles(spark, request, which):
 def test_player_rating_progress(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same_rows(chess.player_rating_progress(spark, d), d, chess.PLAYER_RATING_PROGRESS_SQL)
+
+
+def test_months_and_hours_ignore_session_time_zone(spark, small_dir):
+    from tidewater.plans import messages
+    before = {}
+    for job in (chess.player_monthly_activity, chess.opening_popularity_by_month, chess.player_rating_progress,
+                messages.hourly_message_volume):
+        before[job.__name__] = sorted(map(str, job(spark, small_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for job in (chess.player_monthly_activity, chess.opening_popularity_by_month,
+                    chess.player_rating_progress):
+            assert sorted(map(str, job(spark, small_dir).collect())) == before[job.__name__]
+        hourly = messages.hourly_message_volume(spark, small_dir).selectExpr(
+            "topic", "unix_seconds(hour) AS h", "messages", "senders", "late").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = messages.hourly_message_volume(spark, small_dir).selectExpr(
+        "topic", "unix_seconds(hour) AS h", "messages", "senders", "late").collect()
+    assert sorted(map(tuple, hourly)) == sorted(map(tuple, utc))
+    assert all(r["h"] % 3600 == 0 for r in utc)

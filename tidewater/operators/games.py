@@ -37,6 +37,12 @@ def check_count() -> Column:
     return F.length("moves") - F.length(F.replace(F.col("moves"), F.lit("+"), F.lit("")))
 
 
+def utc_month(epoch_ms: str = "created_at") -> Column:
+    """'YYYY-MM' of an epoch-milliseconds column in UTC, whatever the session time zone."""
+    days = F.floor(F.col(epoch_ms) / 86_400_000).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM")
+
+
 def player_entries(games: DataFrame) -> DataFrame:
     """Two rows per game, one per side: player, colour, own rating, winner, turns, created_at."""
     sides = F.array(
@@ -170,8 +176,7 @@ def rating_gap_results(games: DataFrame, band_width: int = 100) -> DataFrame:
 def player_monthly_activity(games: DataFrame) -> DataFrame:
     """Games, wins and mean turns per player and calendar month (UTC) of game creation."""
     e = player_entries(unique_games(games))
-    month = F.date_format(F.timestamp_seconds(F.col("created_at") / 1000.0), "yyyy-MM")
-    return e.groupBy("player", month.alias("month")).agg(
+    return e.groupBy("player", utc_month().alias("month")).agg(
         F.count("*").alias("games"), F.count_if(F.col("winner") == F.col("colour")).alias("wins"),
         F.avg("turns").alias("mean_turns"))
 
@@ -195,9 +200,8 @@ def rating_progress(games: DataFrame) -> DataFrame:
         F.struct(F.col("white_id").alias("player"), F.col("white_rating").alias("rating")),
         F.struct(F.col("black_id").alias("player"), F.col("black_rating").alias("rating")))
     e = unique.select(F.inline(sides), "created_at", "game_id").filter(F.col("rating").isNotNull())
-    month = F.date_format(F.timestamp_seconds(F.col("created_at") / 1000.0), "yyyy-MM")
     order = F.struct("created_at", "game_id")
-    agg = e.groupBy("player", month.alias("month")).agg(
+    agg = e.groupBy("player", utc_month().alias("month")).agg(
         F.count("*").alias("games"), F.min_by("rating", order).alias("first_rating"),
         F.max_by("rating", order).alias("last_rating"))
     return agg.withColumn("change", F.col("last_rating") - F.col("first_rating"))

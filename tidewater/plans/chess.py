@@ -211,8 +211,7 @@ def opening_popularity_by_month(spark: SparkSession, table_dir: str) -> DataFram
     The share is taken over the grouped (month, opening) rows, partitioned by month.
     """
     unique = ops.unique_games(_games(spark, table_dir))
-    month = F.date_format(F.timestamp_seconds(F.col("created_at") / 1000.0), "yyyy-MM")
-    counts = unique.groupBy(month.alias("month"), "opening_name").agg(F.count("*").alias("games"))
+    counts = unique.groupBy(ops.utc_month().alias("month"), "opening_name").agg(F.count("*").alias("games"))
     return counts.withColumn("share", F.col("games") / F.sum("games").over(Window.partitionBy("month")))
 
 

@@ -56,9 +56,13 @@ HOURLY_MESSAGE_VOLUME_SQL = """
 
 
 def hourly_message_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Messages, distinct senders and late arrivals per topic and hour of event time."""
+    """Messages, distinct senders and late arrivals per topic and UTC hour of event time.
+
+    Hours are cut from epoch seconds, so they do not depend on the session time zone.
+    """
     flagged = late_flags(_messages(spark, table_dir).select("key", "topic", "partition", "offset", "timestamp"))
-    return flagged.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return flagged.groupBy("topic", hour.alias("hour")).agg(
         F.count("*").alias("messages"), F.count_distinct("key").alias("senders"),
         F.count_if("late").alias("late"))
 
