@@ -68,3 +68,15 @@ def test_validation_statuses(spark):
 def test_salary_raise_history(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same_rows(hr.salary_raise_history(spark, d), d, hr.SALARY_RAISE_HISTORY_SQL)
+
+
+def test_load_exports_quoted_csv(spark, small_dir, tmp_out):
+    import glob
+    from tidewater.sources.files import write_csv
+    emp = spark.read.parquet(f"{small_dir}/employees.parquet").select(*hr.EMPLOYEE_SCHEMA.names)
+    write_csv(emp, f"{tmp_out}/emp", header=False, quote_all=True)
+    line = open(sorted(glob.glob(f"{tmp_out}/emp/part-*.csv"))[0], encoding="utf-8").readline()
+    assert line.startswith('"') and '","' in line
+    from tidewater.sources.files import read_csv_typed
+    back = read_csv_typed(spark, f"{tmp_out}/emp", hr.EMPLOYEE_SCHEMA)
+    assert back.exceptAll(emp).count() == 0 and emp.exceptAll(back).count() == 0

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import (HashingTF, OneHotEncoder, PolynomialExpansion, RegexTokenizer, StandardScaler,
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PolynomialExpansion, RegexTokenizer, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
@@ -166,7 +166,6 @@ def ordinal_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_index"):
 
 def ordinal_decode(df: DataFrame, model, col: str, suffix: str = "_index", out_suffix: str = "_label") -> DataFrame:
     """Map an index column back to its category with the fitted indexer's labels."""
-    from pyspark.ml.feature import IndexToString
     i = model.getInputCols().index(col)
     return IndexToString(inputCol=col + suffix, outputCol=col + out_suffix,
                          labels=model.labelsArray[i]).transform(df)

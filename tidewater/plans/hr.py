@@ -70,7 +70,7 @@ def hr_tables_load(spark: SparkSession, table_dir: str, database: str = "hr",
     for table, name, schema in (("employee", "employees", EMPLOYEE_SCHEMA),
                                 ("salary", "salaries", SALARY_SCHEMA)):
         source = work_path(spark, f"{name}_csv")
-        write_csv(read_table(spark, table_dir, name).select(*schema.names), source, header=False)
+        write_csv(read_table(spark, table_dir, name).select(*schema.names), source, header=False, quote_all=True)
         load_text_table(spark, f"{database}.{table}", schema, source,
                         f"{base}/{database}.db/{table}", overwrite)
         counts.append(spark.table(f"{database}.{table}").agg(F.count("*").alias("rows"))

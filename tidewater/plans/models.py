@@ -53,8 +53,7 @@ def car_price_model(spark: SparkSession, table_dir: str, model_dir: str | None =
     try:
         model = price_pipeline_for(train).fit(train)
         ml.save_model(model, model_dir or work_path(spark, "car_price_model"))
-        train_mean = train.agg(F.avg(PRICE_LABEL)).first()[0]
-        n_train = train.count()
+        n_train, train_mean = train.agg(F.count("*"), F.avg(PRICE_LABEL)).first()
     finally:
         train.unpersist()
     scored = model.transform(test).select(PRICE_LABEL, "prediction")
