@@ -60,7 +60,7 @@ def test_validation_statuses(spark):
         "employee_id bigint, salary int, start_date date, end_date date")
     got = {}
     for r in hr.validate_salaries(sal, emp).collect():
-        got[r["status"]] = got.get(r["status"], 0) + 1
+        got[r["status"]] = got.get(r["status"], 0) + r["copies"]
     assert got == {"ok": 1, "duplicate": 2, "orphan": 2, "null_salary": 1, "bad_period": 1}
 
 

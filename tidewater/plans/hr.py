@@ -208,13 +208,14 @@ SALARY_VALIDATION_SQL = """
 
 
 def validate_salaries(salaries: DataFrame, employees: DataFrame) -> DataFrame:
-    """Every salary row with one status: orphan, null_salary, bad_period, duplicate or ok.
-
-    Identical rows are first collapsed into one row with a count, so a row repeated
-    millions of times costs one aggregate row, not a window over all its copies; the
-    orphan check joins only the distinct rows to the employee ids. The copies are
-    expanded again at the end: the first keeps its status, the rest are duplicates
-    when that status is ok.
+    """Every distinct salary row with its status and the number of rows it stands for.
+
+    Statuses, first that applies: orphan, null_salary, bad_period, duplicate, ok.
+    Identical rows are collapsed into one row with a count before the orphan join, so
+    a row repeated millions of times is one row through the shuffle and the join. An
+    ok row yields one 'ok' row (copies 1) and, when repeated, one 'duplicate' row with
+    the remaining copies; any other status keeps all copies in one row. No row is ever
+    expanded back into its copies, so a hot row costs one task nothing extra.
     """
     cols = salaries.columns
     distinct_rows = salaries.groupBy(*cols).agg(F.count("*").alias("copies"))
@@ -224,24 +225,30 @@ def validate_salaries(salaries: DataFrame, employees: DataFrame) -> DataFrame:
             .when(F.col("salary").isNull(), "null_salary")
             .when(F.col("end_date") < F.col("start_date"), "bad_period")
             .otherwise("ok"))
-    copies = checked.select(*cols, base.alias("base"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("i"))
-    status = F.when((F.col("base") == "ok") & (F.col("i") > 1), "duplicate").otherwise(F.col("base"))
-    return copies.select(*cols, status.alias("status"))
+    n = F.col("copies")
+
+    def entry(status, copies):
+        return F.struct(status.alias("status"), copies.cast("bigint").alias("copies"))
+    entries = F.when(base != "ok", F.array(entry(base, n))).when(n > 1, F.array(
+        entry(F.lit("ok"), F.lit(1)), entry(F.lit("duplicate"), n - 1))).otherwise(F.array(entry(F.lit("ok"), F.lit(1))))
+    return checked.select(*cols, F.inline(entries))
 
 
 def salary_validation(spark: SparkSession, table_dir: str, clean_dir: str | None = None,
                       quarantine_dir: str | None = None) -> DataFrame:
-    """Split salary rows into a clean table (status ok) and a quarantine table (with status).
+    """Split salary rows into a clean table (status ok) and a quarantine table.
 
-    Returns the rows per status, read back from the two written tables.
+    The clean table holds each valid row once. The quarantine table holds each
+    rejected distinct row with its status and ``copies``, the number of salary rows
+    it stands for. Returns the rows per status, read back from the two tables.
     """
     clean_out = clean_dir or work_path(spark, "salaries_clean")
     quarantine_out = quarantine_dir or work_path(spark, "salaries_quarantine")
     checked = validate_salaries(_salaries(spark, table_dir), _employees(spark, table_dir))
-    checked.filter(F.col("status") == "ok").drop("status").write.mode("errorifexists").parquet(clean_out)
+    checked.filter(F.col("status") == "ok").drop("status", "copies").write.mode("errorifexists").parquet(clean_out)
     checked.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine_out)
     ok = spark.read.parquet(clean_out).agg(F.count("*").alias("rows")).select(F.lit("ok").alias("status"), "rows")
-    bad = spark.read.parquet(quarantine_out).groupBy("status").agg(F.count("*").alias("rows"))
+    bad = spark.read.parquet(quarantine_out).groupBy("status").agg(F.sum("copies").alias("rows"))
     return ok.filter(F.col("rows") > 0).unionByName(bad)
 
 
