@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PolynomialExpansion, RegexTokenizer, StandardScaler,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PolynomialExpansion, RegexTokenizer,
+                                StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
