@@ -110,3 +110,19 @@ def test_find_and_nested_filter(spark, small_dir):
     if every:
         assert first[0]["restaurant_id"] == min(r["restaurant_id"] for r in every)
     assert docs.doc_find(coll).count() == coll.count()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_restaurant_grade_changes(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(restaurants.restaurant_grade_changes(spark, d), d, restaurants.RESTAURANT_GRADE_CHANGES_SQL)
+
+
+def test_grade_changes_edge_cases(spark):
+    t = dt.datetime
+    coll = spark.createDataFrame([
+        ("1", [(t(2021, 1, 1), "B", 3), (t(2020, 1, 1), "A", 5), (t(2022, 1, 1), "B", 1), (None, "A", 2)]),
+        ("2", []), ("3", [(t(2020, 1, 1), None, 1), (t(2021, 1, 1), None, 2)]), ("4", [(t(2020, 1, 1), "C", 1)])],
+        "restaurant_id string, grades array<struct<date:timestamp,grade:string,score:int>>")
+    got = {r["restaurant_id"]: (r["inspections"], r["grade_changes"]) for r in restaurants.grade_changes(coll).collect()}
+    assert got == {"1": (4, 2), "2": (0, 0), "3": (2, 0), "4": (1, 0)}

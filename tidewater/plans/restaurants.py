@@ -218,3 +218,42 @@ def grade_summary(coll: DataFrame) -> DataFrame:
 def restaurant_grade_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Inspection summary per current document from its nested grade list."""
     return grade_summary(current_collection(_versions(spark, table_dir), ["grades"]))
+
+
+def _in_inspection_order(left: Column, right: Column) -> Column:
+    """Comparator: earlier date first (null dates last), then grade, then score (nulls first)."""
+    def cmp(a, b, nulls_last):
+        first_if_null = 1 if nulls_last else -1
+        return (F.when(a.isNull() & b.isNull(), 0).when(a.isNull(), first_if_null).when(b.isNull(), -first_if_null)
+                .when(a < b, -1).when(a > b, 1).otherwise(0))
+    d = cmp(left["date"], right["date"], True)
+    g = cmp(left["grade"], right["grade"], False)
+    s = cmp(left["score"], right["score"], False)
+    return F.when(d != 0, d).when(g != 0, g).otherwise(s)
+
+
+def grade_changes(coll: DataFrame) -> DataFrame:
+    """Per document: inspections, and how many inspections carry a different grade than the
+    one before them in inspection order (a null grade differs from any letter)."""
+    ordered = F.array_sort(F.col("grades"), _in_inspection_order)
+    n = F.size(ordered)
+    pairs = F.zip_with(F.slice(ordered, 1, F.greatest(n - 1, F.lit(1))),
+                       F.slice(ordered, 2, F.greatest(n - 1, F.lit(1))),
+                       lambda a, b: ~a["grade"].eqNullSafe(b["grade"]))
+    changes = F.when(n > 1, F.size(F.filter(pairs, lambda x: x))).otherwise(F.lit(0))
+    return coll.select("restaurant_id", n.alias("inspections"), changes.alias("grade_changes"))
+
+
+RESTAURANT_GRADE_CHANGES_SQL = f"""
+    SELECT c.restaurant_id, CAST(len(c.grades) AS INTEGER) AS inspections,
+           CAST(coalesce((SELECT count(*) FILTER (WHERE rn > 1 AND changed) FROM (
+                SELECT row_number() OVER o AS rn, g.grade IS DISTINCT FROM lag(g.grade) OVER o AS changed
+                FROM (SELECT unnest(c.grades) AS g)
+                WINDOW o AS (ORDER BY g.date NULLS LAST, g.grade NULLS FIRST, g.score NULLS FIRST))), 0) AS INTEGER)
+           AS grade_changes
+    FROM {_CURRENT} c"""
+
+
+def restaurant_grade_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per current restaurant: inspections and grade changes between consecutive inspections."""
+    return grade_changes(current_collection(_versions(spark, table_dir), ["grades"]))
