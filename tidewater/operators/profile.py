@@ -125,68 +125,77 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return per_column(df, cols, build)
 
 
-def exact_quantiles(df: DataFrame, value: Column | str, probs=(0.25, 0.5, 0.75), accuracy: int = 100_000,
-                    names: Sequence[str] | None = None) -> DataFrame:
-    """One row of exact quantiles, interpolated at position p * (n - 1) of the sorted values.
-
-    Values that are null or NaN are skipped. No task ever holds all values: a first
-    aggregate finds n and, with a mergeable quantile sketch (rank error at most
-    n / accuracy), bounds just below and above each wanted rank; a second aggregate
-    counts the values under the lower bound and sorts only the values inside the
-    bracket (about 8 n / accuracy of them) to read the exact order statistics. The
-    nearest values just outside the bracket are kept too, which covers the case of
-    a bracket one rank short when n is far below the accuracy.
+def exact_quantiles_of(df: DataFrame, values: dict[str, Column], probs=(0.25, 0.5, 0.75),
+                       accuracy: int = 100_000) -> DataFrame:
+    """Exact interpolated quantiles of several value expressions, one row per expression.
+
+    Columns: ``column`` (the key of ``values``) and ``q<percent>`` per probability, each
+    interpolated at position p * (n - 1) of that expression's sorted values; null and
+    NaN are skipped. All expressions share two aggregate passes and no task ever holds
+    all values: the first finds n and, with a mergeable quantile sketch (rank error at
+    most n / accuracy), bounds just below and above each wanted rank; the second counts
+    the values under each lower bound and sorts only the values inside each bracket
+    (about 8 n / accuracy of them). The nearest values just outside a bracket are kept
+    too, which covers a bracket one rank short when n is far below the accuracy.
     """
-    x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    vals = df.select(x.alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    names = list(names or [f"q{int(round(p * 100))}" for p in probs])
+    names = [f"q{int(round(p * 100))}" for p in probs]
+    keys = list(values)
+    cols = {k: f"__v{i}" for i, k in enumerate(keys)}
+    vals = df.select(*[F.when(~F.isnan(e.cast("double")), e.cast("double")).alias(cols[k])
+                       for k, e in values.items()])
     margin = 4.0 / accuracy
 
     def clamp(q):
         return min(1.0, max(0.0, q))
-    bounds = sorted({clamp(p + s * margin) for p in probs for s in (-1, 1)})
-    first = vals.agg(F.count("*").alias("n"), F.percentile_approx("x", bounds, accuracy).alias("b")).first()
-    n = first["n"]
-    if not n:
-        return df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(c) for c in names])
-    at = dict(zip(bounds, first["b"]))
-    cols = []
-    for p, name in zip(probs, names):
-        lo, hi = at[clamp(p - margin)], at[clamp(p + margin)]
-        pos = p * (n - 1)
-        k0 = int(pos)
-        k1 = min(k0 + 1, n - 1)
-        xc = F.col("x")
-        below = F.count_if(xc < F.lit(lo))
-        bracket = F.array_sort(F.collect_list(F.when((xc >= F.lit(lo)) & (xc <= F.lit(hi)), xc)))
-        just_below = F.max(F.when(xc < F.lit(lo), xc))
-        just_above = F.min(F.when(xc > F.lit(hi), xc))
-
-        def at_rank(k, bracket=bracket, below=below, just_below=just_below, just_above=just_above):
-            i = F.lit(k) - below
-            return (F.when(i == -1, just_below).when(i == F.size(bracket), just_above)
-                    .otherwise(F.try_element_at(bracket, (i + 1).cast("int"))))
-        v0, v1 = at_rank(k0), at_rank(k1)
-        cols.append((v0 + (v1 - v0) * F.lit(pos - k0)).alias(name))
-    return vals.agg(*cols)
+    bounds = sorted({clamp(p + sgn * margin) for p in probs for sgn in (-1, 1)})
+    first = vals.agg(*[F.count(cols[k]).alias(f"n{i}") for i, k in enumerate(keys)],
+                     *[F.percentile_approx(cols[k], bounds, accuracy).alias(f"b{i}")
+                       for i, k in enumerate(keys)]).first()
+    per_key = []
+    for i, k in enumerate(keys):
+        n = first[f"n{i}"]
+        xc = F.col(cols[k])
+        if not n:
+            per_key.append(F.struct(F.lit(k).alias("column"),
+                                    *[F.lit(None).cast("double").alias(q) for q in names]))
+            continue
+        at = dict(zip(bounds, first[f"b{i}"]))
+        qs = []
+        for p, name in zip(probs, names):
+            lo, hi = at[clamp(p - margin)], at[clamp(p + margin)]
+            pos = p * (n - 1)
+            k0 = int(pos)
+            k1 = min(k0 + 1, n - 1)
+            below = F.count_if(xc < F.lit(lo))
+            bracket = F.array_sort(F.collect_list(F.when((xc >= F.lit(lo)) & (xc <= F.lit(hi)), xc)))
+            just_below = F.max(F.when(xc < F.lit(lo), xc))
+            just_above = F.min(F.when(xc > F.lit(hi), xc))
+
+            def at_rank(r, bracket=bracket, below=below, just_below=just_below, just_above=just_above):
+                j = F.lit(r) - below
+                return (F.when(j == -1, just_below).when(j == F.size(bracket), just_above)
+                        .otherwise(F.try_element_at(bracket, (j + 1).cast("int"))))
+            v0, v1 = at_rank(k0), at_rank(k1)
+            qs.append((v0 + (v1 - v0) * F.lit(pos - k0)).alias(name))
+        per_key.append(F.struct(F.lit(k).alias("column"), *qs))
+    return vals.agg(F.array(*per_key).alias("q")).select(F.inline("q"))
 
 
-def exact_quartiles(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
-    """Exact interpolated quantiles per column over values neither null nor NaN, one row per column."""
-    parts = [exact_quantiles(df, c, probs).select(F.lit(c).alias("column"), "*") for c in cols]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def exact_quantiles(df: DataFrame, value: Column | str, probs=(0.25, 0.5, 0.75), accuracy: int = 100_000,
+                    names: Sequence[str] | None = None) -> DataFrame:
+    """One row of exact quantiles of one value (see :func:`exact_quantiles_of`)."""
+    expr = F.col(value) if isinstance(value, str) else value
+    out = exact_quantiles_of(df, {"value": expr}, probs, accuracy)
+    default = [f"q{int(round(p * 100))}" for p in probs]
+    return out.select(*[F.col(d).alias(n) for d, n in zip(default, names or default)])
 
 
-def group_means(df: DataFrame, key: str, cols: Sequence[str], prefix: str = "mean_",
-                count_name: str = "rows") -> DataFrame:
-    """Rows and mean of every listed column per key (null and NaN skipped)."""
-    types = _types(df)
-    return df.groupBy(key).agg(
-        F.count("*").alias(count_name),
-        *[F.avg(F.when(~is_missing(c, types[c]), F.col(c))).alias(prefix + c) for c in cols])
+def exact_quartiles(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact interpolated quantiles per column over values neither null nor NaN, one row per column.
+
+    All columns share the same two aggregate passes.
+    """
+    return exact_quantiles_of(df, {c: F.col(c) for c in cols}, probs)
 
 
 def count_rows(df: DataFrame, where: Column | None = None) -> DataFrame:
