@@ -123,3 +123,31 @@ def test_sender_sessions_resume(spark, odd_dir, tmp_out):
         if i == 2:
             streams.sender_sessions(spark, odd_dir, **kw)
     assert_same_rows(streams.sender_sessions(spark, odd_dir, **kw), odd_dir, streams.SENDER_SESSIONS_SQL)
+
+
+ANY_ORDER_CASES = [c for c in RESTART_CASES if c[0] is not streams.message_archive] + [
+    (streams.sender_sessions, streams.SENDER_SESSIONS_SQL),
+    (streams.message_sink_per_partition, streams.MESSAGE_SINK_PER_PARTITION_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", ANY_ORDER_CASES, ids=[c[0].__name__ for c in ANY_ORDER_CASES])
+def test_log_read_one_partition_after_another(spark, odd_dir, tmp_out, job, sql):
+    import pandas as pd
+    log = pd.read_parquet(os.path.join(odd_dir, "book_messages.parquet"))
+    for i, (_, part) in enumerate(log.groupby(["topic", "partition"])):
+        path = os.path.join(tmp_out, f"log-{i}.parquet")
+        part.to_parquet(path, index=False)
+        os.utime(path, (1_000_000 - i, 1_000_000 - i))
+    assert_same_rows(job(spark, odd_dir, source=tmp_out, max_files=1), odd_dir, sql)
+
+
+def test_replayed_batch_replaces_all_partitions_of_its_first_attempt(tmp_out):
+    from pyspark.sql import Row
+    store = streams.JsonLinesStore(f"file://{tmp_out}")
+    for attempt, partitions in (("first", 3), ("second", 2)):
+        for partition in range(partitions):
+            conn = store.connect(0, attempt, partition)
+            store.send(conn, Row(value=partition))
+            store.close(conn)
+        store.publish(0, attempt)
+    assert store.folders() == [f"file://{tmp_out}/batch=0/second"]

@@ -29,7 +29,7 @@ def strip_bom(c: str | Column) -> Column:
 
 def strip_line_end(c: str | Column) -> Column:
     """Drop one trailing line feed (as a message that was sent with its newline)."""
-    return F.regexp_replace(_col(c), "\n$", "")
+    return F.regexp_replace(_col(c), r"\n\z", "")
 
 
 def tokens(c: str | Column, mode: str = "whitespace") -> Column:
@@ -54,7 +54,7 @@ def first_letter(word: str | Column) -> Column:
     """Lower-cased first character of a token when it is a Unicode letter, else null."""
     w = _col(word)
     first = F.substring(w, 1, 1)
-    return F.when(first.rlike(r"^\p{L}$"), F.lower(first))
+    return F.when(first.rlike(r"^\p{L}$"), F.substring(F.lower(first), 1, 1))
 
 
 def starts_with_letter(word: str | Column) -> Column:

@@ -28,7 +28,8 @@ def latest_versions(versions: DataFrame, id_col: str, order: Sequence[str | Colu
     keyed = F.struct(*[(F.col(o) if isinstance(o, str) else o).alias(f"__k{i}") for i, o in enumerate(order)],
                      F.struct(*cols).alias("__row"))
     best = versions.groupBy(id_col).agg(F.max(keyed).alias("__best"))
-    return best.select(*[F.col("__best.__row")[c].alias(c) for c in cols])
+    # the grouping column itself, so that a filter on ids moves below the aggregate to the scan
+    return best.select(*[F.col(c) if c == id_col else F.col("__best.__row")[c].alias(c) for c in cols])
 
 
 def doc_insert(coll: DataFrame, new: DataFrame, id_col: str, make_id: Callable[[], Column]) -> DataFrame:

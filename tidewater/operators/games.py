@@ -91,9 +91,9 @@ def opening_results(games: DataFrame) -> DataFrame:
 
 def verify_turns(games: DataFrame) -> DataFrame:
     """Games whose stated turn count equals, or differs from, the length of the move list."""
-    match = F.col("turns").eqNullSafe(move_count())
-    return unique_games(games).agg(F.count("*").alias("games"), F.count_if(match).alias("matching"),
-                                   F.count_if(~match).alias("mismatching"))
+    checked = games.select("game_id", F.col("turns").eqNullSafe(move_count()).alias("match")).distinct()
+    return checked.agg(F.count("*").alias("games"), F.count_if("match").alias("matching"),
+                       F.count_if(~F.col("match")).alias("mismatching"))
 
 
 def distinct_players_openings(games: DataFrame) -> DataFrame:
@@ -125,18 +125,20 @@ def approx_distinct_players_openings(games: DataFrame, rsd: float = 0.015) -> Da
 def game_summary(games: DataFrame) -> DataFrame:
     """Median duration, turn statistics, rated share and checks in mated games.
 
+    Moves are counted before repeated games are removed, so no move list is shuffled.
     Everything but the median is one aggregate over the games. The exact median comes
     from :func:`tidewater.operators.profile.exact_quantiles`, which never gathers all
     durations in one task, and joins the row as a scalar subquery.
     """
-    unique = unique_games(games)
-    median = exact_quantiles(unique, duration_minutes(), (0.5,), names=["m"]).scalar()
-    checks = F.when(F.col("victory_status") == "mate", check_count())
+    unique = games.select("game_id", "turns", duration_minutes().alias("minutes"), is_rated().alias("is_rated"),
+                          F.when(F.col("victory_status") == "mate", check_count()).alias("checks")).distinct()
+    median = exact_quantiles(unique, "minutes", (0.5,), names=["m"]).scalar()
+    checks = F.col("checks")
     return unique.agg(
         median.alias("median_duration_min"),
         F.min("turns").alias("min_turns"), F.max("turns").alias("max_turns"),
         F.avg("turns").alias("mean_turns"),
-        (F.count_if(is_rated()) / F.count("*")).alias("rated_share"),
+        (F.count_if("is_rated") / F.count("*")).alias("rated_share"),
         F.min(checks).alias("min_checks"), F.max(checks).alias("max_checks"),
         F.avg(checks).alias("mean_checks"))
 

@@ -62,12 +62,13 @@ def text_column_profile(df: DataFrame, cols: Sequence[str] | None = None,
 
 
 def string_cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct non-null values per string column, in one grouped aggregate."""
+    """Distinct values per string column, null counted as one, in one grouped aggregate."""
     types = _types(df)
     cols = [c for c in (cols or df.columns) if isinstance(types[c], T.StringType)]
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])))
-    return pairs.groupBy("column").agg(F.count_distinct("value").alias("distinct"))
+    has_null = F.max(F.col("value").isNull().cast("int"))
+    return pairs.groupBy("column").agg((F.count_distinct("value") + has_null).alias("distinct"))
 
 
 def choose_encodings(cardinality: DataFrame, drop_above: int = 100, ordinal_above: int = 10) -> DataFrame:
@@ -131,12 +132,12 @@ def exact_quantiles_of(df: DataFrame, values: dict[str, Column], probs=(0.25, 0.
 
     Columns: ``column`` (the key of ``values``) and ``q<percent>`` per probability, each
     interpolated at position p * (n - 1) of that expression's sorted values; null and
-    NaN are skipped. All expressions share two aggregate passes and no task ever holds
+    NaN are skipped. All expressions share three aggregate passes and no task ever holds
     all values: the first finds n and, with a mergeable quantile sketch (rank error at
     most n / accuracy), bounds just below and above each wanted rank; the second counts
-    the values under each lower bound and sorts only the values inside each bracket
-    (about 8 n / accuracy of them). The nearest values just outside a bracket are kept
-    too, which covers a bracket one rank short when n is far below the accuracy.
+    the values below and inside each bracket; the third counts each distinct value
+    inside, however often it occurs, and picks the wanted rank. The nearest values outside
+    are kept too, which covers a bracket one rank short when n is far below the accuracy.
     """
     names = [f"q{int(round(p * 100))}" for p in probs]
     keys = list(values)
@@ -151,34 +152,30 @@ def exact_quantiles_of(df: DataFrame, values: dict[str, Column], probs=(0.25, 0.
     first = vals.agg(*[F.count(cols[k]).alias(f"n{i}") for i, k in enumerate(keys)],
                      *[F.percentile_approx(cols[k], bounds, accuracy).alias(f"b{i}")
                        for i, k in enumerate(keys)]).first()
-    per_key = []
-    for i, k in enumerate(keys):
-        n = first[f"n{i}"]
-        xc = F.col(cols[k])
-        if not n:
-            per_key.append(F.struct(F.lit(k).alias("column"),
-                                    *[F.lit(None).cast("double").alias(q) for q in names]))
-            continue
-        at = dict(zip(bounds, first[f"b{i}"]))
-        qs = []
-        for p, name in zip(probs, names):
-            lo, hi = at[clamp(p - margin)], at[clamp(p + margin)]
-            pos = p * (n - 1)
-            k0 = int(pos)
-            k1 = min(k0 + 1, n - 1)
-            below = F.count_if(xc < F.lit(lo))
-            bracket = F.array_sort(F.collect_list(F.when((xc >= F.lit(lo)) & (xc <= F.lit(hi)), xc)))
-            just_below = F.max(F.when(xc < F.lit(lo), xc))
-            just_above = F.min(F.when(xc > F.lit(hi), xc))
-
-            def at_rank(r, bracket=bracket, below=below, just_below=just_below, just_above=just_above):
-                j = F.lit(r) - below
-                return (F.when(j == -1, just_below).when(j == F.size(bracket), just_above)
-                        .otherwise(F.try_element_at(bracket, (j + 1).cast("int"))))
-            v0, v1 = at_rank(k0), at_rank(k1)
-            qs.append((v0 + (v1 - v0) * F.lit(pos - k0)).alias(name))
-        per_key.append(F.struct(F.lit(k).alias("column"), *qs))
-    return vals.agg(F.array(*per_key).alias("q")).select(F.inline("q"))
+    at = [dict(zip(bounds, first[f"b{i}"] or [])) for i in range(len(keys))]
+    spots = [(i, p, at[i][clamp(p - margin)], at[i][clamp(p + margin)])
+             for i in range(len(keys)) if first[f"n{i}"] for p in probs]
+    around = vals.agg(F.count("*"), *[e for j, (i, _, lo, hi) in enumerate(spots) for x in [F.col(f"__v{i}")] for e in (
+        F.count_if(x < lo).alias(f"below{j}"), F.count_if(x.between(lo, hi)).alias(f"inside{j}"),
+        F.max(F.when(x < lo, x)).alias(f"before{j}"), F.min(F.when(x > hi, x)).alias(f"after{j}"))]).first()
+    found: dict[int, list[Column]] = {i: [] for i in range(len(keys))}
+    for j, (i, p, lo, hi) in enumerate(spots):
+        n, inside = first[f"n{i}"], around[f"inside{j}"]
+        position = p * (n - 1)
+        low = int(position)
+        ranked = []
+        for rank in (low, min(low + 1, n - 1)):
+            place = rank - around[f"below{j}"]
+            if 0 <= place < inside:
+                ranked.append(F.expr(f"percentile_disc({(place + 0.5) / inside!r}D) WITHIN GROUP (ORDER BY __v{i}) "
+                                     f"FILTER (WHERE __v{i} BETWEEN {lo!r}D AND {hi!r}D)"))
+            else:
+                ranked.append(F.lit(around[f"before{j}"] if place < 0 else around[f"after{j}"]))
+        found[i].append(ranked[0] + (ranked[1] - ranked[0]) * F.lit(position - low))
+    none = [F.lit(None).cast("double")] * len(names)
+    rows = [F.struct(F.lit(k).alias("column"), *[q.alias(name) for q, name in zip(found[i] or none, names)])
+            for i, k in enumerate(keys)]
+    return vals.agg(F.array(*rows).alias("q")).select(F.inline("q"))
 
 
 def exact_quantiles(df: DataFrame, value: Column | str, probs=(0.25, 0.5, 0.75), accuracy: int = 100_000,
@@ -193,7 +190,7 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs=(0.25, 0.5, 0.75),
 def exact_quartiles(df: DataFrame, cols: Sequence[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Exact interpolated quantiles per column over values neither null nor NaN, one row per column.
 
-    All columns share the same two aggregate passes.
+    All columns share the same aggregate passes.
     """
     return exact_quantiles_of(df, {c: F.col(c) for c in cols}, probs)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,12 +148,11 @@ CAR_IMPUTE_NUMBERS_SQL = "SELECT " + ", ".join(
 
 
 def car_impute_numbers(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The integer columns as doubles, each null replaced by its column mean."""
+    """The integer columns as doubles, each null replaced by its column mean; a column without values stays null."""
     cast = cast_listings(raw_listings(spark, table_dir)).select(
         *[F.col(c).cast("double").alias(c) for c in INT_COLUMNS])
-    model = Imputer(strategy="mean", inputCols=INT_COLUMNS,
-                    outputCols=[f"{c}_filled" for c in INT_COLUMNS]).fit(cast)
-    return model.transform(cast).select(*[F.col(f"{c}_filled").alias(c) for c in INT_COLUMNS])
+    means = cast.agg(*[F.avg(c).alias(c) for c in INT_COLUMNS]).first()
+    return cast.select(*[F.coalesce(c, F.lit(means[c]).cast("double")).alias(c) for c in INT_COLUMNS])
 
 
 LISTINGS_BY_REGION_FUEL_SQL = """

@@ -158,12 +158,12 @@ def columnar_round_trip(spark: SparkSession, table_dir: str, out_dir: str | None
                         partition_by: str = "victory_status") -> DataFrame:
     """Store the games as a Parquet folder partitioned by one column and scan it back.
 
-    The partition column returns at the end of the schema with an inferred type, so
-    the scan restores the original column order and types.
+    Folder names turn an empty value into null and "01" into 1, so the folders are named
+    by a copy of the column and its values stay in the files.
     """
     games = _games(spark, table_dir)
     out = out_dir or work_path(spark, "chess_columnar")
-    write_columnar(games, out, "parquet", partition_by=[partition_by])
+    write_columnar(games.withColumn("folder", F.col(partition_by)), out, "parquet", partition_by=["folder"])
     back = read_columnar(spark, out, "parquet")
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in games.schema.fields])
 

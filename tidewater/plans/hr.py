@@ -53,7 +53,8 @@ def load_text_table(spark: SparkSession, table: str, schema: T.StructType, sourc
     and inserted, replacing the contents (``overwrite``) or adding to them.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING csv "
-              f"OPTIONS (quote '\"', escape '\"') LOCATION '{location}'")
+              f"OPTIONS (quote '\"', escape '\"', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
+              f"LOCATION '{location}'")
     read_csv_typed(spark, source, schema).write.insertInto(table, overwrite=overwrite)
 
 

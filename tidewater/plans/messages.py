@@ -127,18 +127,20 @@ def publish_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
 def publish_to_folder(records: DataFrame, folder: str, topic: str, partitions: int) -> None:
     """Publish records to a topic kept as files: one folder per topic partition.
 
-    All lines of one file go to the same partition (hashed on the file name) in line
-    order, so a consumer reading a partition sees each file's lines in sequence.
+    Partitions hold ranges of files and lines in order, so a consumer reading them one
+    after another sees each file's lines in sequence, and a large file fills several.
     """
     (records.withColumn("topic", F.lit(topic))
-     .repartition(partitions, "file_name").sortWithinPartitions("file_name", "line_no")
+     .repartitionByRange(partitions, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
      .withColumn("partition", F.spark_partition_id())
      .write.mode("errorifexists").partitionBy("topic", "partition").parquet(folder))
 
 
 def publish_lines(spark: SparkSession, table_dir: str, folder: str | None = None, topic: str = "book-lines",
-                  partitions: int = 4) -> DataFrame:
+                  lines_per_partition: int = 1_000_000) -> DataFrame:
     """Publish every text line as one message and return what the topic holds."""
     folder = folder or work_path(spark, "published_topic")
-    publish_to_folder(line_records(read_table(spark, table_dir, "text_lines")), folder, topic, partitions)
+    lines = read_table(spark, table_dir, "text_lines")
+    partitions = max(4, -(-lines.count() // lines_per_partition))
+    publish_to_folder(line_records(lines), folder, topic, partitions)
     return spark.read.parquet(folder).select("file_name", "line_no", "key", "value")

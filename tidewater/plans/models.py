@@ -182,16 +182,18 @@ def text_hashing_tf(spark: SparkSession, table_dir: str, buckets: int = ml.NUM_T
     """Per text: tokens, distinct tokens, total of the hashed term counts and non-zero buckets.
 
     Each token goes to a fixed bucket (32-bit Murmur3 of the token modulo the number
-    of buckets), computed with native expressions, so no 262,144-wide vector is
-    materialised per row. The term total equals the token count and the non-zero
-    buckets never exceed the distinct tokens, whatever the hash.
+    of buckets). The occurrences per text and bucket are the non-zero entries of its
+    term vector; the term total is their sum and equals the token count.
     """
     tokens = F.filter(F.split(F.lower("text"), r"\s+"), lambda t: t != "")
     bucket_ids = F.transform(tokens, lambda t: ml.term_bucket(t, buckets))
-    return _texts(spark, table_dir).select(
+    text = ["text_id", "tokens", "distinct_tokens"]
+    entries = (_texts(spark, table_dir).select(
         "text_id", F.size(tokens).alias("tokens"), F.size(F.array_distinct(tokens)).alias("distinct_tokens"),
-        F.size(bucket_ids).cast("double").alias("term_total"),
-        F.size(F.array_distinct(bucket_ids)).alias("buckets"))
+        F.explode_outer(bucket_ids).alias("bucket"))
+        .groupBy(*text, "bucket").agg(F.count("bucket").alias("occurrences")))
+    return entries.groupBy(*text).agg(F.sum("occurrences").cast("double").alias("term_total"),
+                                      F.count("bucket").cast("int").alias("buckets"))
 
 
 CLASSIFIER_METRICS_SQL = """
@@ -215,7 +217,10 @@ def classifier_metrics(spark: SparkSession, table_dir: str, threshold: float = 6
 
 
 def labelled_random_split(spark: SparkSession, table_dir: str, weights=SPLIT_WEIGHTS, seed: int = SEED) -> DataFrame:
-    """Every text assigned to train or test at random with the given weights and seed."""
-    r = F.rand(seed)
+    """Every text assigned to train or test at random with the given weights and seed.
+
+    A hash of the id and the seed decides, so the split does not depend on how the files lie.
+    """
+    r = F.pmod(F.xxhash64("text_id", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
     return _texts(spark, table_dir).select(
         "text_id", F.when(r < weights[0] / sum(weights), "train").otherwise("test").alias("split"))

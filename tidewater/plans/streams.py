@@ -6,10 +6,9 @@ state in a checkpoint so a stopped job resumes where it left off, and returns th
 final result read back from its sink. With the default trigger the job consumes
 everything available and stops; jobs that keep running pass their own trigger.
 
-Windowed counts run in update mode with an event-time watermark: every trigger emits
-the windows that changed, state for windows older than the watermark is dropped, and
-the final result is the last row emitted per window and key. The watermark delay
-must exceed the lateness of the data (messages here arrive up to 10 minutes late).
+Windowed counts count every trigger's messages on their own and add the counts up when
+the result is read. That needs no state and no watermark, so no message is ever too late:
+a log may be read one partition after another, or in any other order.
 """
 
 from __future__ import annotations
@@ -18,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.chars import ALPHANUMERIC
-from tidewater.session import read_table, work_path
+from tidewater.session import qualified, read_table, work_path
 from tidewater.streaming import operators as ops
 from tidewater.streaming import sinks
 from tidewater.streaming.sources import decode_messages, message_log_stream
 
-#: Event-time watermark delay of the windowed jobs: longer than the worst lateness.
+#: Event-time watermark delay of sessions that are emitted once: longer than the worst lateness.
 DEFAULT_DELAY = "15 minutes"
 #: Letters whose words are left out by the prefix filter.
 DEFAULT_LETTERS = ("a", "b")
@@ -50,6 +49,15 @@ def _updates(spark, name, result, keys, out, checkpoint, trigger):
     return sinks.read_last_emitted(spark, out, keys).select(*result.columns)
 
 
+def _counted(spark, name, msgs, count, out, checkpoint, trigger):
+    """Apply ``count`` to every trigger's messages and add up its last column over all triggers."""
+    out, checkpoint = _paths(spark, name, out, checkpoint)
+    sinks.run(sinks.per_batch(msgs, count, out, checkpoint, trigger))
+    schema = count(msgs).schema
+    *keys, total = schema.names
+    return sinks.read_appended(spark, out, schema).groupBy(*keys).agg(F.sum(total).alias(total))
+
+
 def _appended(spark, name, result, out, checkpoint, trigger, partition_by=()):
     out, checkpoint = _paths(spark, name, out, checkpoint)
     sinks.run(sinks.append_by_batch(result, out, checkpoint, partition_by, trigger))
@@ -70,11 +78,10 @@ def kafka_char_window_counts(spark: SparkSession, table_dir: str, source: str |
 
 def network_word_count(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
                        checkpoint: str | None = None, max_files: int | None = None,
-                       trigger: dict | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+                       trigger: dict | None = None) -> DataFrame:
     """Word counts per tumbling 5-second window (space-split tokens, empty ones included)."""
-    msgs = _stream(spark, table_dir, source, max_files).withWatermark("timestamp", delay)
-    result = ops.windowed_word_count(msgs, "5 seconds")
-    return _updates(spark, "network_word_count", result, ["window_start", "word"], out, checkpoint, trigger)
+    return _counted(spark, "network_word_count", _stream(spark, table_dir, source, max_files),
+                    lambda msgs: ops.windowed_word_count(msgs, "5 seconds"), out, checkpoint, trigger)
 
 
 def stateful_word_count(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
@@ -95,11 +102,10 @@ def word_count_updates(spark: SparkSession, table_dir: str, source: str | None =
 
 def words_without_prefix(spark: SparkSession, table_dir: str, letters=DEFAULT_LETTERS, source: str | None = None,
                          out: str | None = None, checkpoint: str | None = None, max_files: int | None = None,
-                         trigger: dict | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+                         trigger: dict | None = None) -> DataFrame:
     """Word counts per 5-second window without words starting with one of ``letters``."""
-    msgs = _stream(spark, table_dir, source, max_files).withWatermark("timestamp", delay)
-    result = ops.windowed_word_count(msgs, "5 seconds", exclude_first=letters)
-    return _updates(spark, "words_without_prefix", result, ["window_start", "word"], out, checkpoint, trigger)
+    return _counted(spark, "words_without_prefix", _stream(spark, table_dir, source, max_files),
+                    lambda msgs: ops.windowed_word_count(msgs, "5 seconds", exclude_first=letters), out, checkpoint, trigger)
 
 
 def dropped_word_count(spark: SparkSession, table_dir: str, letters=DEFAULT_LETTERS, source: str | None = None,
@@ -112,11 +118,10 @@ def dropped_word_count(spark: SparkSession, table_dir: str, letters=DEFAULT_LETT
 
 def sliding_length_counts(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
                           checkpoint: str | None = None, max_files: int | None = None,
-                          trigger: dict | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+                          trigger: dict | None = None) -> DataFrame:
     """Words per length in 5-second windows sliding every 2 seconds."""
-    msgs = _stream(spark, table_dir, source, max_files).withWatermark("timestamp", delay)
-    result = ops.sliding_length_counts(msgs, "5 seconds", "2 seconds")
-    return _updates(spark, "sliding_length_counts", result, ["window_start", "length"], out, checkpoint, trigger)
+    return _counted(spark, "sliding_length_counts", _stream(spark, table_dir, source, max_files),
+                    lambda msgs: ops.sliding_length_counts(msgs, "5 seconds", "2 seconds"), out, checkpoint, trigger)
 
 
 def word_length_totals(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
@@ -134,11 +139,10 @@ def word_length_totals(spark: SparkSession, table_dir: str, source: str | None =
 
 def sliding_word_count(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
                        checkpoint: str | None = None, max_files: int | None = None,
-                       trigger: dict | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+                       trigger: dict | None = None) -> DataFrame:
     """Word counts in 30-second windows sliding every 10 seconds."""
-    msgs = _stream(spark, table_dir, source, max_files).withWatermark("timestamp", delay)
-    result = ops.windowed_word_count(msgs, "30 seconds", "10 seconds")
-    return _updates(spark, "sliding_word_count", result, ["window_start", "word"], out, checkpoint, trigger)
+    return _counted(spark, "sliding_word_count", _stream(spark, table_dir, source, max_files),
+                    lambda msgs: ops.windowed_word_count(msgs, "30 seconds", "10 seconds"), out, checkpoint, trigger)
 
 
 def sender_seen_history(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
@@ -168,11 +172,30 @@ def blocked_sender_filter(spark: SparkSession, table_dir: str, source: str | Non
 
 def topic_key_join(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
                    checkpoint: str | None = None, max_files: int | None = None,
-                   trigger: dict | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Book lines and quotes from the same sender in the same minute, as a stream-stream join."""
-    result = ops.same_window_pairs(_stream(spark, table_dir, source, max_files), "book-lines", "book-quotes",
-                                   "1 minute", delay)
-    return _appended(spark, "topic_key_join", result, out, checkpoint, trigger)
+                   trigger: dict | None = None) -> DataFrame:
+    """Book lines and quotes from the same sender in the same minute, whenever either arrives.
+
+    Each trigger files the keys of its messages in an archive and joins them with all
+    archived ones of the same minutes, so a pair is found when its second message arrives.
+    """
+    out, checkpoint = _paths(spark, "topic_key_join", out, checkpoint)
+    archive = f"{out}_archive"
+    msgs = ops.sender_windows(_stream(spark, table_dir, source, max_files), "1 minute")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{archive}/batch_id={batch_id}")
+        new = session.read.schema(batch.schema).parquet(f"{archive}/batch_id={batch_id}")
+        first, last = new.agg(F.min("window_start"), F.max("window_start")).first()
+        old = session.read.parquet(archive).where((F.col("batch_id") < batch_id) & F.col("window_start").between(
+            F.lit(first), F.lit(last))).drop("batch_id")
+        pairs = ops.same_window_pairs(new, new.unionByName(old), "book-lines", "book-quotes").unionByName(
+            ops.same_window_pairs(old, new, "book-lines", "book-quotes"))
+        pairs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    sinks.run(sinks.start(msgs, "append", match, checkpoint, trigger))
+    schema = ops.same_window_pairs(msgs, msgs, "book-lines", "book-quotes").schema
+    return sinks.read_appended(spark, out, schema)
 
 
 def late_message_cutoff(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
@@ -204,40 +227,53 @@ def sender_sessions(spark: SparkSession, table_dir: str, source: str | None = No
     finite replay; for an endless stream use ``mode="append"``, which emits each
     session once the watermark has passed its end and drops its state.
     """
-    msgs = _stream(spark, table_dir, source, max_files).withWatermark("timestamp", delay)
-    result = ops.sender_sessions(msgs, gap)
+    msgs = _stream(spark, table_dir, source, max_files)
     if mode == "complete":
-        return _complete(spark, "sender_sessions", result, out, checkpoint, trigger)
+        return _complete(spark, "sender_sessions", ops.sender_sessions(msgs, gap), out, checkpoint, trigger)
+    result = ops.sender_sessions(msgs.withWatermark("timestamp", delay), gap)
     return _appended(spark, "sender_sessions", result, out, checkpoint, trigger)
 
 
 class JsonLinesStore:
-    """A stand-in external store: one JSON-lines object per (batch, partition).
+    """A stand-in external store: one JSON-lines object per partition of a batch.
 
     Opened through Arrow's file systems, so it works for local paths, HDFS and object
-    stores alike. Writing the same (batch, partition) again replaces the object.
+    stores alike. Each attempt at a batch has a folder of its own, and a batch holds
+    what its last published attempt wrote, however many partitions earlier ones had.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def connect(self, batch_id: int, partition_id: int):
+    def _open(self, folder: str, name: str):
         import pyarrow.fs as pafs
-        fs, base = pafs.FileSystem.from_uri(self.root) if "://" in self.root else (pafs.LocalFileSystem(), self.root)
-        folder = f"{base}/batch={batch_id}"
-        fs.create_dir(folder, recursive=True)
-        return {"stream": fs.open_output_stream(f"{folder}/part-{partition_id:05d}.json"), "rows": 0}
+        fs, base = pafs.FileSystem.from_uri(self.root)
+        fs.create_dir(f"{base}/{folder}", recursive=True)
+        return fs.open_output_stream(f"{base}/{folder}/{name}")
+
+    def connect(self, batch_id: int, attempt: str, partition_id: int):
+        return self._open(f"batch={batch_id}/{attempt}", f"part-{partition_id:05d}.json")
 
     @staticmethod
     def send(conn, row) -> None:
         import json
         record = {k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in row.asDict().items()}
-        conn["stream"].write((json.dumps(record) + "\n").encode("utf-8"))
-        conn["rows"] += 1
+        conn.write((json.dumps(record) + "\n").encode("utf-8"))
 
     @staticmethod
     def close(conn) -> None:
-        conn["stream"].close()
+        conn.close()
+
+    def publish(self, batch_id: int, attempt: str) -> None:
+        with self._open("published", f"{batch_id}") as stream:
+            stream.write(attempt.encode())
+
+    def folders(self) -> list[str]:
+        """The folder of each batch's published attempt."""
+        import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(self.root)
+        files = fs.get_file_info(pafs.FileSelector(f"{base}/published", allow_not_found=True))
+        return [f"{self.root}/batch={file.base_name}/{fs.open_input_stream(file.path).read().decode()}" for file in files]
 
 
 def message_sink_per_partition(spark: SparkSession, table_dir: str, source: str | None = None,
@@ -245,14 +281,15 @@ def message_sink_per_partition(spark: SparkSession, table_dir: str, source: str
                                max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Send every decoded message to an external store over one connection per partition.
 
-    Returns what the store holds afterwards.
+    Returns what the store holds afterwards. A path without a scheme lies in the
+    cluster's default file system.
     """
-    store = store or work_path(spark, "message_store")
     checkpoint = checkpoint or work_path(spark, "message_store_checkpoint")
-    target = JsonLinesStore(store)
+    target = JsonLinesStore(qualified(spark, store or work_path(spark, "message_store")))
     msgs = _stream(spark, table_dir, source, max_files)
-    sinks.run(sinks.per_partition(msgs, target.connect, target.send, target.close, checkpoint, trigger))
-    return spark.read.schema(msgs.schema).json(store).select(*msgs.columns)
+    sinks.run(sinks.per_partition(msgs, target.connect, target.send, target.close, target.publish, checkpoint, trigger))
+    folders = target.folders()
+    return spark.read.schema(msgs.schema).json(folders) if folders else spark.createDataFrame([], msgs.schema)
 
 
 # ----------------------------------------------------------------------------- the same results in SQL

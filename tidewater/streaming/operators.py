@@ -103,25 +103,18 @@ def drop_blocked(msgs: DataFrame, blocked: DataFrame, column: str = "sender") ->
     return msgs.join(broadcast_if_small(names), msgs[column] == F.col("__blocked"), "left_anti")
 
 
-def same_window_pairs(msgs: DataFrame, left_topic: str, right_topic: str, window: str = "1 minute",
-                      delay: str = "15 minutes") -> DataFrame:
-    """Pairs of messages of two topics from the same sender in the same tumbling window.
-
-    Both sides carry an event-time watermark, so once the watermark passes a window's
-    end its buffered rows are dropped from the join state.
-    """
-    def side(topic, prefix):
-        return (msgs.filter((F.col("topic") == topic) & F.col("sender").isNotNull())
-                .withWatermark("timestamp", delay)
-                .select(F.col("sender").alias(f"{prefix}_sender"),
-                        F.window("timestamp", window).alias(f"{prefix}_window"),
-                        F.col("partition").alias(f"{prefix}_partition"), F.col("offset").alias(f"{prefix}_offset"),
-                        F.col("timestamp").alias(f"{prefix}_ts")))
-    lines, quotes = side(left_topic, "line"), side(right_topic, "quote")
-    cond = (F.col("line_sender") == F.col("quote_sender")) & (F.col("line_window") == F.col("quote_window"))
-    return lines.join(quotes, cond, "inner").select(
-        F.col("line_sender").alias("sender"), F.col("line_window.start").alias("window_start"),
-        "line_partition", "line_offset", "quote_partition", "quote_offset")
+def sender_windows(msgs: DataFrame, window: str = "1 minute") -> DataFrame:
+    """What joining messages by sender and tumbling window needs: the keys and the place in the log."""
+    return msgs.filter(F.col("sender").isNotNull()).select(
+        "topic", "sender", F.window("timestamp", window)["start"].alias("window_start"), "partition", "offset")
+
+
+def same_window_pairs(left: DataFrame, right: DataFrame, left_topic: str, right_topic: str) -> DataFrame:
+    """Pairs of messages of two topics from the same sender in the same window (see ``sender_windows``)."""
+    def side(rows, topic, prefix):
+        return rows.filter(F.col("topic") == topic).select(
+            "sender", "window_start", F.col("partition").alias(f"{prefix}_partition"), F.col("offset").alias(f"{prefix}_offset"))
+    return side(left, left_topic, "line").join(side(right, right_topic, "quote"), ["sender", "window_start"])
 
 
 def watermarked_counts(msgs: DataFrame, window: str = "1 minute", delay: str = "2 minutes") -> DataFrame:

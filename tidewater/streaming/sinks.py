@@ -8,6 +8,7 @@ same files instead of adding copies.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -105,25 +106,29 @@ def read_appended(spark: SparkSession, out: str, schema=None) -> DataFrame:
 
 # --------------------------------------------------------------------------- external stores
 
-def per_partition(df: DataFrame, connect: Callable[[int, int], Any], send: Callable[[Any, Any], None],
-                  close: Callable[[Any], None], checkpoint: str, trigger: dict | None = None,
+def per_partition(df: DataFrame, connect: Callable[[int, str, int], Any], send: Callable[[Any, Any], None],
+                  close: Callable[[Any], None], publish: Callable[[int, str], None], checkpoint: str, trigger: dict | None = None,
                   mode: str = "append") -> StreamingQuery:
     """Send every row to an external store through one connection per partition and batch.
 
-    ``connect(batch_id, partition_id)`` opens the connection on the executor, ``send``
-    writes one row and ``close`` commits. Keying the store's writes by (batch_id,
-    partition_id) makes a replayed batch overwrite its earlier attempt.
+    ``connect(batch_id, attempt, partition_id)`` opens the connection on the executor,
+    ``send`` writes one row and ``close`` ends it. Once all partitions are sent,
+    ``publish(batch_id, attempt)`` must make this attempt the batch's only content, so
+    that a replay, even with other partitions, leaves each row once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+
         def partition(rows):
             from pyspark import TaskContext
-            conn = connect(batch_id, TaskContext.get().partitionId())
+            conn = connect(batch_id, attempt, TaskContext.get().partitionId())
             try:
                 for row in rows:
                     send(conn, row)
             finally:
                 close(conn)
         batch.foreachPartition(partition)
+        publish(batch_id, attempt)
     return start(df, mode, write, checkpoint, trigger)
 
 
