@@ -39,3 +39,14 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(work_day), GreaterThanOrEqual(work_day,1990-01-01)" in text
     pruned = chess.outcome_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<game_id:string,victory_status:string>" in pruned
+
+
+def test_ids_are_pushed_below_the_choice_of_versions(spark, small_dir):
+    scans = [line for line in _plan(restaurants.restaurant_by_id(spark, small_dir)).splitlines() if "PushedFilters" in line]
+    assert scans and all("In(restaurant_id" in line or "EqualTo(restaurant_id" in line for line in scans)
+
+
+def test_move_lists_are_not_shuffled(spark, small_dir):
+    plan = _plan(chess.verify_turns(spark, small_dir))
+    assert "SortAggregate" not in plan
+    assert not any("moves" in line for line in plan.splitlines() if "HashAggregate" in line)
