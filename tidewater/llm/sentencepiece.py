@@ -59,26 +59,41 @@ class PieceEncoder(dict):
         self.has_bytes = library.is_byte(self.bytes[0])
         self.merges = all(score == int(score) for score in self.scores.values())  # ranks, not log probabilities
         self.words = next(words for words in WORDS if all(map(words.fullmatch, self.ids)))
+        self.parts: dict[str, tuple[str, ...]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces left after merging neighbours, the best-scored and then the leftmost pair first."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
-
-    def stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
+    def joined_last(self, piece: str) -> tuple[str, ...]:
+        """The two parts whose merge makes a piece: a character alone, none if merging never makes it."""
+        known = self.parts.get(piece)
         if known is None:
-            if len(self.apart) >= REMEMBERED:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merged(left + right) == [left, right]
+            before = now = list(piece)
+            while len(now) > 1:
+                score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(now, now[1:])))
+                if score == -np.inf:
+                    break
+                before, now = now, now[:-at] + [now[-at] + now[1 - at]] + now[2 - at:]
+            known = self.parts[piece] = tuple(before) if now == [piece] else ()
         return known
 
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the text of two pieces leaves just them.
+
+        Takes back, one by one, the merges beside their border, the latest first. Had the
+        parts then at the border been a better pair than that merge, they would have joined.
+        """
+        undone = (-np.inf, 0)
+        while (self.scores.get(left + right, -np.inf), 0) <= undone:
+            made = [(self.scores[part], side) if len(part) > 1 else (np.inf, side)
+                    for part, side in ((left, 1), (right, -1))]
+            undone = min(made)
+            if undone[0] == np.inf:
+                return True
+            if undone[1] > 0:
+                left = self.joined_last(left)[-1]
+            else:
+                right = self.joined_last(right)[0]
+        return False
+
     def segment(self, text: str) -> list[str]:
         """The pieces of a text in which spaces are already marked."""
         score = [0.0] + [-np.inf] * len(text)
@@ -88,16 +103,20 @@ class PieceEncoder(dict):
         for i, char in enumerate(text):
             if char not in self.scores:
                 last[i + 1], score[i + 1] = char, score[i] + UNKNOWN
+            found = False
             while end == i:
                 start = i + 1 - len(piece)
-                if self.merges:
-                    better = not start or self.stay_apart(last[start], piece)
-                    total = 0.0
-                else:
+                if not self.merges:
                     total = score[start] + self.scores[piece]
-                    better = total > score[i + 1]
-                if better:
-                    last[i + 1], score[i + 1] = piece, total
+                    if total > score[i + 1]:
+                        last[i + 1], score[i + 1] = piece, total
+                elif not found:
+                    pair = last[start], piece
+                    found = self.apart.get(pair)
+                    if found is None:
+                        found = self.apart[pair] = bool(self.joined_last(piece)) and (not start or self.stay_apart(*pair))
+                    if found:
+                        last[i + 1] = piece
                 end, piece = next(matches)
         pieces, at = [], len(text)
         while at:
@@ -112,8 +131,9 @@ class PieceEncoder(dict):
                 ids.append(self.ids[piece])
             else:
                 ids += [self.bytes[byte] for byte in piece.encode()] if self.has_bytes else [self.library.unk_id()]
-        if len(self) >= REMEMBERED:
+        if max(len(self), len(self.apart)) >= REMEMBERED:
             self.clear()
+            self.apart.clear()
         found = np.array(ids, np.int32).tobytes()
         if len(word) <= 64:
             self[word] = found
