@@ -166,7 +166,7 @@ def encode(text: Column, model_path: str) -> Column:
         encoder = _encoder(model)
         return pd.Series([encoder.encode(each) for each in texts])
 
-    return ids(text)
+    return ids.asNondeterministic()(text)  # else Spark would encode anew for every use of the result
 
 
 def decode(ids: Column, model_path: str) -> Column:
