@@ -47,12 +47,12 @@ class PieceEncoder(dict):
         super().__init__()
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.scores: dict[str, float] = {}
-        self.ids: dict[str, int] = {}
+        self.ids: dict[str, bytes] = {}
         self.automaton = ahocorasick.Automaton()
         for i in range(library.get_piece_size()):
             piece = library.id_to_piece(i)
             if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i)):
-                self.scores[piece], self.ids[piece] = library.get_score(i), i
+                self.scores[piece], self.ids[piece] = library.get_score(i), np.int32(i).tobytes()
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.bytes = [library.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
@@ -94,47 +94,57 @@ class PieceEncoder(dict):
                 right = self.joined_last(right)[0]
         return False
 
-    def segment(self, text: str) -> list[str]:
-        """The pieces of a text in which spaces are already marked."""
+    def last_by_merges(self, text: str) -> list[str]:
+        """The last piece of the text up to each position, for pieces ranked by their merges."""
+        last = ["", *text]
+        settled = -1
+        for end, piece in self.automaton.iter(text):
+            if end == settled:
+                continue
+            pair = last[end + 1 - len(piece)], piece
+            apart = self.apart.get(pair)
+            if apart is None:
+                apart = self.apart[pair] = bool(self.joined_last(piece)) and (not pair[0] or self.stay_apart(*pair))
+            if apart:
+                last[end + 1] = piece
+                settled = end
+        return last
+
+    def last_by_scores(self, text: str) -> list[str]:
+        """The last piece of the text up to each position, for pieces whose scores add up."""
+        last = ["", *text]
         score = [0.0] + [-np.inf] * len(text)
-        last = [""] * (len(text) + 1)
-        matches = chain(self.automaton.iter(text), [(len(text), None)])
+        matches = chain(self.automaton.iter(text), [(len(text), "")])
         end, piece = next(matches)
         for i, char in enumerate(text):
             if char not in self.scores:
-                last[i + 1], score[i + 1] = char, score[i] + UNKNOWN
-            found = False
+                score[i + 1] = score[i] + UNKNOWN
             while end == i:
-                start = i + 1 - len(piece)
-                if not self.merges:
-                    total = score[start] + self.scores[piece]
-                    if total > score[i + 1]:
-                        last[i + 1], score[i + 1] = piece, total
-                elif not found:
-                    pair = last[start], piece
-                    found = self.apart.get(pair)
-                    if found is None:
-                        found = self.apart[pair] = bool(self.joined_last(piece)) and (not start or self.stay_apart(*pair))
-                    if found:
-                        last[i + 1] = piece
+                total = score[i + 1 - len(piece)] + self.scores[piece]
+                if total > score[i + 1]:
+                    last[i + 1], score[i + 1] = piece, total
                 end, piece = next(matches)
+        return last
+
+    def segment(self, text: str) -> list[str]:
+        """The pieces of a text in which spaces are already marked."""
+        last = self.last_by_merges(text) if self.merges else self.last_by_scores(text)
         pieces, at = [], len(text)
         while at:
             pieces.append(last[at])
             at -= len(last[at])
         return pieces[::-1]
 
+    def spelled(self, char: str) -> bytes:
+        """Ids of a character without a piece."""
+        ids = [self.bytes[byte] for byte in char.encode()] if self.has_bytes else [self.library.unk_id()]
+        return np.array(ids, np.int32).tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.segment(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.bytes[byte] for byte in piece.encode()] if self.has_bytes else [self.library.unk_id()]
+        found = b"".join([self.ids.get(piece) or self.spelled(piece) for piece in self.segment(word)])
         if max(len(self), len(self.apart)) >= REMEMBERED:
             self.clear()
             self.apart.clear()
-        found = np.array(ids, np.int32).tobytes()
         if len(word) <= 64:
             self[word] = found
         return found
