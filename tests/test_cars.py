@@ -1,11 +1,13 @@
+import os
+
 import pytest
 
 from helpers import assert_same_rows, duck_rows
 from tidewater.operators import clean
 from tidewater.plans import cars
+from tidewater.sources.files import count_csv_records, read_csv, write_csv
 
 CASES = [
-    (cars.car_listing_etl, cars.CAR_LISTING_ETL_SQL),
     (cars.car_null_counts, cars.CAR_NULL_COUNTS_SQL),
     (cars.car_column_profile, cars.CAR_COLUMN_PROFILE_SQL),
     (cars.car_encoding_plan, cars.CAR_ENCODING_PLAN_SQL),
@@ -34,9 +36,12 @@ def test_cheapest_automatics_prices(spark, request, which):
 
 
 def test_etl_refuses_existing_folder(spark, small_dir, tmp_out):
+    write_csv(cars.raw_listings(spark, small_dir), f"{tmp_out}/csv")
+    os.mkdir(f"{tmp_out}/clean")
     with pytest.raises(Exception):
-        cars.car_listing_etl(spark, small_dir, out_dir=tmp_out)
-    assert cars.car_listing_etl(spark, small_dir, out_dir=tmp_out, overwrite=True).count() > 0
+        cars.load_listing_csv(spark, f"{tmp_out}/csv", f"{tmp_out}/clean")
+    loaded = cars.load_listing_csv(spark, f"{tmp_out}/csv", f"{tmp_out}/clean", overwrite=True)
+    assert_same_rows(loaded, small_dir, f"SELECT * FROM {cars._CLEAN_SQL}")
 
 
 def test_lenient_casts(spark):
@@ -47,7 +52,6 @@ def test_lenient_casts(spark):
 
 
 def test_header_csv_reads_all_text(spark, small_dir, tmp_out):
-    from tidewater.sources.files import count_csv_records, read_csv, write_csv
     raw = spark.read.parquet(f"{small_dir}/car_listings.parquet").select(*cars.COLUMNS)
     write_csv(raw, f"{tmp_out}/csv", header=True)
     back = read_csv(spark, f"{tmp_out}/csv")

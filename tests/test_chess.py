@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,20 @@ def test_months_and_hours_ignore_session_time_zone(spark, small_dir):
         "topic", "unix_seconds(hour) AS h", "messages", "senders", "late").collect()
     assert sorted(map(tuple, hourly)) == sorted(map(tuple, utc))
     assert all(r["h"] % 3600 == 0 for r in utc)
+
+
+def test_csv_ingest_reads_by_header_and_keeps_bad_lines_apart(spark, tmp_out):
+    os.mkdir(f"{tmp_out}/csv")
+    names = chess.GAME_COLUMNS[::-1] + ["site"]
+    # made-up lines: a well-formed game, a truncated line, an extra field, and a rating that is no number
+    good = '2,"King\'s Pawn, Open",C20,e4 e5,1400,b,1500,a,10+0,white,mate,3,2.0,1.0,True,g1,home'
+    lines = [",".join(names), good, "2,Open,C20", good + ",more", good.replace("1400", "high")]
+    for part in "ab":
+        with open(f"{tmp_out}/csv/{part}.csv", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    typed = chess.ingest_game_csv(spark, f"{tmp_out}/csv", f"{tmp_out}/typed", f"{tmp_out}/bad").collect()
+    assert [(g["game_id"], g["opening_name"], g["turns"], g["black_rating"]) for g in typed] == [
+        ("g1", "King's Pawn, Open", 3, 1400)] * 2
+    bad = spark.read.parquet(f"{tmp_out}/bad").collect()
+    assert sorted((row["reason"], row["value"]) for row in bad) == sorted(
+        [("field_count", lines[2]), ("field_count", lines[3]), ("value", lines[4])] * 2)

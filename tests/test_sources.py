@@ -18,9 +18,9 @@ def _png(width, height):
 
 
 def test_zipped_csv_members(spark, tmp_out):
-    # made-up listings: a quoted comma, an empty cell, a short row, and a non-CSV member
+    # made-up listings: a quoted comma, an empty cell, other column orders, an extra field, and a non-CSV member
     first = 'make,price\n"Ab, Cd",100\nEf,\n'
-    second = "make,price\nGh,7\nIj\n"
+    second = "price,make\n7,Gh,spare\n,Ij\n"
     for i, text in enumerate((first, second)):
         with zipfile.ZipFile(os.path.join(tmp_out, f"part{i}.zip"), "w") as archive:
             archive.writestr(f"listings{i}.csv", text)
@@ -31,6 +31,7 @@ def test_zipped_csv_members(spark, tmp_out):
     rows = sorted((r["member"], r["make"], r["price"]) for r in got.collect())
     assert rows == [("listings0.csv", "Ab, Cd", "100"), ("listings0.csv", "Ef", None),
                     ("listings1.csv", "Gh", "7"), ("listings1.csv", "Ij", None)]
+    assert [r["extra_fields"] for r in got.where("make = 'Gh' OR make = 'Ef'").orderBy("make").collect()] == [None, ["spare"]]
 
 
 def test_images_keep_decodable_files(spark, tmp_out):

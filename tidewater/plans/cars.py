@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import clean, profile
 from tidewater.session import read_table, work_path
-from tidewater.sources.files import read_json_lines, write_json
+from tidewater.sources.files import read_csv, read_json_lines, write_json
 
 log = logging.getLogger(__name__)
 
@@ -60,12 +60,9 @@ _CAST_SQL = "SELECT " + ", ".join(
 _CLEAN_SQL = f"(SELECT * FROM ({_CAST_SQL}) WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in COLUMNS) + ")"
 
 
-CAR_LISTING_ETL_SQL = f"SELECT * FROM {_CLEAN_SQL}"
-
-
-def car_listing_etl(spark: SparkSession, table_dir: str, out_dir: str | None = None,
-                    overwrite: bool = False) -> DataFrame:
-    """Cast and clean the listings, load them as JSON lines, and return the loaded table.
+def load_listing_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None,
+                     overwrite: bool = False) -> DataFrame:
+    """Read listings from CSV files with a header, cast and clean them, load them as JSON lines, and return the loaded table.
 
     Row counts before and after dropping incomplete rows are gathered during the write
     itself (observed metrics) and logged. The load fails when the folder exists unless
@@ -73,7 +70,7 @@ def car_listing_etl(spark: SparkSession, table_dir: str, out_dir: str | None = N
     """
     out = out_dir or work_path(spark, "car_listings_clean")
     before, after = Observation("rows_read"), Observation("rows_clean")
-    cast = cast_listings(raw_listings(spark, table_dir)).observe(before, F.count(F.lit(1)).alias("rows"))
+    cast = cast_listings(read_csv(spark, csv_path)).observe(before, F.count(F.lit(1)).alias("rows"))
     cleaned = clean.drop_null_rows(cast).observe(after, F.count(F.lit(1)).alias("rows"))
     write_json(cleaned, out, mode="overwrite" if overwrite else "errorifexists")
     log.info("car listings: %s rows read, %s rows clean", before.get["rows"], after.get["rows"])

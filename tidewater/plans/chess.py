@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import games as ops
 from tidewater.operators.profile import exact_quantiles
 from tidewater.session import read_table, work_path
-from tidewater.sources.files import read_columnar, write_columnar
+from tidewater.sources.files import read_columnar, read_csv, write_columnar
 
 
 def _games(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -177,24 +177,31 @@ GAME_COLUMNS = [part.split()[0] for part in GAME_SCHEMA.split(", ")]
 
 
 def ingest_game_csv(spark: SparkSession, csv_path: str, out_dir: str, quarantine_dir: str) -> DataFrame:
-    """Ingest a raw game export CSV with a header into a typed Parquet table.
+    """Ingest raw game export CSV files with one common header into a typed Parquet table.
 
-    Lines are read as text so malformed ones can be kept: each line's fields are
-    counted with quoted spans (which may hold commas) removed first. Lines with the
-    expected field count are parsed under the declared schema; others go to the
-    quarantine folder with their field count. Header lines are recognised by their
-    text, so an export split into several files with a header each is read correctly.
+    Columns are found by their names in the header, in any order; other columns are
+    left out, and a missing one is an error. Lines are read as text, so bad ones can be kept as
+    they are: those whose number of fields is not that of the header, and those with a
+    value that its column's type cannot hold, go to the quarantine folder with the reason.
     Returns the typed games as stored.
     """
-    header = ",".join(GAME_COLUMNS)
-    lines = spark.read.text(csv_path).filter(F.col("value") != header)
+    names = read_csv(spark, csv_path).columns
+    missing = set(GAME_COLUMNS) - set(names)
+    if missing:
+        raise ValueError(f"columns missing in {csv_path}: {sorted(missing)}")
+    raw = F.from_csv("value", ", ".join(f"`{name}` string" for name in names), {"quote": '"', "escape": '"'})
     fields = F.size(F.split(F.regexp_replace("value", r'"([^"]|"")*"', ""), ",", -1))
-    checked = lines.select("value", fields.alias("fields"))
-    good = checked.filter(F.col("fields") == len(GAME_COLUMNS))
-    parsed = good.select(F.from_csv("value", GAME_SCHEMA, {"quote": '"', "escape": '"'}).alias("g"))
-    parsed.select("g.*").write.mode("errorifexists").parquet(out_dir)
-    (checked.filter(F.col("fields") != len(GAME_COLUMNS))
-     .withColumn("reason", F.lit("field_count")).write.mode("errorifexists").parquet(quarantine_dir))
+    lines = spark.read.text(csv_path).select("value", fields.alias("fields"), raw.alias("raw"))
+    is_header = F.array(*[F.col("raw")[name] for name in names]).eqNullSafe(F.array(*map(F.lit, names)))
+    typed = [(F.col("raw")[name], F.col("raw")[name].try_cast(kind).alias(name))
+             for name, kind in map(str.split, GAME_SCHEMA.split(", "))]
+    unparsed = F.lit(False)
+    for text, value in typed:
+        unparsed |= text.isNotNull() & value.isNull()
+    checked = lines.where(~is_header).withColumn(
+        "reason", F.when(F.col("fields") != len(names), "field_count").when(unparsed, "value"))
+    checked.where("reason IS NULL").select(*[value for _, value in typed]).write.mode("errorifexists").parquet(out_dir)
+    checked.where("reason IS NOT NULL").drop("raw").write.mode("errorifexists").parquet(quarantine_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -14,40 +14,39 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _csv_rows(data: bytes, names: list[str], header: bool) -> Iterator[tuple[str, list[str | None]]]:
+def _csv_rows(data: bytes, names: list[str], header: bool) -> Iterator[list]:
+    """Member name, cells in the order of ``names``, and the fields without a column, of each record."""
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
         for member in archive.namelist():
             if not member.lower().endswith(".csv"):
                 continue
-            text = io.TextIOWrapper(archive.open(member), encoding="utf-8", newline="")
-            reader = csv.reader(text)
-            if header:
-                next(reader, None)
+            reader = csv.reader(io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline=""))
+            found = next(reader, []) if header else names
             for record in reader:
-                cells = [c if c != "" else None for c in record[: len(names)]]
-                cells += [None] * (len(names) - len(cells))
-                yield member, cells
+                cells = dict(zip(found, record))
+                yield [member, *[cells.get(name) or None for name in names], record[len(found):] or None]
 
 
 def read_zipped_csv(spark: SparkSession, path_glob: str, columns: list[str], header: bool = True) -> DataFrame:
     """Rows of every ``.csv`` member of the zip archives matching ``path_glob``.
 
-    Columns are text (as CSV gives them), empty cells null, plus ``archive`` and
-    ``member`` naming where each row came from.
+    Columns are found by their names in each member's header, or by position without
+    one. They are text (as CSV gives them), with empty and missing cells null, plus ``archive`` and
+    ``member`` naming where each row came from, and ``extra_fields`` with the fields of a
+    record beyond its header, null if there are none.
     """
-    schema = T.StructType([T.StructField("archive", T.StringType()), T.StructField("member", T.StringType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["archive", "member", *columns]]
+                          + [T.StructField("extra_fields", T.ArrayType(T.StringType()))])
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
-                for member, cells in _csv_rows(bytes(content), columns, header):
-                    out.append([path, member] + cells)
+                for row in _csv_rows(bytes(content), columns, header):
+                    out.append([path, *row])
                     if len(out) >= 10000:
                         yield pd.DataFrame(out, columns=schema.names)
                         out = []
@@ -55,5 +54,4 @@ def read_zipped_csv(spark: SparkSession, path_glob: str, columns: list[str], hea
                 yield pd.DataFrame(out, columns=schema.names)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path_glob)
-    return files.select("path", "content").mapInPandas(unpack, schema).select(
-        "archive", "member", *[F.col(c) for c in columns])
+    return files.select("path", "content").mapInPandas(unpack, schema)
