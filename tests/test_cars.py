@@ -8,6 +8,7 @@ from tidewater.plans import cars
 from tidewater.sources.files import count_csv_records, read_csv, write_csv
 
 CASES = [
+    (cars.car_number_summary, cars.CAR_NUMBER_SUMMARY_SQL),
     (cars.car_null_counts, cars.CAR_NULL_COUNTS_SQL),
     (cars.car_column_profile, cars.CAR_COLUMN_PROFILE_SQL),
     (cars.car_encoding_plan, cars.CAR_ENCODING_PLAN_SQL),
@@ -58,3 +59,12 @@ def test_header_csv_reads_all_text(spark, small_dir, tmp_out):
     assert back.columns == cars.COLUMNS and all(t == "string" for _, t in back.dtypes)
     assert count_csv_records(spark, f"{tmp_out}/csv").first()["records"] == raw.count()
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_complete_columns_keep_all_rows(spark, request, which):
+    d = request.getfixturevalue(which)
+    complete = {r["column"] for r in cars.car_column_profile(spark, d).where("complete").collect()}
+    names = [c for c in cars.COLUMNS if c in complete]
+    pairs = ", ".join(f"{{'column': '{c}', 'value': {c}}}" for c in names)
+    assert_same_rows(cars.car_complete_columns(spark, d), d, f"SELECT [{pairs}] AS listing FROM car_listings")

@@ -128,3 +128,9 @@ def test_csv_ingest_reads_by_header_and_keeps_bad_lines_apart(spark, tmp_out):
     bad = spark.read.parquet(f"{tmp_out}/bad").collect()
     assert sorted((row["reason"], row["value"]) for row in bad) == sorted(
         [("field_count", lines[2]), ("field_count", lines[3]), ("value", lines[4])] * 2)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_opening_explorer(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(chess.opening_explorer(spark, d), d, chess.OPENING_EXPLORER_SQL)

@@ -15,6 +15,7 @@ CASES = [
     (hr.salary_history, hr.SALARY_HISTORY_SQL),
     (hr.salary_export_with_totals, hr.SALARY_EXPORT_WITH_TOTALS_SQL),
     (hr.salary_validation, hr.SALARY_VALIDATION_SQL),
+    (hr.monthly_payroll, hr.MONTHLY_PAYROLL_SQL),
 ]
 
 
@@ -80,3 +81,10 @@ def test_load_exports_quoted_csv(spark, small_dir, tmp_out):
     from tidewater.sources.files import read_csv_typed
     back = read_csv_typed(spark, f"{tmp_out}/emp", hr.EMPLOYEE_SCHEMA)
     assert back.exceptAll(emp).count() == 0 and emp.exceptAll(back).count() == 0
+
+
+def test_repeated_rows_are_whole(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 25), ("c", 10)], "name string, copies bigint")
+    got = hr.repeat_rows(rows, "copies", portion=10)
+    assert got.columns == ["name"]
+    assert {r["name"]: r["count"] for r in got.groupBy("name").count().collect()} == {"a": 1, "b": 25, "c": 10}

@@ -15,6 +15,7 @@ CASES = [
     (streams.dropped_word_count, streams.DROPPED_WORD_COUNT_SQL),
     (streams.sliding_length_counts, streams.SLIDING_LENGTH_COUNTS_SQL),
     (streams.word_length_totals, streams.WORD_LENGTH_TOTALS_SQL),
+    (streams.trending_words, streams.TRENDING_WORDS_SQL),
     (streams.sliding_word_count, streams.SLIDING_WORD_COUNT_SQL),
     (streams.sender_seen_history, streams.SENDER_SEEN_HISTORY_SQL),
     (streams.sender_last_seen, streams.SENDER_LAST_SEEN_SQL),
@@ -68,6 +69,7 @@ RESTART_CASES = [
     (streams.words_without_prefix, streams.WORDS_WITHOUT_PREFIX_SQL),
     (streams.sliding_word_count, streams.SLIDING_WORD_COUNT_SQL),
     (streams.word_length_totals, streams.WORD_LENGTH_TOTALS_SQL),
+    (streams.trending_words, streams.TRENDING_WORDS_SQL),
 ]
 
 

@@ -208,3 +208,19 @@ def rating_progress(games: DataFrame) -> DataFrame:
         F.count("*").alias("games"), F.min_by("rating", order).alias("first_rating"),
         F.max_by("rating", order).alias("last_rating"))
     return agg.withColumn("change", F.col("last_rating") - F.col("first_rating"))
+
+
+def opening_lines(games: DataFrame) -> DataFrame:
+    """Games and results of every sequence of moves that starts the opening of a game.
+
+    The opening is the first ``opening_ply`` moves. It is cut out before repeated games
+    are removed, so the rest of the moves is not shuffled.
+    """
+    moves = F.slice(F.regexp_extract_all("moves", F.lit("[^ ]+"), 0), 1, F.greatest("opening_ply", F.lit(0)))
+    openings = games.select("game_id", "winner", moves.alias("opening")).distinct().where(F.size("opening") > 0)
+    lines = openings.select("winner", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.size("opening")),
+        lambda ply: F.array_join(F.slice("opening", 1, ply), " "))).alias("place", "line"))
+    return lines.groupBy("line", (F.col("place") + 1).alias("ply")).agg(
+        F.count("*").alias("games"), F.count_if(F.col("winner") == "white").alias("white_wins"),
+        F.count_if(F.col("winner") == "black").alias("black_wins"), F.count_if(F.col("winner") == "draw").alias("draws"))

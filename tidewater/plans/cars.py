@@ -204,3 +204,34 @@ def car_category_encoding(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ordinal indices and one-hot positions of the listing categories used by the price model."""
     clean_rows = clean_listings(raw_listings(spark, table_dir))
     return category_dictionary(clean_rows, ORDINAL_COLUMNS, ONE_HOT_COLUMNS)
+
+
+CAR_NUMBER_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column, count({c}) AS count, count(*) - count({c}) AS missing, avg({c}) AS mean,
+               stddev_samp({c}) AS stddev, min({c}) AS min, quantile_cont({c}::DOUBLE, 0.25) AS q25,
+               quantile_cont({c}::DOUBLE, 0.5) AS q50, quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c}) AS max
+        FROM ({_CAST_SQL})""" for c in INT_COLUMNS)
+
+
+def car_number_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Count, missing values, mean, spread, extremes and exact quartiles of every numeric column."""
+    cast = cast_listings(raw_listings(spark, table_dir)).select(*INT_COLUMNS)
+    totals = cast.agg(F.array(*[F.struct(
+        F.lit(c).alias("column"), F.count(c).alias("count"), F.count_if(F.col(c).isNull()).alias("missing"),
+        F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"), F.max(c).alias("max"))
+        for c in INT_COLUMNS]).alias("totals")).select(F.inline("totals"))
+    return totals.join(profile.exact_quartiles(cast, INT_COLUMNS), "column").select(
+        "column", "count", "missing", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+
+
+def car_complete_columns(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All raw listings without the columns that miss a value in any row.
+
+    The reduced table is written with its remaining columns. Each returned row lists
+    them as pairs of column and value, so that the result has one schema for any data.
+    """
+    out = out_dir or work_path(spark, "car_complete_columns")
+    clean.drop_null_columns(raw_listings(spark, table_dir).select(*COLUMNS)).write.parquet(out)
+    stored = spark.read.parquet(out)
+    return stored.select(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                   for c in stored.columns]).alias("listing"))

@@ -250,3 +250,18 @@ PLAYER_RATING_PROGRESS_SQL = f"""
 def player_rating_progress(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per player and month: rated games, rating at the first and last game, and the change."""
     return ops.rating_progress(_games(spark, table_dir))
+
+
+OPENING_EXPLORER_SQL = f"""
+    SELECT array_to_string(opening[1:ply], ' ') AS line, CAST(ply AS INTEGER) AS ply, count(*) AS games,
+           count(*) FILTER (WHERE winner = 'white') AS white_wins,
+           count(*) FILTER (WHERE winner = 'black') AS black_wins, count(*) FILTER (WHERE winner = 'draw') AS draws
+    FROM (SELECT winner, opening, unnest(range(1, len(opening) + 1)) AS ply
+          FROM (SELECT winner, regexp_extract_all(moves, '[^ ]+')[1:opening_ply] AS opening
+                FROM {_UNIQUE} WHERE opening_ply > 0))
+    GROUP BY 1, 2"""
+
+
+def opening_explorer(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Opening book: how often each sequence of opening moves was played, and how those games ended."""
+    return ops.opening_lines(_games(spark, table_dir))

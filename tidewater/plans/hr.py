@@ -215,8 +215,7 @@ def validate_salaries(salaries: DataFrame, employees: DataFrame) -> DataFrame:
     Identical rows are collapsed into one row with a count before the orphan join, so
     a row repeated millions of times is one row through the shuffle and the join. An
     ok row yields one 'ok' row (copies 1) and, when repeated, one 'duplicate' row with
-    the remaining copies; any other status keeps all copies in one row. No row is ever
-    expanded back into its copies, so a hot row costs one task nothing extra.
+    the remaining copies; any other status keeps all copies in one row.
     """
     cols = salaries.columns
     distinct_rows = salaries.groupBy(*cols).agg(F.count("*").alias("copies"))
@@ -235,21 +234,32 @@ def validate_salaries(salaries: DataFrame, employees: DataFrame) -> DataFrame:
     return checked.select(*cols, F.inline(entries))
 
 
+def repeat_rows(df: DataFrame, copies: str, portion: int = 100_000) -> DataFrame:
+    """Each row as often as its column ``copies`` says, without that column.
+
+    Rows repeated very often are first cut into portions, which are dealt to all tasks.
+    """
+    start = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(copies) - 1, F.lit(portion).cast("bigint")))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = df.withColumn("start", start).repartition(tasks, "start", *df.columns)
+    times = F.least(F.lit(portion), F.col(copies) - F.col("start")).cast("int")
+    return portions.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))).drop("copy", "start", copies)
+
+
 def salary_validation(spark: SparkSession, table_dir: str, clean_dir: str | None = None,
                       quarantine_dir: str | None = None) -> DataFrame:
     """Split salary rows into a clean table (status ok) and a quarantine table.
 
-    The clean table holds each valid row once. The quarantine table holds each
-    rejected distinct row with its status and ``copies``, the number of salary rows
-    it stands for. Returns the rows per status, read back from the two tables.
+    The clean table holds each valid row once, the quarantine table every rejected row
+    with its status. Returns the rows per status, read back from the two tables.
     """
     clean_out = clean_dir or work_path(spark, "salaries_clean")
     quarantine_out = quarantine_dir or work_path(spark, "salaries_quarantine")
     checked = validate_salaries(_salaries(spark, table_dir), _employees(spark, table_dir))
     checked.filter(F.col("status") == "ok").drop("status", "copies").write.mode("errorifexists").parquet(clean_out)
-    checked.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine_out)
+    repeat_rows(checked.filter(F.col("status") != "ok"), "copies").write.mode("errorifexists").parquet(quarantine_out)
     ok = spark.read.parquet(clean_out).agg(F.count("*").alias("rows")).select(F.lit("ok").alias("status"), "rows")
-    bad = spark.read.parquet(quarantine_out).groupBy("status").agg(F.sum("copies").alias("rows"))
+    bad = spark.read.parquet(quarantine_out).groupBy("status").agg(F.count("*").alias("rows"))
     return ok.filter(F.col("rows") > 0).unionByName(bad)
 
 
@@ -275,3 +285,35 @@ def salary_raise_history(spark: SparkSession, table_dir: str) -> DataFrame:
         "employee_id", "start_date", "end_date", "salary", prev_salary.alias("previous_salary"),
         (F.col("salary") - prev_salary).alias("raise"),
         F.datediff("start_date", F.lag("end_date").over(w)).alias("gap_days"))
+
+
+MONTHLY_PAYROLL_SQL = """
+    WITH days AS (SELECT unnest(generate_series(date_trunc('month', lo), hi, INTERVAL 1 MONTH))::DATE AS month, lo
+                  FROM (SELECT min(start_date) AS lo, max(start_date) AS hi FROM salaries)),
+         paid AS (SELECT d.month, s.employee_id, s.salary
+                  FROM days d JOIN salaries s ON d.month BETWEEN s.start_date AND s.end_date
+                  WHERE d.month >= d.lo AND s.salary IS NOT NULL
+                  QUALIFY row_number() OVER (PARTITION BY d.month, s.employee_id
+                                             ORDER BY s.start_date DESC, s.salary DESC) = 1)
+    SELECT month, gender, count(*) AS employees, sum(salary)::BIGINT AS payroll, avg(salary) AS mean_salary
+    FROM paid JOIN employees USING (employee_id) GROUP BY 1, 2"""
+
+
+def monthly_payroll(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Paid employees, payroll and mean salary per gender on the first day of every month.
+
+    Months run from the earliest to the latest start of a salary period. Each period is
+    laid out over the months it covers; where several cover a day, the latest start wins,
+    then the highest salary. That choice is an aggregate, combined before the shuffle.
+    """
+    salaries = _salaries(spark, table_dir)
+    span = salaries.agg(F.min("start_date").alias("lo"), F.max("start_date").alias("hi")).first()
+    first = F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1)
+    last = F.trunc(F.least(F.col("end_date"), F.lit(span["hi"]).cast("date")), "month")
+    months = F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    paid = (salaries.where("salary IS NOT NULL").select("employee_id", "start_date", "salary", months.alias("month"))
+            .groupBy("month", "employee_id").agg(F.max(F.struct("start_date", "salary")).alias("latest")))
+    return (paid.join(_employees(spark, table_dir).select("employee_id", "gender"), "employee_id")
+            .groupBy("month", "gender").agg(
+                F.count("*").alias("employees"), F.sum("latest.salary").alias("payroll"),
+                F.avg("latest.salary").alias("mean_salary")))

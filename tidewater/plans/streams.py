@@ -145,6 +145,14 @@ def sliding_word_count(spark: SparkSession, table_dir: str, source: str | None =
                     lambda msgs: ops.windowed_word_count(msgs, "30 seconds", "10 seconds"), out, checkpoint, trigger)
 
 
+def trending_words(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
+                   checkpoint: str | None = None, max_files: int | None = None,
+                   trigger: dict | None = None) -> DataFrame:
+    """The ten words of each hour that gained most over the hour before, in any order of arrival."""
+    return ops.top_gains(_counted(spark, "trending_words", _stream(spark, table_dir, source, max_files),
+                                  ops.hourly_word_count, out, checkpoint, trigger))
+
+
 def sender_seen_history(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
                         checkpoint: str | None = None, max_files: int | None = None,
                         trigger: dict | None = None) -> DataFrame:
@@ -364,3 +372,15 @@ SENDER_SESSIONS_SQL = f"""
                                  < INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS new_session
                 FROM {_DECODED} WHERE sender IS NOT NULL))
     GROUP BY sender, session_no"""
+
+
+TRENDING_WORDS_SQL = rf"""
+    WITH counts AS (SELECT date_trunc('hour', "timestamp") AS hour, word, count(*) AS count
+                    FROM (SELECT "timestamp", unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM {_DECODED})
+                    GROUP BY 1, 2)
+    SELECT now.hour, now.word, now.count, coalesce(old.count, 0) AS previous,
+           now.count - coalesce(old.count, 0) AS gain,
+           row_number() OVER (PARTITION BY now.hour ORDER BY now.count - coalesce(old.count, 0) DESC,
+                                                             now.count DESC, now.word) AS rank
+    FROM counts now LEFT JOIN counts old ON old.word = now.word AND old.hour = now.hour - INTERVAL 1 HOUR
+    WHERE now.count > coalesce(old.count, 0) QUALIFY rank <= 10"""

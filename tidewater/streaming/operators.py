@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.chars import ALPHANUMERIC, char_count_columns
@@ -56,6 +56,24 @@ def windowed_word_count(msgs: DataFrame, size: str, slide: str | None = None,
         *_window_cols(), "word", "count")
 
 
+def hourly_word_count(msgs: DataFrame) -> DataFrame:
+    """Occurrences per hour and word; words are runs of characters other than white space."""
+    words = msgs.select("timestamp", F.explode(tokens("text")).alias("word"))
+    return words.groupBy(F.window("timestamp", "1 hour").start.alias("hour"), "word").agg(F.count("*").alias("count"))
+
+
+def top_gains(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each hour whose count grew most over the hour before."""
+    both = counts.select("word", F.inline(F.array(
+        F.struct("hour", "count", F.lit(0).cast("bigint").alias("previous")),
+        F.struct((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.lit(0).cast("bigint").alias("count"),
+                 F.col("count").alias("previous")))))
+    gains = both.groupBy("hour", "word").agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+    order = Window.partitionBy("hour").orderBy(F.desc("gain"), F.desc("count"), "word")
+    return (gains.withColumn("gain", F.col("count") - F.col("previous")).where("gain > 0")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+
+
 def running_word_count(msgs: DataFrame) -> DataFrame:
     """Cumulative occurrences per word over everything received so far."""
     return _words(msgs, keep=()).groupBy("word").agg(F.count("*").alias("count"))
