@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tidewater.llm import personal_data as private
 from tidewater.llm import urls
 
@@ -74,3 +76,17 @@ def test_bad_templates_are_blocked(spark):
     assert len(found) == len(pages)
     assert {i for i in verdict if verdict[i] == "block"} == {*range(40), *range(80, 160), 500}
     assert urls.template_verdicts(spark.createDataFrame([], "page_id long, host string, path string, bad int")).count() == 0
+
+
+def test_pages_on_unwanted_hosts_are_blocked(spark, mid_dir):
+    found = urls.page_verdicts(spark, mid_dir).where("rule is null").collect()
+    unwanted = re.compile("casino-win|cheap-pills|spam-farm|free-bets|adult-x|ads-track")
+    blocked = {row["page_id"] for row in found if row["verdict"] == "block"}
+    assert blocked and blocked == {row["page_id"] for row in found if unwanted.search(row["host"])}
+
+
+def test_unwanted_words_are_whole_words(spark):
+    cases = {"my-bets24.org": 1, "alphabets.org": 0, "onlinecasino.org": 1, "sussex.org": 0, "a.org/Poker/x": 1, "": None}
+    rows = spark.createDataFrame([(host,) for host in cases], "host string")
+    found = rows.select("host", urls.looks_bad(rows["host"], F.lit(""))).collect()
+    assert {row[0]: row[1] for row in found} == cases

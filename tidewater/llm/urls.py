@@ -15,8 +15,12 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 #: A place in a host's paths is variable if it holds this many different segments or more,
 #: and more than one in so many paths is new.
 VARIED, REPEATS = 20, 10
-#: Templates with this smoothed share of bad pages or more are blocked.
+#: Templates are blocked whose smoothed share of bad pages lies above this, or above the middle
+#: between the share in all pages and 1 if that is lower.
 IMPURE = 0.7
+#: Words of unwanted addresses: some count anywhere, the others only if no letter touches them.
+UNWANTED = (r"(?i)casino|gambling|porn|viagra"
+            r"|(?<![a-z])(?:ads|adult|bets?|betting|escorts?|pills|poker|sex|slots|spam|warez|xxx)(?![a-z])")
 
 
 def host_of(url: Column) -> Column:
@@ -45,7 +49,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, host, path and ``bad`` (1 bad, 0 good, null unlabelled) and any
     other columns but ``purity`` and ``verdict``, which are added: the smoothed share of bad pages in the
-    template, and ``block`` where it reaches IMPURE, else ``allow``. Repeated pages count each time; pages
+    template, and ``block`` where it is too high (see IMPURE), else ``allow``. Repeated pages count each time; pages
     without host share the empty one; templates without labels have purity 0.5.
 
     A template tree per host: segments with digits, and places with ever new segments, become
@@ -74,20 +78,21 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     n, bad = (F.when(alike, F.col(f"all_{name}")).otherwise(F.coalesce(name, F.lit(0))) for name in ("n", "bad"))
     purity = (counts.join(merged, ["host", "_branch"])
               .select("host", "_template", ((bad + 1) / (n + 2)).alias("purity")))
+    limit = min(IMPURE, (1 + (pages.agg(F.avg("bad")).first()[0] or 0)) / 2)
     return (pages.join(purity, ["host", "_template"])
-            .withColumn("verdict", F.when(F.col("purity") >= IMPURE, "block").otherwise("allow")).drop("_template"))
+            .withColumn("verdict", F.when(F.col("purity") > limit, "block").otherwise("allow")).drop("_template"))
 
 
-def looks_bad(html: Column) -> Column:
-    """1 if a tenth or more of a page's words end in runs of symbols, as scrambled text does; null without words."""
-    words = F.regexp_count(html, F.lit(r"[A-Za-z]{2,}"))
-    scrambled = F.regexp_count(html, F.lit(r"[A-Za-z][.,]?([%$#*!])\1{1,}"))
-    return F.when(words > 0, (scrambled * 10 >= words).cast("int"))
+def looks_bad(host: Column, path: Column) -> Column:
+    """1 if an address holds an unwanted word, else 0; null without an address."""
+    address = F.concat(host, path)
+    return F.when(address != "", address.rlike(UNWANTED).cast("int"))
 
 
 def page_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Whether to allow or block every page: the longest rule that fits decides, else its template."""
-    pages = read_table(spark, table_dir, "pages").select(
-        "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), looks_bad(F.col("html")).alias("bad"))
+    pages = (read_table(spark, table_dir, "pages")
+             .select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+             .withColumn("bad", looks_bad(F.col("host"), F.col("path"))))
     rule, decided = fitting_rule(F.col("host"), F.col("path"))
     return template_verdicts(pages).select("page_id", "host", "path", rule.alias("rule"), F.coalesce(decided, "verdict").alias("verdict"))
