@@ -88,5 +88,21 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch, orders):
     assert len(got) == len(want) and same >= (len(want) if orders == 8 else 0.98 * len(want))
 
 
+def test_one_link_joins_two_dense_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    random = np.random.default_rng(2)
+    # on a circle: the ends are 17.8 degrees apart, a link, and all others lie a degree or more behind them
+    behind = np.concatenate(([0], random.uniform(1, 6, 399)))
+    degrees = np.radians(np.concatenate((17.8 + behind, -behind)))
+    base = np.column_stack((np.cos(degrees), np.sin(degrees), 0.02 * random.standard_normal((800, 14))))
+    base[[0, 400], 2:] = 0
+    units = base / np.linalg.norm(base, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    assert linked[:400, 400:].sum() == 1
+    rows = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(base)], "id long, vector array<double>")
+    found = {row["id"]: (row["n_links"], row["component_id"]) for row in neighbours.linked_vectors(rows).collect()}
+    assert found == {i: (int(linked[i].sum()) - 1, 0) for i in range(800)}
+
+
 def test_vector_groups_of_an_empty_table(spark):
     assert neighbours.linked_vectors(spark.createDataFrame([], "id long, vector array<double>")).count() == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,9 @@ LISTED = 12
 ORDERS, PLANES = 8, 30
 #: Vectors compared with each other at once.
 BLOCK = 512
-#: Vectors whose links are counted exactly to audit the graph, at most about.
+#: Vectors compared with all others to audit the groups, at most about.
 AUDITED = 2000
-#: The graph is refined until so many of the audited links are in it, or the rounds are used up.
+#: The graph is refined until it groups so many of the audited vectors with all they link with, or the rounds are used up.
 RECALL, ROUNDS = 0.995, 6
 
 _NEIGHBOURS = "array<struct<score: double, node: long>>"
@@ -104,27 +104,104 @@ def _merge(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.slice(F.sort_array(every, False), 1, LISTED).alias("neighbours"))
 
 
-def _recall(lists: DataFrame, vectors: DataFrame, threshold: float) -> float:
-    """Share of the links of a bounded sample of vectors that their lists hold, as far as these have room."""
-    share = min(1.0, AUDITED / max(1, vectors.count()))
-    sample = vectors.where(F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas()
-    by_length = {length: (same["node"].to_numpy(), _units(same["vector"]))
+def _meet(hosts: DataFrame, guests: DataFrame, by: str, meet: Callable, schema: str) -> DataFrame:
+    """Call ``meet(hosts, guests)`` for every chunk of hosts with every chunk of guests of the same ``by``.
+
+    Both frames have the same columns, node among them.
+    """
+    def chunks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(by).agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias(name))
+
+    numbers = chunks(hosts, "rows").join(chunks(guests, "columns"), by)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (rows.join(numbers, by).withColumn(f"{own}_at", F.pmod(F.xxhash64("node"), own).cast("int"))
+                .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .withColumn("is_host", F.lit(own == "rows")).drop("rows", "columns"))
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        return meet(part[part["is_host"]], part[~part["is_host"]])
+
+    return (dealt(hosts, "rows", "columns").unionByName(dealt(guests, "columns", "rows"))
+            .groupBy(by, "rows_at", "columns_at").applyInPandas(run, schema))
+
+
+def _links_of_full_lists(lists: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """All links between components of which one end has a list full of links, as pairs of components.
+
+    Such an end may have no room for a link to another component. Its component's full vectors lie within
+    some angle of one of them, the centre; whatever links with them lies within that angle and the
+    threshold's together. Vectors of other components that do are compared with them, every one.
+    ``members`` has (component, node, vector).
+    """
+    full = saved(lists.where(F.get("neighbours", F.lit(LISTED - 1))["score"] >= threshold).select("node")
+                 .join(members, "node"), "full-vectors")
+    centres = full.groupBy("component").agg(F.min_by("vector", "node").alias("centre"))
+
+    def angles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, same in batch.groupby(batch["vector"].map(len)):
+                cosine = (_units(same["vector"]) * _units(same["centre"])).sum(axis=1)
+                yield pd.DataFrame({"component": same["component"], "node": same["node"], "angle": np.arccos(np.clip(cosine, -1, 1))})
+
+    away = saved(full.join(centres, "component").select("component", "node", "vector", "centre")
+                 .mapInPandas(angles, "component long, node long, angle double"), "angles")
+    reach = away.groupBy("component").agg(F.max("angle").alias("reach"))
+    length = F.size("vector").alias("length")
+    hosts = centres.join(reach, "component").select("component", F.col("component").alias("node"), F.col("centre").alias("vector"), "reach")
+    # two full vectors meet where the reach is smaller; others have no reach of their own and go everywhere
+    guests = (members.join(away.select("node", "component").join(reach, "component").select("node", "reach"), "node", "left")
+              .select("component", "node", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach")))
+    slack = np.arccos(threshold) + 1e-6  # more than rounding can add to an angle
+
+    def visit(at: pd.DataFrame, who: pd.DataFrame) -> pd.DataFrame:
+        if at.empty or who.empty:
+            return pd.DataFrame({"near": [], "component": [], "node": []})
+        angle = np.arccos(np.clip(_units(at["vector"]) @ _units(who["vector"]).T, -1, 1))
+        reach, component = at["reach"].to_numpy()[:, None], at["component"].to_numpy()[:, None]
+        own_reach, own = who["reach"].to_numpy(), who["component"].to_numpy()
+        goes = (reach < own_reach) | (reach == own_reach) & (component < own)
+        row, column = np.nonzero(goes & (component != own) & (angle <= reach + slack))
+        return pd.DataFrame({"near": component[row, 0], "component": own[column], "node": who["node"].to_numpy()[column]})
+
+    visits = saved(_meet(hosts.select("*", length), guests.select("*", length), "length", visit,
+                         "near long, component long, node long"), "visits").join(members.select("node", "vector"), "node")
+
+    def link(at: pd.DataFrame, who: pd.DataFrame) -> pd.DataFrame:
+        if at.empty or who.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        linked = (_units(at["vector"]) @ _units(who["vector"]).T >= threshold).any(axis=0)
+        return pd.DataFrame({"b": who["component"][linked].unique()}).assign(a=at["near"].iloc[0])[["a", "b"]]
+
+    return _meet(full.select("node", F.col("component").alias("near"), "component", "vector"), visits, "near", link, "a long, b long").distinct()
+
+
+def _recall(members: DataFrame, threshold: float) -> float:
+    """Share of a bounded sample of linked vectors whose links all lead into their own component.
+
+    ``members`` has (component, node, vector). The sample is compared with all vectors.
+    """
+    share = min(1.0, AUDITED / max(1, members.count()))
+    sample = members.where(F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas()
+    by_length = {length: (same["node"].to_numpy(), same["component"].to_numpy()[:, None], _units(same["vector"]))
                  for length, same in sample.groupby(sample["vector"].map(len))}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, same in batch.groupby(batch["vector"].map(len)):
                 if length in by_length:
-                    nodes, units = by_length[length]
-                    n = sum((units @ _units(same["vector"].iloc[at:at + BLOCK]).T >= threshold).sum(axis=1)
-                            for at in range(0, len(same), BLOCK))
-                    yield pd.DataFrame({"node": nodes, "n": n})[n > 0]
+                    nodes, component, units = by_length[length]
+                    n, missed = np.zeros(len(nodes), int), np.zeros(len(nodes), int)
+                    for at in range(0, len(same), BLOCK):
+                        part = same.iloc[at:at + BLOCK]
+                        linked = units @ _units(part["vector"]).T >= threshold
+                        n += linked.sum(axis=1)
+                        missed += (linked & (component != part["component"].to_numpy())).sum(axis=1)
+                    yield pd.DataFrame({"node": nodes, "n": n, "missed": missed})[n > 0]
 
-    true = vectors.mapInPandas(run, "node long, n long").groupBy("node").agg((F.sum("n") - 1).alias("n"))
-    held = F.size(F.filter("neighbours", lambda x: x["score"] >= threshold))
-    audit = (true.where("n > 0").join(lists, "node", "left")
-             .agg(F.sum(F.least(F.coalesce(held, F.lit(0)), "n")), F.sum(F.least("n", F.lit(LISTED)))).first())
-    return audit[0] / audit[1] if audit[1] else 1.0
+    found = members.mapInPandas(run, "node long, n long, missed long").groupBy("node").agg(F.sum("n").alias("n"), F.sum("missed").alias("missed"))
+    whole = found.where("n > 1").agg(F.avg((F.col("missed") == 0).cast("int"))).first()[0]  # each finds itself
+    return 1.0 if whole is None else whole
 
 
 def _count_in_groups(members: DataFrame, threshold: float) -> DataFrame:
@@ -166,10 +243,11 @@ def linked_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     compared once and count as linked copies. An empty table gives no rows.
 
     Random orders, in which similar vectors come close together, start a graph of
-    nearest neighbours. Rounds of comparing the neighbours of each node with each other
-    improve it, until an audit of some vectors against all finds their links in it. A list
-    can be saturated, that is full of links, so each is enlarged to its whole component in
-    the end, whose links are counted without listing them.
+    nearest neighbours. A list can be full of links and have no room for more, so vectors with
+    such lists are compared with everything around their component. Rounds of comparing the
+    neighbours of each node with each other improve the graph, until an audit of some vectors
+    against all finds their links within their components. These are then counted without
+    listing them.
     """
     fit = usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     vectors = saved(rows.where(fit).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
@@ -178,16 +256,24 @@ def linked_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     found = saved(_compare(_random_orders(only), ["turn", "code", F.xxhash64("turn", "node")], threshold), "neighbours")
     links = found.where("group <> node").select(F.col("node").alias("a"), F.col("group").alias("b")).distinct()
     lists = saved(_merge(found), "neighbour-lists")
-    for _ in range(ROUNDS):
-        if _recall(lists, only, threshold) >= RECALL:
+
+    def grouped(groups: DataFrame) -> DataFrame:
+        return only.join(groups, "node", "left").select(F.coalesce("component", "node").alias("component"), "node", "vector")
+
+    for turn in range(ROUNDS + 1):
+        near = (lists.select(F.col("node").alias("a"), F.explode("neighbours").alias("n"))
+                .where(F.col("n.score") >= threshold).select("a", F.col("n.node").alias("b")))
+        groups = saved(components(links.unionByName(near)), "vector-groups")
+        more = saved(_links_of_full_lists(lists, grouped(groups), threshold), "links-of-full-lists")
+        if not more.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = saved(components(known.unionByName(more)), "vector-groups")
+        if turn == ROUNDS or _recall(grouped(groups), threshold) >= RECALL:
             break
         found = saved(_join_neighbours(lists, only, threshold), "neighbours")
         links = links.unionByName(found.where("group <> node").select(F.col("node").alias("a"), F.col("group").alias("b")))
         lists = saved(_merge(found.select("node", "neighbours").unionByName(lists)), "neighbour-lists")
 
-    near = (lists.select(F.col("node").alias("a"), F.explode("neighbours").alias("n"))
-            .where(F.col("n.score") >= threshold).select("a", F.col("n.node").alias("b")))
-    groups = saved(components(links.unionByName(near)), "vector-groups")
     members = groups.join(vectors, groups["node"] == vectors["node"]).select("component", vectors["node"], "copies", "vector")
     counts = saved(_count_in_groups(members, threshold), "link-counts")
     classes = (vectors.join(groups, "node", "left").join(counts, "node", "left")
