@@ -46,6 +46,12 @@ def test_masking_adds_credentials_and_keeps_the_rest(spark):
     assert [masked[i]["text"] for i in range(30, 62)] == texts[30:]
 
 
+def test_overlapping_spans_are_masked_as_one(spark):
+    # numbers and addresses made up for the test
+    rows = spark.createDataFrame([(1, "to +49 151 12345678.jane@x.org, b@c.de")], "doc_id long, text string")
+    assert private.mask_personal_data(rows).first()["text"] == "to <phone>, <email>"
+
+
 def test_reliabilities_trust_agreeing_labelers():
     belief = private.reliabilities({"111": 90, "110": 10, "000": 900, "001": 50, "100": 5})
     assert belief["111"] > 0.99 and belief["000"] < 0.01 and belief["001"] < 0.1

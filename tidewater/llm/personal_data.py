@@ -199,14 +199,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its kind, like <email>.
 
-    Keeps all columns and rows; texts without personal data, null ones included, stay as they are.
+    Overlapping spans are replaced as one, by the kind of the first. Keeps all columns and rows; texts without personal data, null ones included, stay as they are.
     """
     weights = learn(saved(with_matches(documents.select("text")).select("_open").where(F.size("_open") > 0), "candidates"))
 
     def replace(done: Column, span: Column) -> Column:
         between = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
         more = F.struct(span["end"].alias("at"), F.concat(done["text"], between, F.lit("<"), span["kind"], F.lit(">")).alias("text"))
-        return F.when(span["start"] >= done["at"], more).otherwise(done)
+        covered = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))
+        return F.when(span["start"] >= done["at"], more).otherwise(covered)
 
     by_place = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     masked = F.aggregate(by_place, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace,
