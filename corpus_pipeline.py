@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import packing, personal_data, quality, simhash, toxicity
-from tidewater.llm.common import saved
+from tidewater.llm.common import components, saved
 from tidewater.session import read_table
 
 
@@ -27,9 +27,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group with fingerprints two bits apart or less."""
-    groups = simhash.near_duplicates(docs, words_per_shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document, that with the smallest id, of each group with fingerprints two bits apart or less.
+
+    Rows without an id are grouped like any other; one is kept only if no row of its group has an id.
+    Of repeated rows one is kept.
+    """
+    key = F.xxhash64(*docs.columns)
+    prints = saved(docs.select("doc_id", key.alias("_key"), simhash.fingerprint(F.col("text"), 3).alias("node")), "fingerprints")
+    distinct = saved(prints.select("node", F.col("node").alias("bits")).distinct(), "distinct-fingerprints")
+    groups = components(simhash.fingerprint_links(distinct, max_bits=2), "fingerprint-links")
+    rows = (prints.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("_group"), "doc_id", "_key")
+            .agg(F.count("*").alias("_copies")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "_copies")).alias("first")
+    kept = saved(rows.groupBy("_group").agg(first).select("first.doc_id", "first._key", "first._copies"), "kept-documents")
+
+    def those(chosen: DataFrame) -> DataFrame:
+        keyed = docs.withColumn("_key", key)
+        same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_key"] == chosen["_key"])
+        return keyed.join(chosen, same, "left_semi")
+
+    repeated = kept.where("_copies > 1")
+    if repeated.isEmpty():
+        return those(kept).drop("_key")
+    return those(kept.where("_copies = 1")).unionByName(those(repeated).dropDuplicates(["doc_id", "_key"])).drop("_key")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
