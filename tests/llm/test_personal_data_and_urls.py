@@ -84,6 +84,15 @@ def test_bad_templates_are_blocked(spark):
     assert urls.template_verdicts(spark.createDataFrame([], "page_id long, host string, path string, bad int")).count() == 0
 
 
+def test_similar_branches_merge_at_every_level(spark):
+    # one bad page a branch: /shop/<colour>/x is too little alone
+    colours = ["red", "blue", "green", "black", "white", "pink"]
+    pages = [(i, "a.org", f"/shop/{colour}/x", 1) for i, colour in enumerate(colours)]
+    pages += [(100 + i, "a.org", f"/news/{colour}/x", 0) for i, colour in enumerate(colours * 9)]
+    found = urls.template_verdicts(spark.createDataFrame(pages, "page_id long, host string, path string, bad int")).collect()
+    assert {row["page_id"]: round(row["purity"], 3) for row in found} == {i: 0.875 if i < 100 else 0.018 for i, *_ in pages}
+
+
 def test_pages_on_unwanted_hosts_are_blocked(spark, mid_dir):
     found = urls.page_verdicts(spark, mid_dir).where("rule is null").collect()
     unwanted = re.compile("casino-win|cheap-pills|spam-farm|free-bets|adult-x|ads-track")

@@ -44,6 +44,31 @@ def fitting_rule(host: Column, path: Column, rules: tuple = RULES) -> tuple[Colu
     return rule, verdict
 
 
+def _merge_branches(counts: DataFrame) -> DataFrame:
+    """``counts`` (host, _template, n, bad) with the sums of the branch that each template ends up in.
+
+    One level at a time, from the last segment up, branches that differ there alone become
+    one where their shares of bad pages are alike. Levels where no host has a choice are skipped.
+    """
+    sums = [F.sum(name).alias(name) for name in ("n", "bad")]
+    levels = (counts.select("host", F.size("_template").alias("size"), F.posexplode("_template").alias("level", "segment"))
+              .where("level > 0").groupBy("host", "size", "level").agg((F.min("segment") < F.max("segment")).alias("varied"))
+              .where("varied").select("level").distinct().collect())
+    leaves = counts.withColumn("_branch", F.col("_template"))
+    for level in sorted((row["level"] for row in levels), reverse=True):
+        # "?" cannot be a segment, so a merged branch never meets one left apart
+        wider = F.transform("_branch", lambda segment, place: F.when(place == level, "?").otherwise(segment))
+        branches = leaves.groupBy("host", "_branch").agg(*sums).withColumn("_wider", wider)
+        merged = branches.groupBy("host", "_wider").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+        share = F.col("all_bad") / F.nullif("all_n", F.lit(0))
+        n = F.nullif("n", F.lit(0))
+        alike = F.abs(F.col("bad") / n - share) <= 2 * F.sqrt(share * (1 - share) / n)
+        moved = (branches.join(merged, ["host", "_wider"])
+                 .select("host", "_branch", F.when(alike, F.col("_wider")).otherwise(F.col("_branch")).alias("_next")))
+        leaves = saved(leaves.join(moved, ["host", "_branch"]).drop("_branch").withColumnRenamed("_next", "_branch"), "url-branches")
+    return leaves.select("host", "_template", "_branch").join(leaves.groupBy("host", "_branch").agg(*sums), ["host", "_branch"])
+
+
 def template_verdicts(pages: DataFrame) -> DataFrame:
     """Judge pages by the labels of others whose paths follow the same template on their host.
 
@@ -53,7 +78,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     without host share the empty one; templates without labels have purity 0.5.
 
     A template tree per host: segments with digits, and places with ever new segments, become
-    wildcards. Branches that differ in one literal segment, the first, are merged
+    wildcards. Branches that differ in one segment are merged, from the last segment up to the first,
     where their shares of bad pages agree within two standard errors. Hosts are only
     counted, never gathered, so a host with most pages is no task of its own.
     """
@@ -69,15 +94,9 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
 
     pages = saved(pages.join(variable, ["host", "_depth"], "left").withColumn("_template", F.transform("_segments", general))
                   .drop("_segments", "_depth", "_variable"), "url-templates")
-    branch = F.concat(F.slice("_template", 1, 1), F.array(F.lit("*")), F.slice("_template", 3, F.size("_template")))
-    counts = (pages.groupBy("host", "_template").agg(F.count("bad").alias("n"), F.sum("bad").alias("bad"))
-              .withColumn("_branch", F.when(F.size("_template") > 1, branch).otherwise(F.col("_template"))))
-    merged = counts.groupBy("host", "_branch").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
-    share = F.col("all_bad") / F.col("all_n")
-    alike = F.abs(F.col("bad") / F.col("n") - share) <= 2 * F.sqrt(share * (1 - share) / F.col("n"))
-    n, bad = (F.when(alike, F.col(f"all_{name}")).otherwise(F.coalesce(name, F.lit(0))) for name in ("n", "bad"))
-    purity = (counts.join(merged, ["host", "_branch"])
-              .select("host", "_template", ((bad + 1) / (n + 2)).alias("purity")))
+    counts = saved(pages.groupBy("host", "_template").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")),
+                   "url-template-counts")
+    purity = _merge_branches(counts).select("host", "_template", ((F.col("bad") + 1) / (F.col("n") + 2)).alias("purity"))
     limit = min(IMPURE, (1 + (pages.agg(F.avg("bad")).first()[0] or 0)) / 2)
     return (pages.join(purity, ["host", "_template"])
             .withColumn("verdict", F.when(F.col("purity") > limit, "block").otherwise("allow")).drop("_template"))
