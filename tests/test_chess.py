@@ -68,10 +68,20 @@ def test_opening_names_with_commas_and_summary_one_scan(spark):
 
 
 def test_max_field_count_quote_aware(spark):
-    lines = spark.createDataFrame([('a,"b,c",d',), ("x,y",)], "value string")
-    r = ops.max_field_count(lines).first()
-    assert (r["max_fields_naive"], r["max_fields"]) == (4, 3)
-    assert lines.agg(F.count("*")).first()[0] == 2
+    records = spark.createDataFrame([(True, "h1,h2"), (False, 'a,"b,c",d'), (False, "x,y")], "first boolean, record string")
+    assert tuple(ops.max_field_count(records).first()) == (2, 4, 3, 1)
+
+
+def test_csv_ingest_keeps_line_breaks_in_values(spark, tmp_out):
+    names = chess.GAME_COLUMNS
+    # made-up games whose opening names hold line breaks
+    game = ["g1", "True", "1.0", "2.0", "3", "mate", "white", "10+0", "a", "1500", "b", "1400", "e4 e5", "C20", '"King\'s\nPawn, Open"', "2"]
+    with open(f"{tmp_out}/games.csv", "w") as file:
+        file.write("\n".join([",".join(names), *[",".join([f"g{i}", *game[1:]]) for i in range(5)]]) + "\n")
+    typed = chess.ingest_game_csv(spark, f"{tmp_out}/games.csv", f"{tmp_out}/typed", f"{tmp_out}/bad")
+    assert sorted((row["game_id"], row["opening_name"]) for row in typed.collect()) == [
+        (f"g{i}", "King's\nPawn, Open") for i in range(5)]
+    assert tuple(chess.game_csv_field_counts(spark, f"{tmp_out}/games.csv").first()) == (5, 17, 16, 5)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

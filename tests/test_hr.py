@@ -1,4 +1,5 @@
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -88,3 +89,13 @@ def test_repeated_rows_are_whole(spark):
     got = hr.repeat_rows(rows, "copies", portion=10)
     assert got.columns == ["name"]
     assert {r["name"]: r["count"] for r in got.groupBy("name").count().collect()} == {"a": 1, "b": 25, "c": 10}
+
+
+def test_loaded_tables_keep_line_breaks(spark, tmp_out):
+    from tidewater.sources.files import write_csv
+    born = dt.date(1960, 1, 2)
+    rows = spark.createDataFrame([(i, born, "Ann\nMay", 'O"B', None, born) for i in range(5)], hr.EMPLOYEE_SCHEMA)
+    write_csv(rows, f"{tmp_out}/source", header=False, quote_all=True)
+    name = f"staff_{uuid.uuid4().hex[:8]}"
+    hr.load_text_table(spark, name, hr.EMPLOYEE_SCHEMA, f"{tmp_out}/source", f"{tmp_out}/table")
+    assert sorted(spark.table(name).collect()) == sorted(rows.collect())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.profile import exact_quantiles
+from tidewater.sources.records import field_count
 
 
 def unique_games(games: DataFrame) -> DataFrame:
@@ -184,11 +185,17 @@ def player_monthly_activity(games: DataFrame) -> DataFrame:
         F.avg("turns").alias("mean_turns"))
 
 
-def max_field_count(lines: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:
-    """Most fields on any line, counted naively and with quoted spans removed first."""
-    naive = F.size(F.split(F.col(col), sep, -1))
-    unquoted = F.size(F.split(F.regexp_replace(F.col(col), r'"([^"]|"")*"', ""), sep, -1))
-    return lines.agg(F.max(naive).alias("max_fields_naive"), F.max(unquoted).alias("max_fields"))
+def max_field_count(records: DataFrame, sep: str = ",") -> DataFrame:
+    """One row about CSV records with the columns ``first`` (for headers) and ``record``.
+
+    ``max_naive_fields`` splits at every separator, ``max_fields`` leaves those inside quotes
+    alone; both look at headers too. ``records`` and ``split_wrongly``, the records for which the two differ, do not count them.
+    """
+    naive = F.size(F.split("record", f"\\x{ord(sep):02x}", -1))
+    counted = records.select("first", naive.alias("naive"), field_count(F.col("record"), sep).alias("fields"))
+    return counted.agg(F.count_if(~F.col("first")).alias("records"), F.max("naive").alias("max_naive_fields"),
+                       F.max("fields").alias("max_fields"),
+                       F.count_if(~F.col("first") & (F.col("naive") != F.col("fields"))).alias("split_wrongly"))
 
 
 def rating_progress(games: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tidewater.operators import games as ops
 from tidewater.operators.profile import exact_quantiles
 from tidewater.session import read_table, work_path
 from tidewater.sources.files import read_columnar, read_csv, write_columnar
+from tidewater.sources.records import csv_records, field_count
 
 
 def _games(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -180,7 +181,7 @@ def ingest_game_csv(spark: SparkSession, csv_path: str, out_dir: str, quarantine
     """Ingest raw game export CSV files with one common header into a typed Parquet table.
 
     Columns are found by their names in the header, in any order; other columns are
-    left out, and a missing one is an error. Lines are read as text, so bad ones can be kept as
+    left out, and a missing one is an error. Records keep their text, so bad ones can be kept as
     they are: those whose number of fields is not that of the header, and those with a
     value that its column's type cannot hold, go to the quarantine folder with the reason.
     Returns the typed games as stored.
@@ -189,22 +190,26 @@ def ingest_game_csv(spark: SparkSession, csv_path: str, out_dir: str, quarantine
     missing = set(GAME_COLUMNS) - set(names)
     if missing:
         raise ValueError(f"columns missing in {csv_path}: {sorted(missing)}")
-    raw = F.from_csv("value", ", ".join(f"`{name}` string" for name in names), {"quote": '"', "escape": '"'})
-    fields = F.size(F.split(F.regexp_replace("value", r'"([^"]|"")*"', ""), ",", -1))
-    lines = spark.read.text(csv_path).select("value", fields.alias("fields"), raw.alias("raw"))
-    is_header = F.array(*[F.col("raw")[name] for name in names]).eqNullSafe(F.array(*map(F.lit, names)))
+    raw = F.from_csv("record", ", ".join(f"`{name}` string" for name in names), {"quote": '"', "escape": '"'})
+    records = csv_records(spark, csv_path).where("NOT first").select(
+        F.col("record").alias("value"), field_count(F.col("record")).alias("fields"), raw.alias("raw"))
     typed = [(F.col("raw")[name], F.col("raw")[name].try_cast(kind).alias(name))
              for name, kind in map(str.split, GAME_SCHEMA.split(", "))]
     unparsed = F.lit(False)
     for text, value in typed:
         unparsed |= text.isNotNull() & value.isNull()
-    checked = lines.where(~is_header).withColumn(
+    checked = records.withColumn(
         "reason", F.when(F.col("fields") != len(names), "field_count").when(unparsed, "value"))
     checked.where("reason IS NULL").select(*[value for _, value in typed]).write.mode("errorifexists").parquet(out_dir)
     checked.where("reason IS NOT NULL").drop("raw").write.mode("errorifexists").parquet(quarantine_dir)
     return spark.read.parquet(out_dir)
 
 
+def game_csv_field_counts(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Records of a game export in CSV, and the most fields on one, split at every comma and with quotes respected."""
+    return ops.max_field_count(csv_records(spark, csv_path))
+
+
 OPENING_POPULARITY_BY_MONTH_SQL = f"""
     SELECT month, opening_name, games, games / sum(games) OVER (PARTITION BY month) AS share
     FROM (SELECT strftime(make_timestamp(CAST(created_at * 1000 AS BIGINT)), '%Y-%m') AS month, opening_name,

@@ -50,10 +50,12 @@ def load_text_table(spark: SparkSession, table: str, schema: T.StructType, sourc
     """Create ``table`` over delimited files if absent, then load ``source`` files into it.
 
     The source files stay where they are; the rows are read under the declared schema
-    and inserted, replacing the contents (``overwrite``) or adding to them.
+    and inserted, replacing the contents (``overwrite``) or adding to them. Values may hold
+    line breaks: the table reads each of its files whole, and loading writes one file per split of the source.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING csv "
-              f"OPTIONS (quote '\"', escape '\"', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
+              f"OPTIONS (quote '\"', escape '\"', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
+              f"multiLine 'true') "
               f"LOCATION '{location}'")
     read_csv_typed(spark, source, schema).write.insertInto(table, overwrite=overwrite)
 
