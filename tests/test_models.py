@@ -1,12 +1,16 @@
 import math
+import os
+import shutil
 
 import pytest
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck_rows
 from tidewater.operators import ml
 from tidewater.plans import models
+from tidewater.streaming.sources import decode_messages
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -103,3 +107,23 @@ def test_classifier_scores_after_observed_metrics(spark, small_dir, tmp_out):
     assert obs.get["n"] == 3
     scored = models.text_classifier_job(spark, small_dir, model_dir=f"{tmp_out}/model")
     assert scored.count() > 0
+
+
+def test_messages_are_scored_once_as_the_saved_model_does(spark, odd_dir, tmp_out):
+    from test_streams import land_in_chunks
+    landing, model = os.path.join(tmp_out, "landing"), os.path.join(tmp_out, "model")
+    os.makedirs(landing)
+    files = land_in_chunks(odd_dir, os.path.join(tmp_out, "staging"))
+    run = dict(source=landing, out=os.path.join(tmp_out, "out"), checkpoint=os.path.join(tmp_out, "cp"), max_files=1, model_dir=model)
+    models.text_classifier_job(spark, odd_dir, model_dir=model)
+    for i, path in enumerate(reversed(files)):
+        os.utime(shutil.copy(path, landing), (1_000_000 + i, 1_000_000 + i))
+        if i == 2:
+            models.message_stream_scoring(spark, odd_dir, **run)
+    scored = models.message_stream_scoring(spark, odd_dir, **run)
+    log = decode_messages(spark.read.parquet(f"{odd_dir}/book_messages.parquet"))
+    direct = ml.load_model(model).transform(log).select(
+        "topic", "partition", "offset", vector_to_array("probability")[1].alias("want"), F.lower("text").alias("text"))
+    both = scored.join(direct, ["topic", "partition", "offset"])
+    assert scored.count() == log.count() == both.where("probability = want AND prediction = CAST(want > 0.5 AS DOUBLE)").count()
+    assert both.groupBy("text").agg(F.count_distinct("probability").alias("n")).where("n > 1").isEmpty()

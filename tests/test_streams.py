@@ -21,6 +21,7 @@ CASES = [
     (streams.sender_last_seen, streams.SENDER_LAST_SEEN_SQL),
     (streams.blocked_sender_filter, streams.BLOCKED_SENDER_FILTER_SQL),
     (streams.topic_key_join, streams.TOPIC_KEY_JOIN_SQL),
+    (streams.sender_latest_message, streams.SENDER_LATEST_MESSAGE_SQL),
     (streams.message_archive, streams.MESSAGE_ARCHIVE_SQL),
     (streams.message_sink_per_partition, streams.MESSAGE_SINK_PER_PARTITION_SQL),
     (messages.hourly_message_volume, messages.HOURLY_MESSAGE_VOLUME_SQL),
@@ -64,6 +65,7 @@ RESTART_CASES = [
     (streams.sender_seen_history, streams.SENDER_SEEN_HISTORY_SQL),
     (streams.sender_last_seen, streams.SENDER_LAST_SEEN_SQL),
     (streams.topic_key_join, streams.TOPIC_KEY_JOIN_SQL),
+    (streams.sender_latest_message, streams.SENDER_LATEST_MESSAGE_SQL),
     (streams.message_archive, streams.MESSAGE_ARCHIVE_SQL),
     (streams.blocked_sender_filter, streams.BLOCKED_SENDER_FILTER_SQL),
     (streams.words_without_prefix, streams.WORDS_WITHOUT_PREFIX_SQL),
@@ -92,6 +94,32 @@ def test_stop_and_resume_equals_one_run(spark, odd_dir, tmp_out, job, sql):
     assert_same_rows(final, odd_dir, sql)
 
 
+def test_join_state_holds_open_windows_only(spark, odd_dir, tmp_out):
+    landing = os.path.join(tmp_out, "landing")
+    files = land_in_chunks(odd_dir, landing)
+    for i, path in enumerate(files):
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    out = os.path.join(tmp_out, "out")
+    streams.topic_key_join(spark, odd_dir, source=landing, out=out, max_files=1)
+    state = spark.read.parquet(f"{out}_open").groupBy("batch_id").agg(
+        (F.unix_seconds(F.max("window_start")) - F.unix_seconds(F.min("window_start"))).alias("span"), F.count("*").alias("rows"))
+    rows = state.collect()
+    assert len(rows) == len(files) and all(row["span"] <= 15 * 60 for row in rows)
+    closed = spark.read.parquet(f"{out}_closed")
+    assert closed.count() + max(rows)["rows"] == spark.read.parquet(f"{odd_dir}/book_messages.parquet").where("key IS NOT NULL").count()
+
+
+def test_state_is_kept_by_a_function_of_the_caller(spark, odd_dir, tmp_out):
+    def count_calls(known, rows):
+        before = known[5] if known else 0
+        return 0, None, len(rows), 0, "counted", before + len(rows), 1
+    landing = os.path.join(tmp_out, "landing")
+    land_in_chunks(odd_dir, landing)
+    got = streams.sender_latest_message(spark, odd_dir, source=landing, max_files=1, update=count_calls)
+    assert_same_rows(got.select("sender", "characters"), odd_dir,
+                     "SELECT CAST(key AS VARCHAR), count(*) FROM book_messages WHERE key IS NOT NULL GROUP BY 1")
+
+
 def test_dedup_counts_as_stream(spark, odd_dir, tmp_out):
     landing = os.path.join(tmp_out, "landing")
     land_in_chunks(odd_dir, landing)

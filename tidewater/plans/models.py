@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import ml
 from tidewater.plans import cars
 from tidewater.session import read_table, work_path
+from tidewater.streaming import sinks
+from tidewater.streaming.sources import decode_messages, message_log_stream
 
 #: Numeric features of the price model (price_usd is the label; model_name is unused).
 PRICE_NUMERIC = ["odometer_value", "year_produced", "engine_capacity", "number_of_photos", "up_counter",
@@ -152,6 +154,15 @@ def _texts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "labelled_texts")
 
 
+def save_text_classifier(spark: SparkSession, table_dir: str, path: str) -> None:
+    """Fit the bag-of-words classifier on the labelled texts and save it."""
+    train = _texts(spark, table_dir).filter(F.col("label").isNotNull()).cache()
+    try:
+        ml.save_model(ml.text_classifier("text", "label").fit(train), path)
+    finally:
+        train.unpersist()
+
+
 def text_classifier_job(spark: SparkSession, table_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the bag-of-words classifier on labelled texts, save it, and score every text.
 
@@ -159,18 +170,35 @@ def text_classifier_job(spark: SparkSession, table_dir: str, model_dir: str | No
     model also holds its training summary, which refers back to the session and is
     not needed to score.)
     """
-    texts = _texts(spark, table_dir)
-    train = texts.filter(F.col("label").isNotNull()).cache()
-    try:
-        fitted = ml.text_classifier("text", "label").fit(train)
-    finally:
-        train.unpersist()
     path = model_dir or work_path(spark, "text_classifier")
-    ml.save_model(fitted, path)
-    scored = ml.load_model(path).transform(texts)
+    save_text_classifier(spark, table_dir, path)
+    scored = ml.load_model(path).transform(_texts(spark, table_dir))
     return scored.select("text_id", vector_to_array("probability")[1].alias("probability"), "prediction")
 
 
+def message_stream_scoring(spark: SparkSession, table_dir: str, model_dir: str | None = None, source: str | None = None,
+                           out: str | None = None, checkpoint: str | None = None, max_files: int | None = None,
+                           trigger: dict | None = None) -> DataFrame:
+    """The saved text classifier's score of every message of the stream, each written once.
+
+    ``model_dir`` names a saved model; without one it is fitted and saved first. Pass the same
+    ``out`` and ``checkpoint`` to go on after a stop. Messages without a text are scored as blank ones.
+    """
+    if model_dir is None:
+        model_dir = work_path(spark, "text_classifier")
+        save_text_classifier(spark, table_dir, model_dir)
+    log = source or f"{table_dir.rstrip('/')}/book_messages.parquet"
+    messages = decode_messages(message_log_stream(spark, log, max_files)).select(
+        "topic", "partition", "offset", F.coalesce("text", F.lit("")).alias("text"))
+    probability = vector_to_array("probability")[1]
+    scores = ml.load_model(model_dir).transform(messages).select(
+        "topic", "partition", "offset", probability.alias("probability"),
+        F.when(probability > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+    out = out or work_path(spark, "message_scores")
+    sinks.run(sinks.append_by_batch(scores, out, checkpoint or work_path(spark, "message_scores_checkpoint"), trigger=trigger))
+    return sinks.read_appended(spark, out, scores.schema)
+
+
 TEXT_HASHING_TF_SQL = r"""
     SELECT text_id, CAST(len(t) AS INTEGER) AS tokens, CAST(len(list_distinct(t)) AS INTEGER) AS distinct_tokens,
            CAST(len(t) AS DOUBLE) AS term_total
@@ -186,14 +214,12 @@ def text_hashing_tf(spark: SparkSession, table_dir: str, buckets: int = ml.NUM_T
     term vector; the term total is their sum and equals the token count.
     """
     tokens = F.filter(F.split(F.lower("text"), r"\s+"), lambda t: t != "")
-    bucket_ids = F.transform(tokens, lambda t: ml.term_bucket(t, buckets))
-    text = ["text_id", "tokens", "distinct_tokens"]
-    entries = (_texts(spark, table_dir).select(
+    terms = _texts(spark, table_dir).select(
         "text_id", F.size(tokens).alias("tokens"), F.size(F.array_distinct(tokens)).alias("distinct_tokens"),
-        F.explode_outer(bucket_ids).alias("bucket"))
-        .groupBy(*text, "bucket").agg(F.count("bucket").alias("occurrences")))
-    return entries.groupBy(*text).agg(F.sum("occurrences").cast("double").alias("term_total"),
-                                      F.count("bucket").cast("int").alias("buckets"))
+        F.transform(tokens, lambda t: ml.term_bucket(t, buckets)).alias("bucket_ids"))
+    entries = F.array_distinct("bucket_ids")
+    return terms.select("text_id", "tokens", "distinct_tokens", F.size("bucket_ids").cast("double").alias("term_total"),
+                        F.size(entries).alias("buckets"))
 
 
 CLASSIFIER_METRICS_SQL = """

@@ -13,6 +13,8 @@ a log may be read one partition after another, or in any other order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tidewater.functions.chars import ALPHANUMERIC
 from tidewater.session import qualified, read_table, work_path
 from tidewater.streaming import operators as ops
 from tidewater.streaming import sinks
+from tidewater.streaming.joins import join_open_windows
 from tidewater.streaming.sources import decode_messages, message_log_stream
 
 #: Event-time watermark delay of sessions that are emitted once: longer than the worst lateness.
@@ -183,27 +186,35 @@ def topic_key_join(spark: SparkSession, table_dir: str, source: str | None = Non
                    trigger: dict | None = None) -> DataFrame:
     """Book lines and quotes from the same sender in the same minute, whenever either arrives.
 
-    Each trigger files the keys of its messages in an archive and joins them with all
-    archived ones of the same minutes, so a pair is found when its second message arrives.
+    The join state holds the minutes up to ``DEFAULT_DELAY`` before the latest; older ones are
+    archived by hour and read again only for messages that come later than that.
     """
     out, checkpoint = _paths(spark, "topic_key_join", out, checkpoint)
-    archive = f"{out}_archive"
     msgs = ops.sender_windows(_stream(spark, table_dir, source, max_files), "1 minute")
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{archive}/batch_id={batch_id}")
-        new = session.read.schema(batch.schema).parquet(f"{archive}/batch_id={batch_id}")
-        first, last = new.agg(F.min("window_start"), F.max("window_start")).first()
-        old = session.read.parquet(archive).where((F.col("batch_id") < batch_id) & F.col("window_start").between(
-            F.lit(first), F.lit(last))).drop("batch_id")
-        pairs = ops.same_window_pairs(new, new.unionByName(old), "book-lines", "book-quotes").unionByName(
-            ops.same_window_pairs(old, new, "book-lines", "book-quotes"))
-        pairs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    def match(left: DataFrame, right: DataFrame) -> DataFrame:
+        return ops.same_window_pairs(left, right, "book-lines", "book-quotes")
+
+    sinks.run(join_open_windows(msgs, match, out, checkpoint, DEFAULT_DELAY, trigger))
+    return sinks.read_appended(spark, out, match(msgs, msgs).schema)
+
 
-    sinks.run(sinks.start(msgs, "append", match, checkpoint, trigger))
-    schema = ops.same_window_pairs(msgs, msgs, "book-lines", "book-quotes").schema
-    return sinks.read_appended(spark, out, schema)
+def sender_latest_message(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
+                          checkpoint: str | None = None, max_files: int | None = None, trigger: dict | None = None,
+                          update: Callable = ops.newest_message) -> DataFrame:
+    """Per sender, its newest message and the length of all its texts, kept by the function ``update``.
+
+    ``update`` gets what is known of a sender and some of its new messages, and returns what is
+    known now (see ``streaming.operators.fold_by_key``). The default gives the same result in any order of arrival.
+    """
+    msgs = _stream(spark, table_dir, source, max_files).where("sender IS NOT NULL").select(
+        "sender", "topic", "partition", "offset", F.unix_micros("timestamp").alias("micros"), "text",
+        F.coalesce(F.length("text"), F.lit(0)).alias("length"))
+    folded = ops.fold_by_key(msgs, "sender", update, "micros long, topic string, partition int, offset long, text string, "
+                                                     "characters long, longest int")
+    result = folded.select("sender", "topic", "partition", "offset", F.timestamp_micros("micros").alias("timestamp"),
+                           "text", "characters", "longest")
+    return _updates(spark, "sender_latest_message", result, ["sender"], out, checkpoint, trigger)
 
 
 def late_message_cutoff(spark: SparkSession, table_dir: str, source: str | None = None, out: str | None = None,
@@ -347,6 +358,13 @@ SENDER_SEEN_HISTORY_SQL = (f"SELECT sender, count(*) AS messages, list_sort(list
 SENDER_LAST_SEEN_SQL = (f"SELECT sender, count(*) AS messages, min(\"timestamp\") AS first_seen, "
                         f"max(\"timestamp\") AS last_seen FROM {_DECODED} WHERE sender IS NOT NULL GROUP BY 1")
 
+SENDER_LATEST_MESSAGE_SQL = f"""
+    SELECT sender, topic, "partition", "offset", "timestamp", text,
+           (sum(length(text)) OVER every)::BIGINT AS characters, (max(length(text)) OVER every)::INTEGER AS longest
+    FROM {_DECODED} WHERE sender IS NOT NULL
+    WINDOW every AS (PARTITION BY sender)
+    QUALIFY row_number() OVER (PARTITION BY sender ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) = 1"""
+
 BLOCKED_SENDER_FILTER_SQL = (f"SELECT * FROM {_DECODED} d WHERE NOT EXISTS "
                              "(SELECT 1 FROM blocked_senders b WHERE b.sender = d.sender)")
 

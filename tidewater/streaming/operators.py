@@ -7,10 +7,13 @@ the message ``timestamp``; windows are aligned to the epoch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from tidewater.functions.chars import ALPHANUMERIC, char_count_columns
 from tidewater.functions.text import tokens
@@ -161,6 +164,41 @@ def keyed_state(df: DataFrame, keys: Sequence[str], fn, output_schema: str, stat
     return df.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, mode, timeout)
 
 
+def fold_by_key(df: DataFrame, key: str, update: Callable[[tuple | None, pd.DataFrame], tuple], state_schema: str) -> DataFrame:
+    """What ``update`` knows of each key, emitted whenever new rows of the key arrive.
+
+    ``update(known, rows)`` gets the fields of ``state_schema`` as a tuple, or None for a new
+    key, and some of the key's new rows. A key with very many rows gets them in several calls. The result has
+    the key and those fields. They lie in the state store, so they survive restarts.
+    """
+    names = [field.name for field in StructType.fromDDL(state_schema)]
+
+    def fold(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = tuple(state.get) if state.exists else None
+        for rows in batches:
+            known = update(known, rows)
+        state.update(known)
+        yield pd.DataFrame([[*keys, *known]], columns=[key, *names])
+
+    output = f"{key} {df.schema[key].dataType.simpleString()}, {state_schema}"
+    return keyed_state(df, [key], fold, output, state_schema)
+
+
+def newest_message(known: tuple | None, rows: pd.DataFrame) -> tuple:
+    """The newest message of a sender, the summed length of its texts, and the greatest one.
+
+    The newest has the latest time; among equals, the greatest topic, then partition, then offset.
+    """
+    place = ["micros", "topic", "partition", "offset"]
+    last = rows.sort_values(place).iloc[-1]
+    newest = (int(last["micros"]), last["topic"], int(last["partition"]), int(last["offset"]), last["text"])
+    characters, longest = int(rows["length"].sum()), int(rows["length"].max())
+    if known is not None:
+        newest = max(newest, known[:5], key=lambda message: message[:4])
+        characters, longest = characters + known[5], max(longest, known[6])
+    return *newest, characters, longest
+
+
 def sender_sessions(msgs: DataFrame, gap: str = "10 minutes") -> DataFrame:
     """Per sender, bursts of activity separated by at least ``gap`` without a message.
 
