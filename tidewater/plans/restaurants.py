@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import documents as docs
 from tidewater.operators import profile
+from tidewater.operators.spatial import neighbours_within
 from tidewater.session import read_table, work_path
 from tidewater.sources import snapshots
 
@@ -257,3 +258,17 @@ RESTAURANT_GRADE_CHANGES_SQL = f"""
 def restaurant_grade_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per current restaurant: inspections and grade changes between consecutive inspections."""
     return grade_changes(current_collection(_versions(spark, table_dir), ["grades"]))
+
+
+def restaurant_competition(spark: SparkSession, table_dir: str, radius: float = 500.0) -> DataFrame:
+    """For each restaurant, others of the same cuisine within ``radius`` metres, and the distance to the nearest.
+
+    Restaurants without a cuisine or a position of two finite numbers are left out.
+    """
+    current = current_collection(_versions(spark, table_dir), ["cuisine", "address"])
+    lon, lat = F.get("address.coord", F.lit(0)), F.get("address.coord", F.lit(1))
+    finite = [~F.isnan(value) & (F.abs(value) < float("inf")) for value in (lon, lat)]
+    placed = current.where(F.col("cuisine").isNotNull() & (F.size("address.coord") == 2) & finite[0] & finite[1])
+    points = placed.select("restaurant_id", "cuisine", lon.alias("lon"), lat.alias("lat"))
+    return neighbours_within(points, "cuisine", "lon", "lat", radius).select(
+        "restaurant_id", "cuisine", F.col("neighbours").alias("competitors"), "nearest_m")
