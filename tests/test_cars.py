@@ -68,3 +68,9 @@ def test_complete_columns_keep_all_rows(spark, request, which):
     names = [c for c in cars.COLUMNS if c in complete]
     pairs = ", ".join(f"{{'column': '{c}', 'value': {c}}}" for c in names)
     assert_same_rows(cars.car_complete_columns(spark, d), d, f"SELECT [{pairs}] AS listing FROM car_listings")
+
+
+def test_listings_without_a_complete_column_keep_their_rows(spark, tmp_out):
+    rows = [tuple(None if i == j else "x" for i in range(len(cars.COLUMNS))) for j in range(len(cars.COLUMNS))]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cars.COLUMNS)).write.parquet(f"{tmp_out}/car_listings.parquet")
+    assert [row["listing"] for row in cars.car_complete_columns(spark, tmp_out).collect()] == [[]] * len(rows)

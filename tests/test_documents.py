@@ -126,3 +126,23 @@ def test_grade_changes_edge_cases(spark):
         "restaurant_id string, grades array<struct<date:timestamp,grade:string,score:int>>")
     got = {r["restaurant_id"]: (r["inspections"], r["grade_changes"]) for r in restaurants.grade_changes(coll).collect()}
     assert got == {"1": (4, 2), "2": (0, 0), "3": (2, 0), "4": (1, 0)}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("months", [(), (10,), (7, 9, 10, 11)])
+def test_restaurant_history_in_batches(spark, request, which, months):
+    d = request.getfixturevalue(which)
+    cutoffs = [dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in months]
+    assert_same_rows(restaurants.restaurant_history(spark, d, cutoffs), d, restaurants.RESTAURANT_HISTORY_SQL)
+
+
+def test_history_of_equal_times_in_two_batches(spark, tmp_out):
+    at = [dt.datetime(2025, month, 1) for month in range(1, 13)]
+    versions = [("r", "a", at[0]), ("r", "a", at[3]), ("r", "b", at[5]), ("r", "a", at[6]), ("r", "c", at[6]), ("s", None, at[1])]
+    empty = {"cuisine": None, "borough": None, "address": None, "grades": None}
+    rows = [{**empty, "restaurant_id": key, "name": name, "updated_at": time} for key, name, time in versions]
+    frames = [spark.createDataFrame(part, restaurants.RESTAURANT_SCHEMA) for part in (rows[:4], rows[4:])]
+    for batch in frames:
+        history = restaurants.add_to_history(spark, batch, f"{tmp_out}/history")
+    got = sorted((r["restaurant_id"], r["valid_from"], r["name"], r["valid_to"]) for r in history.collect())
+    assert got == [("r", at[0], "a", at[5]), ("r", at[5], "b", at[6]), ("r", at[6], "c", None), ("s", at[1], None, None)]

@@ -63,7 +63,7 @@ def count_records(games: DataFrame) -> DataFrame:
 
 def outcome_counts(games: DataFrame) -> DataFrame:
     """Games per victory status (mate, resign, draw, out of time)."""
-    return unique_games(games).groupBy("victory_status").agg(F.count("*").alias("games"))
+    return games.select("game_id", "victory_status").distinct().groupBy("victory_status").agg(F.count("*").alias("games"))
 
 
 def colour_wins(games: DataFrame, max_gap: int = 100) -> DataFrame:
@@ -73,8 +73,8 @@ def colour_wins(games: DataFrame, max_gap: int = 100) -> DataFrame:
     """
     close = (F.col("white_rating").isNotNull() & F.col("black_rating").isNotNull()
              & (F.abs(F.col("white_rating") - F.col("black_rating")) <= max_gap))
-    per = unique_games(games).groupBy("winner").agg(
-        F.count("*").alias("wins"), F.count_if(close).alias("close_wins"))
+    per = games.select("game_id", "winner", close.alias("close")).distinct().groupBy("winner").agg(
+        F.count("*").alias("wins"), F.count_if("close").alias("close_wins"))
     everything = Window.partitionBy()
     return per.select(
         "winner", "wins", (F.col("wins") / F.sum("wins").over(everything)).alias("share"),
@@ -85,7 +85,7 @@ def colour_wins(games: DataFrame, max_gap: int = 100) -> DataFrame:
 def opening_results(games: DataFrame) -> DataFrame:
     """White wins, black wins and draws per opening name as stored."""
     w = F.col("winner")
-    return unique_games(games).groupBy("opening_name").agg(
+    return games.select("game_id", "opening_name", "winner").distinct().groupBy("opening_name").agg(
         F.count_if(w == "white").alias("white_wins"), F.count_if(w == "black").alias("black_wins"),
         F.count_if(w == "draw").alias("draws"))
 

@@ -231,7 +231,11 @@ def car_complete_columns(spark: SparkSession, table_dir: str, out_dir: str | Non
     them as pairs of column and value, so that the result has one schema for any data.
     """
     out = out_dir or work_path(spark, "car_complete_columns")
-    clean.drop_null_columns(raw_listings(spark, table_dir).select(*COLUMNS)).write.parquet(out)
+    raw = raw_listings(spark, table_dir).select(*COLUMNS)
+    reduced = clean.drop_null_columns(raw)
+    if not reduced.columns:  # a table without columns cannot be stored
+        return raw.select(F.array().cast("array<struct<column:string,value:string>>").alias("listing"))
+    reduced.write.parquet(out)
     stored = spark.read.parquet(out)
     return stored.select(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                    for c in stored.columns]).alias("listing"))

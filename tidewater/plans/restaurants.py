@@ -9,6 +9,7 @@ a view ``restaurants``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import documents as docs
 from tidewater.operators import profile
+from tidewater.operators.history import extend_history, validity_periods
 from tidewater.operators.spatial import neighbours_within
 from tidewater.session import read_table, work_path
 from tidewater.sources import snapshots
@@ -272,3 +274,38 @@ def restaurant_competition(spark: SparkSession, table_dir: str, radius: float =
     points = placed.select("restaurant_id", "cuisine", lon.alias("lon"), lat.alias("lat"))
     return neighbours_within(points, "cuisine", "lon", "lat", radius).select(
         "restaurant_id", "cuisine", F.col("neighbours").alias("competitors"), "nearest_m")
+
+
+RESTAURANT_HISTORY_SQL = """
+    WITH versions AS (
+        SELECT * FROM restaurants QUALIFY row_number() OVER (
+            PARTITION BY restaurant_id, updated_at ORDER BY name DESC NULLS LAST, cuisine DESC NULLS LAST) = 1),
+    documents AS (SELECT *, row(name, cuisine, borough, address, grades)::VARCHAR AS document FROM versions),
+    starts AS (SELECT * FROM documents QUALIFY document IS DISTINCT FROM
+               lag(document) OVER (PARTITION BY restaurant_id ORDER BY updated_at))
+    SELECT restaurant_id, name, cuisine, borough, address, grades, updated_at AS valid_from,
+           lead(updated_at) OVER (PARTITION BY restaurant_id ORDER BY updated_at) AS valid_to
+    FROM starts"""
+
+
+def add_to_history(spark: SparkSession, versions: DataFrame, store: str) -> DataFrame:
+    """Merge document versions into the stored history and write it as a new version of the table."""
+    known = snapshots.latest(spark, store)
+    rules = "restaurant_id", "updated_at", ("name", "cuisine")
+    merged = validity_periods(versions, *rules) if known is None else extend_history(known, versions, *rules)
+    return spark.read.parquet(snapshots.write_version(merged, store))
+
+
+def restaurant_history(spark: SparkSession, table_dir: str, cutoffs: Sequence[dt.datetime] = (DEFAULT_CUTOFF,),
+                       store: str | None = None) -> DataFrame:
+    """Every state of every restaurant document with the period in which it was valid.
+
+    Versions are loaded in batches divided at ``cutoffs``, each merged into the stored history.
+    """
+    store = store or work_path(spark, "restaurant_history")
+    versions = _versions(spark, table_dir)
+    bounds = [None, *sorted(cutoffs), None]
+    for start, end in zip(bounds, bounds[1:]):
+        batch = versions if start is None else versions.where(F.col("updated_at") >= F.lit(start))
+        history = add_to_history(spark, batch if end is None else batch.where(F.col("updated_at") < F.lit(end)), store)
+    return history.drop("last_seen")
