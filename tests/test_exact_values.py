@@ -31,6 +31,20 @@ def test_quartiles_of_a_column_with_one_common_value(spark, accuracy):
     assert np.allclose(list(got), np.quantile(values, [0.25, 0.5, 0.75]))
 
 
+def test_quantile_ranges_are_narrowed_until_they_are_small(spark):
+    random = np.random.default_rng(1)
+    columns = {"normal": random.normal(0, 1, 5000), "tied": random.integers(0, 4, 5000).astype(float),
+               "ends": np.where(random.random(5000) < 0.4, -np.inf, np.where(random.random(5000) < 0.5, np.inf, random.random(5000)))}
+    rows = spark.createDataFrame(list(zip(*[map(float, column) for column in columns.values()])), ", ".join(f"{c} double" for c in columns))
+    probs = (0.0, 0.3, 0.5, 0.77, 1.0)
+    got = profile.exact_quantiles_of(rows, {c: F.col(c) for c in columns}, probs, accuracy=100, max_held=50)
+    for row in got.collect():
+        values = np.sort(columns[row["column"]])
+        for p, found in zip(probs, row[1:]):
+            low, high = values[int(p * 4999)], values[min(int(p * 4999) + 1, 4999)]
+            assert np.isclose(found, low if low == high else low + (high - low) * (p * 4999 % 1))
+
+
 def write(spark, rows, schema, folder, name, parts=1):
     spark.createDataFrame(rows, schema).repartition(parts).write.parquet(os.path.join(folder, f"{name}.parquet"))
 

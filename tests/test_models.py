@@ -127,3 +127,41 @@ def test_messages_are_scored_once_as_the_saved_model_does(spark, odd_dir, tmp_ou
     both = scored.join(direct, ["topic", "partition", "offset"])
     assert scored.count() == log.count() == both.where("probability = want AND prediction = CAST(want > 0.5 AS DOUBLE)").count()
     assert both.groupBy("text").agg(F.count_distinct("probability").alias("n")).where("n > 1").isEmpty()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_every_clean_listing_gets_an_expected_price(spark, request, which):
+    d = request.getfixturevalue(which)
+    found = models.car_bargain_finder(spark, d).cache()
+    names = "manufacturer_name, model_name, year_produced, odometer_value, price_usd"
+    assert_same_rows(found.selectExpr(*names.split(", ")), d, f"SELECT {names} FROM {models.cars._CLEAN_SQL}")
+    row = found.agg(F.count_if(F.col("expected_price").isNull()), F.sqrt(F.avg(F.col("saving") ** 2)), F.stddev("price_usd")).first()
+    assert row[0] == 0 and row[1] < row[2]
+
+
+def test_out_of_fold_models_have_not_seen_the_row_or_its_copies(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+    # a tree that knows a row gives its label back, and no two rows share a label
+    rows = spark.createDataFrame([(float(i), float(i * i)) for i in range(60)] * 2, "x double, y double")
+    tree = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features"),
+                            DecisionTreeRegressor(labelCol="y", maxDepth=10, maxBins=64)])
+    assert ml.rmse(tree.fit(rows).transform(rows), "y") == 0
+    found = ml.predict_out_of_fold(tree, rows).collect()
+    assert len(found) == 120 and not any(row["prediction"] == row["y"] for row in found)
+    assert len({(row["x"], row["prediction"]) for row in found}) == 60
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_flower_classes(spark, request, which, tmp_out):
+    d = request.getfixturevalue(which)
+    got = models.flower_classifier_job(spark, d, report_dir=f"{tmp_out}/report").cache()
+    n, right, held = got.agg(F.count_distinct("row_index"), F.avg((F.col("target") == F.col("prediction")).cast("int")),
+                             F.avg(F.col("held_out").cast("int"))).first()
+    flowers = spark.read.parquet(f"{d}/flowers.parquet")
+    assert n == got.count() == flowers.count() and right >= 0.9 and abs(held - 0.2) < 4 * math.sqrt(0.16 / n)
+    assert spark.read.json(f"{tmp_out}/report").first()["accuracy"] >= 0.85
+    values = [f"coalesce(CAST({c} AS STRING), 'null') AS {c}" for c in models.flowers.MEASUREMENTS]
+    same = got.join(flowers.selectExpr("row_index", *values), "row_index").groupBy(*models.flowers.MEASUREMENTS)
+    assert same.agg(F.count_distinct("prediction").alias("n")).where("n > 1").isEmpty()

@@ -6,15 +6,16 @@ scaler statistics, trees, coefficients) come back to the driver, never rows.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PolynomialExpansion, RegexTokenizer,
+from pyspark.ml.feature import (HashingTF, Imputer, IndexToString, OneHotEncoder, PolynomialExpansion, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler)
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,29 +76,86 @@ def rmse(preds: DataFrame, label: str, prediction: str = "prediction") -> float:
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(preds)
 
 
-def tune_holdout(pipeline: Pipeline, grid, train: DataFrame, label: str, ratio: float = 0.8, seed: int = 42,
-                 parallelism: int = 2):
-    """Fit each candidate on a seeded ``ratio`` part of train, score RMSE on the rest,
-    and refit the best on all of train. Returns the fitted tuning model.
+def _scores(pipeline: Pipeline, candidates: Sequence[dict], fit_part: DataFrame, check_part: DataFrame, label: str,
+            parallelism: int) -> list[float]:
+    """RMSE on ``check_part`` of each candidate fitted on ``fit_part``; all share the features fitted there."""
+    *features, estimator = pipeline.getStages()
+    prepare = Pipeline(stages=features).fit(fit_part)
+    column = estimator.getFeaturesCol()
+    fitted_on, checked_on = (prepare.transform(part).select(column, label).persist() for part in (fit_part, check_part))
+    try:
+        with ThreadPool(parallelism) as pool:
+            return pool.map(lambda params: rmse(estimator.fit(fitted_on, params).transform(checked_on), label), candidates)
+    finally:
+        fitted_on.unpersist()
+        checked_on.unpersist()
 
-    ``parallelism`` candidates are fitted at the same time, each as its own set of
-    distributed jobs.
+
+def _refitted(pipeline: Pipeline, candidates: Sequence[dict], scores: Sequence[float], train: DataFrame) -> PipelineModel:
+    return pipeline.fit(train, candidates[min(range(len(scores)), key=scores.__getitem__)])
+
+
+def tune_holdout(pipeline: Pipeline, candidates: Sequence[dict], train: DataFrame, label: str, ratio: float = 0.8,
+                 seed: int = 42, parallelism: int = 2) -> tuple[list[float], PipelineModel]:
+    """RMSE of each candidate on a seeded part of train, and the best one refitted on all of train.
+
+    Each candidate is fitted on the other ``ratio`` of train. Candidates set parameters of the last stage; the
+    stages before it are fitted once. On a tie the first candidate wins.
+    """
+    fit_part, check_part = train.randomSplit([ratio, 1 - ratio], seed)
+    scores = _scores(pipeline, candidates, fit_part, check_part, label, parallelism)
+    return scores, _refitted(pipeline, candidates, scores, train)
+
+
+def tune_cross_validate(pipeline: Pipeline, candidates: Sequence[dict], train: DataFrame, label: str, folds: int = 3,
+                        seed: int = 42, parallelism: int = 2) -> tuple[list[float], PipelineModel]:
+    """Mean RMSE of each candidate over ``folds`` seeded folds, and the best one refitted on all of train.
+
+    The stages before the last are fitted once per fold and shared by all candidates (see :func:`tune_holdout`).
     """
-    evaluator = RegressionEvaluator(labelCol=label, metricName="rmse")
-    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                                trainRatio=ratio, seed=seed, parallelism=parallelism).fit(train)
+    dealt = train.withColumn("_fold", F.floor(F.rand(seed) * folds)).persist()
+    try:
+        per_fold = [_scores(pipeline, candidates, dealt.where(F.col("_fold") != fold), dealt.where(F.col("_fold") == fold),
+                            label, parallelism) for fold in range(folds)]
+    finally:
+        dealt.unpersist()
+    scores = [sum(column) / folds for column in zip(*per_fold)]
+    return scores, _refitted(pipeline, candidates, scores, train)
 
 
-def tune_cross_validate(pipeline: Pipeline, grid, train: DataFrame, label: str, folds: int = 3, seed: int = 42,
-                        parallelism: int = 2):
-    """k-fold cross-validation of each candidate by RMSE; the best is refit on all of train."""
-    evaluator = RegressionEvaluator(labelCol=label, metricName="rmse")
-    return CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                          numFolds=folds, seed=seed, parallelism=parallelism).fit(train)
+def tree_grid(pipeline: Pipeline, trees: Sequence[int]) -> list[dict]:
+    return [{forest_stage(pipeline).numTrees: number} for number in trees]
 
 
-def tree_grid(pipeline: Pipeline, trees: Sequence[int]):
-    return ParamGridBuilder().addGrid(forest_stage(pipeline).numTrees, list(trees)).build()
+def predict_out_of_fold(pipeline: Pipeline, rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
+    """``rows`` with a ``prediction`` by a model that has seen neither the row nor an equal one.
+
+    A hash of the whole row deals it to one of ``folds`` folds; each fold is scored by a model fitted on the others.
+    """
+    columns = rows.columns
+    dealt = rows.withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(folds))).persist()
+    try:
+        models = [pipeline.fit(dealt.where(F.col("_fold") != fold)) for fold in range(folds)]
+    finally:
+        dealt.unpersist()
+    scored = [model.transform(dealt.where(F.col("_fold") == fold)).select(*columns, "prediction")
+              for fold, model in enumerate(models)]
+    return functools.reduce(DataFrame.unionByName, scored)
+
+
+def class_pipeline(numeric: Sequence[str], label: str, num_trees: int = 20, seed: int = 42) -> Pipeline:
+    """Fill missing numbers (null or NaN) with the column's median and classify by a random forest.
+
+    Any values may serve as classes; the prediction is a place in the labels of the third stage.
+    """
+    index = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="alphabetAsc", handleInvalid="keep")
+    filled = [f"{name}_filled" for name in numeric]
+    return Pipeline(stages=[
+        Imputer(inputCols=list(numeric), outputCols=filled, strategy="median"),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        index,
+        RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=num_trees, seed=seed),
+    ])
 
 
 def text_tokenizer(text: str, out: str = "tokens") -> RegexTokenizer:

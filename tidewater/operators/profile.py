@@ -126,55 +126,73 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return per_column(df, cols, build)
 
 
+#: Most values that the last pass of an exact quantile counts one by one.
+MAX_HELD = 100_000
+
+
 def exact_quantiles_of(df: DataFrame, values: dict[str, Column], probs=(0.25, 0.5, 0.75),
-                       accuracy: int = 100_000) -> DataFrame:
+                       accuracy: int = 100_000, max_held: int = MAX_HELD) -> DataFrame:
     """Exact interpolated quantiles of several value expressions, one row per expression.
 
     Columns: ``column`` (the key of ``values``) and ``q<percent>`` per probability, each
     interpolated at position p * (n - 1) of that expression's sorted values; null and
-    NaN are skipped. All expressions share three aggregate passes and no task ever holds
-    all values: the first finds n and, with a mergeable quantile sketch (rank error at
-    most n / accuracy), bounds just below and above each wanted rank; the second counts
-    the values below and inside each bracket; the third counts each distinct value
-    inside, however often it occurs, and picks the wanted rank. The nearest values outside
-    are kept too, which covers a bracket one rank short when n is far below the accuracy.
+    NaN are skipped. The values at the wanted places are found by narrowing: a mergeable quantile sketch
+    (rank error at most n / accuracy) proposes two values around each place, and a count tells whether it is one of
+    them or between which of them it lies. That is repeated inside the range until it
+    holds at most ``max_held`` values, which the last pass sorts. All expressions share
+    the passes, and no task ever holds more, however large the table is.
     """
     names = [f"q{int(round(p * 100))}" for p in probs]
     keys = list(values)
-    cols = {k: f"__v{i}" for i, k in enumerate(keys)}
-    vals = df.select(*[F.when(~F.isnan(e.cast("double")), e.cast("double")).alias(cols[k])
-                       for k, e in values.items()])
-    margin = 4.0 / accuracy
+    vals = df.select(*[F.when(~F.isnan(e.cast("double")), e.cast("double")).alias(f"__v{i}") for i, e in enumerate(values.values())])
+    sizes = vals.agg(*[F.count(f"__v{i}") for i in range(len(keys))]).first()
+    # (expression, place) -> the open range its value lies in, the number of values before it, and of those in it
+    ranges = {(i, place): (None, None, 0, n) for i, n in enumerate(sizes) if n
+              for p in probs for place in (int(p * (n - 1)), min(int(p * (n - 1)) + 1, n - 1))}
+    found: dict[tuple[int, int], float] = {}
+
+    def inside(i: int, low: float | None, high: float | None) -> Column:
+        x = F.col(f"__v{i}")
+        kept = x if low is None else F.when(x > F.lit(low), x)
+        return kept if high is None else F.when(x < F.lit(high), kept)
 
-    def clamp(q):
-        return min(1.0, max(0.0, q))
-    bounds = sorted({clamp(p + sgn * margin) for p in probs for sgn in (-1, 1)})
-    first = vals.agg(*[F.count(cols[k]).alias(f"n{i}") for i, k in enumerate(keys)],
-                     *[F.percentile_approx(cols[k], bounds, accuracy).alias(f"b{i}")
-                       for i, k in enumerate(keys)]).first()
-    at = [dict(zip(bounds, first[f"b{i}"] or [])) for i in range(len(keys))]
-    spots = [(i, p, at[i][clamp(p - margin)], at[i][clamp(p + margin)])
-             for i in range(len(keys)) if first[f"n{i}"] for p in probs]
-    around = vals.agg(F.count("*"), *[e for j, (i, _, lo, hi) in enumerate(spots) for x in [F.col(f"__v{i}")] for e in (
-        F.count_if(x < lo).alias(f"below{j}"), F.count_if(x.between(lo, hi)).alias(f"inside{j}"),
-        F.max(F.when(x < lo, x)).alias(f"before{j}"), F.min(F.when(x > hi, x)).alias(f"after{j}"))]).first()
-    found: dict[int, list[Column]] = {i: [] for i in range(len(keys))}
-    for j, (i, p, lo, hi) in enumerate(spots):
-        n, inside = first[f"n{i}"], around[f"inside{j}"]
-        position = p * (n - 1)
-        low = int(position)
-        ranked = []
-        for rank in (low, min(low + 1, n - 1)):
-            place = rank - around[f"below{j}"]
-            if 0 <= place < inside:
-                ranked.append(F.expr(f"percentile_disc({(place + 0.5) / inside!r}D) WITHIN GROUP (ORDER BY __v{i}) "
-                                     f"FILTER (WHERE __v{i} BETWEEN {lo!r}D AND {hi!r}D)"))
-            else:
-                ranked.append(F.lit(around[f"before{j}"] if place < 0 else around[f"after{j}"]))
-        found[i].append(ranked[0] + (ranked[1] - ranked[0]) * F.lit(position - low))
-    none = [F.lit(None).cast("double")] * len(names)
-    rows = [F.struct(F.lit(k).alias("column"), *[q.alias(name) for q, name in zip(found[i] or none, names)])
-            for i, k in enumerate(keys)]
+    margin = 4.0 / accuracy
+    while wide := [(spot, around) for spot, around in ranges.items() if around[3] > max_held]:
+        guesses = vals.agg(*[F.percentile_approx(
+            inside(i, low, high), [max(0.0, (place - before) / held - margin), min(1.0, (place - before) / held + margin)],
+            accuracy).alias(f"g{j}") for j, ((i, place), (low, high, before, held)) in enumerate(wide)]).first()
+        counts = vals.agg(*[F.count_if(compared).alias(f"c{j}_{k}_{m}") for j, ((i, _), _) in enumerate(wide)
+                            for k, value in enumerate(guesses[j])
+                            for m, compared in enumerate((F.col(f"__v{i}") < F.lit(value), F.col(f"__v{i}") <= F.lit(value)))]).first()
+        for j, ((i, place), (low, high, before, held)) in enumerate(wide):
+            end = before + held
+            for k, value in enumerate(guesses[j]):
+                below, up_to = counts[f"c{j}_{k}_0"], counts[f"c{j}_{k}_1"]
+                if below <= place < up_to:
+                    found[i, place] = value
+                elif up_to <= place and up_to > before:
+                    low, before = value, up_to
+                elif place < below < end:
+                    high, end = value, below
+            ranges[i, place] = low, high, before, 0 if (i, place) in found else end - before
+
+    def at(i: int, place: int) -> Column:
+        if (i, place) in found:
+            return F.lit(found[i, place])
+        low, high, before, _ = ranges[i, place]
+        return F.get(F.array_sort(F.collect_list(inside(i, low, high))), F.lit(place - before))
+
+    rows = []
+    for i, (key, n) in enumerate(zip(keys, sizes)):
+        cells = []
+        for p in probs:
+            position = p * (n - 1)
+            if not n:
+                cells.append(F.lit(None).cast("double"))
+                continue
+            low, high = at(i, int(position)), at(i, min(int(position) + 1, n - 1))
+            cells.append(F.when(low == high, low).otherwise(low + (high - low) * F.lit(position - int(position))))
+        rows.append(F.struct(F.lit(key).alias("column"), *[cell.alias(name) for cell, name in zip(cells, names)]))
     return vals.agg(F.array(*rows).alias("q")).select(F.inline("q"))
 
 

@@ -6,16 +6,20 @@ cache is released when the job ends.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import ml
-from tidewater.plans import cars
+from tidewater.plans import cars, flowers
 from tidewater.session import read_table, work_path
 from tidewater.streaming import sinks
 from tidewater.streaming.sources import decode_messages, message_log_stream
 
+log = logging.getLogger(__name__)
+
 #: Numeric features of the price model (price_usd is the label; model_name is unused).
 PRICE_NUMERIC = ["odometer_value", "year_produced", "engine_capacity", "number_of_photos", "up_counter",
                  "duration_listed"]
@@ -82,11 +86,11 @@ def car_price_holdout_tuning(spark: SparkSession, table_dir: str) -> DataFrame:
     train = train.cache()
     try:
         pipeline = price_pipeline_for(train)
-        tuned = ml.tune_holdout(pipeline, ml.tree_grid(pipeline, TREE_CANDIDATES), train, PRICE_LABEL,
-                                SPLIT_WEIGHTS[0], SEED)
+        errors, _ = ml.tune_holdout(pipeline, ml.tree_grid(pipeline, TREE_CANDIDATES), train, PRICE_LABEL,
+                                    SPLIT_WEIGHTS[0], SEED)
     finally:
         train.unpersist()
-    return _candidates(spark, tuned.validationMetrics, "validation_rmse")
+    return _candidates(spark, errors, "validation_rmse")
 
 
 def car_price_cross_validation(spark: SparkSession, table_dir: str, folds: int = 3) -> DataFrame:
@@ -95,11 +99,11 @@ def car_price_cross_validation(spark: SparkSession, table_dir: str, folds: int =
     train = train.cache()
     try:
         pipeline = price_pipeline_for(train)
-        tuned = ml.tune_cross_validate(pipeline, ml.tree_grid(pipeline, TREE_CANDIDATES), train, PRICE_LABEL,
-                                       folds, SEED)
+        errors, _ = ml.tune_cross_validate(pipeline, ml.tree_grid(pipeline, TREE_CANDIDATES), train, PRICE_LABEL,
+                                           folds, SEED)
     finally:
         train.unpersist()
-    return _candidates(spark, tuned.avgMetrics, "mean_rmse")
+    return _candidates(spark, errors, "mean_rmse")
 
 
 def car_model_save_and_score(spark: SparkSession, table_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -130,6 +134,41 @@ def car_model_save_and_score(spark: SparkSession, table_dir: str, model_dir: str
     return both.withColumn("same", F.col("fitted_prediction") == F.col("reloaded_prediction"))
 
 
+def car_bargain_finder(spark: SparkSession, table_dir: str, folds: int = 3) -> DataFrame:
+    """Every clean listing with the price that similar cars suggest, and what a buyer would save.
+
+    The expected price comes from a model that has not seen the listing or a copy of it.
+    """
+    rows = clean_price_rows(spark, table_dir)
+    priced = ml.predict_out_of_fold(price_pipeline_for(rows), rows, folds, SEED)
+    return priced.select("manufacturer_name", "model_name", "year_produced", "odometer_value",
+                         F.col(PRICE_LABEL).cast("int").alias(PRICE_LABEL), F.col("prediction").alias("expected_price"),
+                         (F.col("prediction") - F.col(PRICE_LABEL)).alias("saving"))
+
+
+def flower_classifier_job(spark: SparkSession, table_dir: str, model_dir: str | None = None,
+                          report_dir: str | None = None) -> DataFrame:
+    """Fit a forest that tells a flower's class from its measurements, save it, and classify every flower.
+
+    A hash of the row number and the seed holds out a fifth of the flowers, whatever order they lie in. The share of
+    them that is classified correctly is logged and written to ``report_dir``.
+    """
+    part = F.pmod(F.xxhash64("row_index", F.lit(SEED)), F.lit(1 << 32)) / (1 << 32)
+    rows = read_table(spark, table_dir, "flowers").select("row_index", *flowers.MEASUREMENTS, "target",
+                                                          (part < SPLIT_WEIGHTS[1]).alias("held_out"))
+    path = model_dir or work_path(spark, "flower_classifier")
+    ml.save_model(ml.class_pipeline(flowers.MEASUREMENTS, "target", seed=SEED).fit(rows.where("NOT held_out")), path)
+    model = ml.load_model(path)
+    classes = F.array(*map(F.lit, model.stages[2].labels))
+    scored = model.transform(rows).select(
+        "row_index", "target", "held_out", F.get(classes, F.col("prediction").cast("int")).cast("int").alias("prediction"))
+    report = report_dir or work_path(spark, "flower_classifier_report")
+    scored.where("held_out").agg(F.count("*").alias("flowers"), F.avg((F.col("prediction") == F.col("target")).cast("double"))
+                                 .alias("accuracy")).write.json(report)
+    log.info("accuracy on held-out flowers: %s", spark.read.json(report).first())
+    return scored
+
+
 PRICE_REGRESSION_METRICS_SQL = f"""
     SELECT count(*) AS n, sqrt(avg((price_usd - p) ^ 2)) AS rmse,
            avg((p - (SELECT avg(price_usd) FROM {cars._CLEAN_SQL})) ^ 2) AS explained_variance,
