@@ -27,7 +27,7 @@ def test_base_spans_equal_plain_patterns(spark):
     draw = random.Random(3)
     parts = ["1", "22", "@", "a", ".", "b.c", "-", " ", "+", "(", ")", "4111 1111 1111 1111", "😀", "_", "x-y@d.e", "255.1.2.3"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 40))) for _ in range(1500)]
-    texts += [None, "", "1" * 20_000, "1 " * 30_000, "a" * 50_000 + "@b.c", "1.2.3.4.5.6.7.8 +1 2-34.5678.90"]
+    texts += [None, "", "1" * 20_000, "1 " * 30_000, "a" * 50_000 + "@b.c", "1.2.3.4.5.6.7.8 +1 2-34.5678.90", "12," * 300_000, "a@b.c " * 700]
     rows = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, base int")
     found = {row["doc_id"]: [tuple(span) for span in row["base"]] for row in private.find_personal_data(rows.repartition(8)).collect()}
     for i, text in enumerate(texts):

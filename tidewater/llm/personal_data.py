@@ -40,28 +40,48 @@ LABELERS = {
         "context": ("before", r"[=:]\s*[\"']?$"),
     },
 }
+#: Matches whose places are added up in one list.
+BLOCK = 256
 _MATCH = "struct<start: int, end: int, value: string, before: string>"
 
 
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without evaluating the value again wherever it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches with their places in code points, each with up to 24 characters before it.
 
-    Splitting at the matches gives the texts between them, whose lengths add up to the places.
+    Splitting at the matches gives the texts between them, whose lengths add up to the places. They are added up in blocks,
+    because appending to a list copies it: with one list, a text with very many matches would take quadratic time.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(F.split(text, pattern), found, lambda between, value: F.struct(between.alias("between"), value.alias("value")))
+    pairs = F.filter(F.zip_with(F.split(text, pattern), found, lambda between, value: F.struct(
+        between.alias("between"), value.alias("value"), (F.char_length(between) + F.char_length(value)).alias("length"))),
+        lambda pair: pair["value"].isNotNull())
 
     def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.char_length(pair["between"])
-        end = start + F.char_length(pair["value"])
-        match = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
+        end = done["at"] + pair["length"]
+        match = F.struct((end - F.char_length(pair["value"])).alias("start"), end.alias("end"), pair["value"].alias("value"),
                          F.substring(pair["between"], -24, 24).alias("before"))
         return F.struct(end.alias("at"), F.array_append(done["found"], match).alias("found"))
 
+    def placed(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda first: F.slice(pairs, first, BLOCK))
+
+        def begin(done: Column, block: Column) -> Column:
+            length = F.aggregate(block, F.lit(0), lambda total, pair: total + pair["length"])
+            return F.struct((done["at"] + length).alias("at"), F.array_append(
+                done["blocks"], F.struct(done["at"].alias("at"), block.alias("pairs"))).alias("blocks"))
+
+        pair = "struct<between: string, value: string, length: int>"
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at: int, pairs: array<{pair}>>>").alias("blocks"))
+        return F.flatten(F.transform(F.aggregate(blocks, empty, begin, lambda done: done["blocks"]), lambda block: F.aggregate(
+            block["pairs"], F.struct(block["at"].alias("at"), none.alias("found")), step, lambda done: done["found"])))
+
     none = F.array().cast(f"array<{_MATCH}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(F.size(found) > 0, F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), start, step,
-                                                 lambda done: done["found"])).otherwise(none)
+    return _evaluated_once(pairs, lambda pairs: F.when(F.size(pairs) > 0, placed(pairs)).otherwise(none))
 
 
 def _passes_luhn(digits: Column) -> Column:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from tidewater.session import read_table
 
@@ -21,10 +24,11 @@ SPACE = "▁"
 #: gets the first that cuts none of its pieces, so that words can be encoded one by one.
 WORDS = [re.compile(pattern.replace("_", SPACE), re.DOTALL)
          for pattern in ("_*[A-Za-zÀ-ɏ]+|_*[^_A-Za-zÀ-ɏ]+|_+", "_*[^_]+|_+", ".+")]
-#: Words whose ids, and pairs of pieces whose order, a Python worker remembers.
-REMEMBERED = 500_000
-#: Score of a character without a piece, below that of the worst piece.
-UNKNOWN = -10.0
+#: Words whose ids a Python worker remembers, and pairs of pieces whose order it remembers; some 100 MB in all.
+REMEMBERED = 120_000
+REMEMBERED_PAIRS = 250_000
+#: How far the score of a character without a piece lies below that of the worst piece.
+UNKNOWN = 10.0
 
 
 class PieceEncoder(dict):
@@ -57,6 +61,7 @@ class PieceEncoder(dict):
         self.automaton.make_automaton()
         self.bytes = [library.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
         self.has_bytes = library.is_byte(self.bytes[0])
+        self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN
         self.merges = all(score == int(score) for score in self.scores.values())  # ranks, not log probabilities
         self.words = next(words for words in WORDS if all(map(words.fullmatch, self.ids)))
         self.parts: dict[str, tuple[str, ...]] = {}
@@ -118,7 +123,7 @@ class PieceEncoder(dict):
         end, piece = next(matches)
         for i, char in enumerate(text):
             if char not in self.scores:
-                score[i + 1] = score[i] + UNKNOWN
+                score[i + 1] = score[i] + self.unknown
             while end == i:
                 total = score[i + 1 - len(piece)] + self.scores[piece]
                 if total > score[i + 1]:
@@ -142,8 +147,9 @@ class PieceEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         found = b"".join([self.ids.get(piece) or self.spelled(piece) for piece in self.segment(word)])
-        if max(len(self), len(self.apart)) >= REMEMBERED:
+        if len(self) >= REMEMBERED:
             self.clear()
+        if len(self.apart) >= REMEMBERED_PAIRS:
             self.apart.clear()
         if len(word) <= 64:
             self[word] = found
@@ -154,11 +160,29 @@ class PieceEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
 
+class PieceTable(list):
+    """The text of every id, as bytes."""
+
+    def __init__(self, library: sentencepiece.SentencePieceProcessor) -> None:
+        super().__init__(
+            bytes([int(piece[3:5], 16)]) if library.is_byte(i) else b"" if library.is_control(i) else piece.replace(SPACE, " ").encode()
+            for i, piece in enumerate(map(library.id_to_piece, range(library.get_piece_size()))))
+
+    def decode(self, ids: np.ndarray | None) -> str:
+        joined = b"".join(map(self.__getitem__, [] if ids is None else ids.tolist()))
+        return joined.removeprefix(b" ").decode("utf-8", "replace")
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@functools.lru_cache(maxsize=1)
+def _table(model: bytes) -> PieceTable:
+    return PieceTable(sentencepiece.SentencePieceProcessor(model_proto=model))
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -189,19 +213,41 @@ def decode(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def texts(arrays: pd.Series) -> pd.Series:
-        library = _encoder(model).library
-        table = [bytes([int(piece[3:5], 16)]) if library.is_byte(i)
-                 else b"" if library.is_control(i) else piece.replace(SPACE, " ").encode()
-                 for i, piece in enumerate(map(library.id_to_piece, range(library.get_piece_size())))]
-        joined = (b"".join(map(table.__getitem__, [] if each is None else each.tolist())) for each in arrays)
-        return pd.Series([each.removeprefix(b" ").decode("utf-8", "replace") for each in joined])
+        table = _table(model)
+        return pd.Series([table.decode(each) for each in arrays])
 
     return texts(ids)
 
 
+def encode_checked(documents: DataFrame, text: str, model_path: str, slice_rows: int = 500) -> DataFrame:
+    """``documents`` with the ``ids`` of their texts in place of these, and whether decoding gives each text back.
+
+    Encodes and decodes in one pass and returns ``slice_rows`` rows at a time, so that a task never holds the ids of
+    more. Adds ``ids`` and ``round_trip``; columns with those names are replaced. Null texts count as empty.
+    """
+    model = _read(model_path)
+    documents = documents.drop(*{"ids", "round_trip"} - {text})
+    others = [name for name in documents.columns if name != text]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table = _encoder(model), PieceTable(_encoder(model).library)
+        for batch in batches:
+            for at in range(0, batch.num_rows, slice_rows):
+                rows = batch.slice(at, slice_rows)
+                texts = rows[text].to_pylist()
+                ids = [encoder.encode(each) for each in texts]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+                same = pa.array([table.decode(each) == (before or "") for each, before in zip(ids, texts)])
+                yield pa.RecordBatch.from_arrays([*(rows[name] for name in others), lists, same], [*others, "ids", "round_trip"])
+
+    schema = StructType([*(documents.schema[name] for name in others), StructField("ids", ArrayType(IntegerType())),
+                         StructField("round_trip", BooleanType())])
+    return documents.mapInArrow(run, schema)
+
+
 def encoded_documents(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document, their number, and whether decoding gives the text back."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = read_table(spark, table_dir, "documents").select("doc_id", "text", encode(F.col("text"), path).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-                          (decode(F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    encoded = encode_checked(read_table(spark, table_dir, "documents").select("doc_id", "text"), "text", path)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trip")
