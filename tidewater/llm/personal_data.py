@@ -19,7 +19,7 @@ from tidewater.session import read_table
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",  # a shorter run of digits has no part that is long enough
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Wider patterns; the labelers decide about their matches.
@@ -41,7 +41,7 @@ LABELERS = {
     },
 }
 #: Matches whose places are added up in one list.
-BLOCK = 256
+BLOCK = 1024
 _MATCH = "struct<start: int, end: int, value: string, before: string>"
 
 
