@@ -13,44 +13,87 @@ from tidewater.llm.common import components, saved
 from tidewater.llm.search import usable
 from tidewater.session import read_table
 
-#: Neighbours listed per vector.
-LISTED = 12
-#: Random orders that start the graph, and the hyperplanes that make each.
-ORDERS, PLANES = 8, 30
+#: Neighbours listed per vector, and at most so many where the list is full of links.
+LISTED, LONGEST = 12, 48
+#: Nearest neighbours, and nearest vectors that list it, that a vector introduces to each other in a round.
+JOINED = 6
+#: Random orders that start the graph (each round adds one), and the hyperplanes that make each.
+ORDERS, PLANES = 2, 30
 #: Vectors compared with each other at once.
 BLOCK = 512
 #: Vectors compared with all others to audit the groups, at most about.
 AUDITED = 2000
-#: The graph is refined until it groups so many of the audited vectors with all they link with, or the rounds are used up.
-RECALL, ROUNDS = 0.995, 6
+#: Rounds end when one finds no new link and this share of the audited vectors is grouped with all they link with.
+RECALL, ROUNDS = 0.995, 8
+#: Lists score vectors rounded to 8 bits a component; links whose score is so far below the threshold are checked exactly.
+SLACK = 0.02
 
-_NEIGHBOURS = "array<struct<score: double, node: long>>"
+_LISTS = "score array<double>, other array<long>"
 
 
-def _units(vectors: pd.Series) -> np.ndarray:
-    matrix = np.stack(vectors.to_numpy()).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # keeps squares within range
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)  # keeps squares within range
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _compare(rows: DataFrame, by: list, threshold: float) -> DataFrame:
-    """Compare vectors that lie close together when ``rows`` (node, vector) are sorted ``by`` some columns.
+def _units(vectors: pd.Series) -> np.ndarray:
+    return _unit_rows(np.stack(vectors.to_numpy()).astype(np.float64))
+
+
+def _rounded(units: np.ndarray) -> np.ndarray:
+    """Whole numbers from -127 to 127 in the same direction; they stay as they are if rounded again."""
+    return np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True)))
+
 
-    Returns per row and block the best neighbours and ``group``, the smallest node that
-    it is connected to within the block by links of at least ``threshold``.
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Successive rows to compare with each other: distinct nodes in ascending order, with vectors of one length."""
+    for batch in batches:
+        for at in range(0, len(batch), BLOCK):
+            part = batch.iloc[at:at + BLOCK].drop_duplicates("node").sort_values("node")
+            for _, same in part.groupby(part["vector"].map(len)):
+                yield same
+
+
+def _best(nodes: np.ndarray, units: np.ndarray, threshold: float, worst: np.ndarray) -> dict:
+    """Per node its nearest others with scores above its ``worst``, best first.
+
+    There are LISTED of them, and more, up to LONGEST, where all of these are links.
     """
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    coarse = _unit_rows(_rounded(units))
+    scores = coarse @ coarse.T
+    np.fill_diagonal(scores, -2)
+    most = min(LONGEST, len(nodes) - 1)
+    best = np.argpartition(-scores, max(0, most - 1), axis=1)[:, :most]
+    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)
+    found = np.round(np.take_along_axis(scores, best, axis=1), 12)
+    room = np.maximum(LISTED, 1 + (found >= threshold - SLACK).sum(axis=1))
+    ends = np.minimum(room, (found > worst[:, None]).sum(axis=1))
+    return {"score": [row[:end] for row, end in zip(found, ends)], "other": [row[:end] for row, end in zip(nodes[best], ends)]}
+
+
+def _tasks(rows: int) -> int:
+    return max(1, -(-rows // (40 * BLOCK)))
+
+
+def _compare_in_orders(vectors: DataFrame, size: int, orders: range, threshold: float) -> DataFrame:
+    """Compare ``vectors`` (node, vector; ``size`` rows) that come close together in random orders.
+
+    Each order sorts by the sides of random hyperplanes that a vector lies on. Sorted by side after side,
+    similar vectors come close together, however many share a side. Returns per vector and order its best
+    neighbours and ``group``, the smallest node it is connected to by links within its block.
+    """
+    def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.iloc[at:at + BLOCK].drop_duplicates("node").sort_values("node")
-                for _, same in part.groupby(part["vector"].map(len)):
-                    yield same
+            for length, same in batch.groupby(batch["vector"].map(len)):
+                units = _units(same["vector"])
+                for order in orders:
+                    planes = np.random.default_rng([length, order]).standard_normal((length, PLANES))
+                    yield same.assign(turn=order, code=(units @ planes > 0) @ (1 << np.arange(PLANES)[::-1]))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in blocks(batches):
+        for part in _blocks(batches):
             nodes, units = part["node"].to_numpy(), _units(part["vector"])
-            scores = units @ units.T
-            linked = scores >= threshold
+            linked = units @ units.T >= threshold
             np.fill_diagonal(linked, True)
             group = linked.argmax(axis=1)
             while True:  # nodes are sorted, so the first linked row is the smallest node
@@ -58,50 +101,80 @@ def _compare(rows: DataFrame, by: list, threshold: float) -> DataFrame:
                 if (lower == group).all():
                     break
                 group = lower
-            np.fill_diagonal(scores, -2)
-            best = np.argsort(-scores, axis=1)[:, :min(LISTED, len(nodes) - 1)]
-            found = np.round(np.take_along_axis(scores, best, axis=1), 12)
-            yield pd.DataFrame({"node": nodes, "group": nodes[group], "neighbours": [
-                [{"score": s, "node": n} for s, n in zip(*pair)] for pair in zip(found.tolist(), nodes[best].tolist())]})
+            yield pd.DataFrame({"node": nodes, "group": nodes[group], **_best(nodes, units, threshold, np.full(len(nodes), -2.0))})
 
-    tasks = max(1, -(-rows.count() // (40 * BLOCK)))
-    return (rows.repartitionByRange(tasks, *by).sortWithinPartitions(*by).select("node", "vector")
-            .mapInPandas(run, f"node long, group long, neighbours {_NEIGHBOURS}"))
+    by = ["turn", "code", F.xxhash64("turn", "node")]
+    return (vectors.mapInPandas(sides, "node long, vector array<double>, turn int, code long")
+            .repartitionByRange(_tasks(size * len(orders)), *by).sortWithinPartitions(*by).select("node", "vector")
+            .mapInPandas(run, f"node long, group long, {_LISTS}"))
 
 
-def _random_orders(vectors: DataFrame) -> DataFrame:
-    """Every vector once per order, with the sides of random hyperplanes that it lies on.
-
-    Sorted by side after side, similar vectors come close together, however many share a side.
-    """
+def _round_off(vectors: DataFrame) -> DataFrame:
+    """``vectors`` (node, vector) with one byte a component, which is enough to rank neighbours."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for length, same in batch.groupby(batch["vector"].map(len)):
-                planes = np.random.default_rng(length).standard_normal((length, ORDERS * PLANES))
-                sides = (_units(same["vector"]) @ planes > 0).reshape(len(same), ORDERS, PLANES)
-                codes = sides @ (1 << np.arange(PLANES)[::-1])
-                for order in range(ORDERS):
-                    yield same.assign(turn=order, code=codes[:, order])
+            for _, same in batch.groupby(batch["vector"].map(len)):
+                yield same.assign(vector=list(_rounded(_units(same["vector"])).astype(np.int8)))
+
+    return vectors.mapInPandas(run, "node long, vector array<tinyint>")
 
-    return vectors.mapInPandas(run, "node long, vector array<double>, turn int, code long")
 
+def _join_neighbours(lists: DataFrame, coarse: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Introduce the neighbours of every node to each other: the nearest it lists, and the nearest that list it.
 
-def _join_neighbours(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Compare the neighbours of every node with each other: those it lists, and the nearest that list it."""
-    listed = lists.select(F.col("node").alias("host"), F.explode("neighbours").alias("n")).select(
-        "host", F.col("n.node").alias("node"), F.col("n.score").alias("score"))
+    Returns what is better than the worst neighbour that a node has so far.
+    """
+    listed = lists.select(F.col("node").alias("host"), F.explode(F.slice("neighbours", 1, JOINED)).alias("n")).select(
+        "host", F.col("n.other").alias("node"), F.col("n.score").alias("score"))
     nearest = Window.partitionBy("host").orderBy(F.desc("score"), "node")
     listing = (listed.select(F.col("node").alias("host"), F.col("host").alias("node"), "score")
-               .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= LISTED))
+               .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= JOINED))
     members = (listed.select("host", "node").unionByName(listing.select("host", "node"))
                .unionByName(lists.select(F.col("node").alias("host"), "node")).distinct())
-    return _compare(members.join(vectors, "node"), ["host", "node"], threshold)
+    worst = F.when(F.size("neighbours") >= LISTED, F.element_at("neighbours", -1)["score"]).otherwise(-2.0)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _blocks(batches):
+            nodes = part["node"].to_numpy()
+            found = pd.DataFrame({"node": nodes, **_best(nodes, _units(part["vector"]), threshold, part["worst"].to_numpy())})
+            yield found[found["other"].map(len) > 0]
+
+    return (members.join(coarse.join(lists.select("node", worst.alias("worst")), "node"), "node")
+            .repartition(_tasks(size * (2 * JOINED + 1)), "host").sortWithinPartitions("host", "node")
+            .select("node", "vector", "worst").mapInPandas(run, f"node long, {_LISTS}"))
+
+
+def _merge(found: DataFrame, threshold: float) -> DataFrame:
+    """One list of best neighbours per node, longer where it is full of links."""
+    every = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))), False)
+    links = F.size(F.filter("neighbours", lambda n: n["score"] >= threshold - SLACK))
+    return (found.groupBy("node").agg(every.alias("neighbours"))
+            .select("node", F.slice("neighbours", F.lit(1), F.greatest(F.lit(LISTED), F.least(F.lit(LONGEST), links + 1))).alias("neighbours")))
 
 
-def _merge(found: DataFrame) -> DataFrame:
-    """One list of best neighbours per node."""
-    every = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-    return found.groupBy("node").agg(F.slice(F.sort_array(every, False), 1, LISTED).alias("neighbours"))
+def _zipped(found: DataFrame) -> DataFrame:
+    return found.select("node", F.arrays_zip("score", "other").alias("neighbours"))
+
+
+def _new_links(found: DataFrame, groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links of ``found`` neighbours between different ``groups``, checked exactly, as pairs of groups."""
+    near = (found.select(F.col("node").alias("a"), F.explode(F.arrays_zip("score", "other")).alias("n"))
+            .where(F.col("n.score") >= threshold - SLACK)
+            .select(F.least("a", "n.other").alias("a"), F.greatest("a", "n.other").alias("b")).distinct())
+    for end in ("a", "b"):
+        near = (near.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+                .withColumn(f"{end}_group", F.coalesce(f"{end}_group", end)))
+    near = near.where("a_group <> b_group")
+    for end in ("a", "b"):
+        near = near.join(vectors.select(F.col("node").alias(end), F.col("vector").alias(f"{end}_vector")), end)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, same in batch.groupby(batch["a_vector"].map(len)):
+                linked = (_units(same["a_vector"]) * _units(same["b_vector"])).sum(axis=1) >= threshold
+                yield pd.DataFrame({"a": same["a_group"], "b": same["b_group"]})[linked]
+
+    return near.select("a_group", "b_group", "a_vector", "b_vector").mapInPandas(run, "a long, b long").distinct()
 
 
 def _meet(hosts: DataFrame, guests: DataFrame, by: str, meet: Callable, schema: str) -> DataFrame:
@@ -134,7 +207,7 @@ def _links_of_full_lists(lists: DataFrame, members: DataFrame, threshold: float)
     threshold's together. Vectors of other components that do are compared with them, every one.
     ``members`` has (component, node, vector).
     """
-    full = saved(lists.where(F.get("neighbours", F.lit(LISTED - 1))["score"] >= threshold).select("node")
+    full = saved(lists.where(F.get("neighbours", F.lit(LONGEST - 1))["score"] >= threshold - SLACK).select("node")
                  .join(members, "node"), "full-vectors")
     centres = full.groupBy("component").agg(F.min_by("vector", "node").alias("centre"))
 
@@ -242,37 +315,45 @@ def linked_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     components link with nothing, nor do vectors of different lengths. Equal vectors are
     compared once and count as linked copies. An empty table gives no rows.
 
-    Random orders, in which similar vectors come close together, start a graph of
-    nearest neighbours. A list can be full of links and have no room for more, so vectors with
-    such lists are compared with everything around their component. Rounds of comparing the
-    neighbours of each node with each other improve the graph, until an audit of some vectors
-    against all finds their links within their components. These are then counted without
-    listing them.
+    A few random orders, in which similar vectors come close together, start a graph of nearest
+    neighbours. In rounds, every vector introduces its neighbours to each other, which improves their
+    lists; lists full of links grow. When a round finds no new link, vectors whose lists are full even
+    at their longest are compared with everything around their component, and some vectors are compared with all
+    to audit the groups. Links within groups are then counted without listing them.
     """
     fit = usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     vectors = saved(rows.where(fit).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
                     "distinct-vectors")
-    only = vectors.select("node", "vector")
-    found = saved(_compare(_random_orders(only), ["turn", "code", F.xxhash64("turn", "node")], threshold), "neighbours")
-    links = found.where("group <> node").select(F.col("node").alias("a"), F.col("group").alias("b")).distinct()
-    lists = saved(_merge(found), "neighbour-lists")
+    only, size = vectors.select("node", "vector"), vectors.count()
+    coarse = saved(_round_off(only), "coarse-vectors")
+
+    def in_orders(orders: range) -> tuple[DataFrame, DataFrame]:
+        found = saved(_compare_in_orders(only, size, orders, threshold), "neighbours")
+        return found, found.where("group <> node").select(F.col("node").alias("a"), F.col("group").alias("b"))
+
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return saved(components(known.unionByName(links)), "vector-groups")
 
-    def grouped(groups: DataFrame) -> DataFrame:
+    def members_of(groups: DataFrame) -> DataFrame:
         return only.join(groups, "node", "left").select(F.coalesce("component", "node").alias("component"), "node", "vector")
 
-    for turn in range(ROUNDS + 1):
-        near = (lists.select(F.col("node").alias("a"), F.explode("neighbours").alias("n"))
-                .where(F.col("n.score") >= threshold).select("a", F.col("n.node").alias("b")))
-        groups = saved(components(links.unionByName(near)), "vector-groups")
-        more = saved(_links_of_full_lists(lists, grouped(groups), threshold), "links-of-full-lists")
+    found, links = in_orders(range(ORDERS))
+    lists = saved(_merge(_zipped(found), threshold), "neighbour-lists")
+    groups = saved(components(links), "vector-groups")
+    for turn in range(ORDERS, ORDERS + ROUNDS):
+        met = saved(_join_neighbours(lists, coarse, size, threshold), "neighbours-of-neighbours")
+        found, links = in_orders(range(turn, turn + 1))
+        lists = saved(_merge(lists.unionByName(_zipped(met)).unionByName(_zipped(found)), threshold), "neighbour-lists")
+        before = groups.agg(F.count("*"), F.countDistinct("component")).first()
+        groups = joined(groups, links.unionByName(_new_links(met, groups, only, threshold)))
+        if groups.agg(F.count("*"), F.countDistinct("component")).first() != before and turn < ORDERS + ROUNDS - 1:
+            continue
+        more = saved(_links_of_full_lists(lists, members_of(groups), threshold), "links-of-full-lists")
         if not more.isEmpty():
-            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = saved(components(known.unionByName(more)), "vector-groups")
-        if turn == ROUNDS or _recall(grouped(groups), threshold) >= RECALL:
+            groups = joined(groups, more)
+        if _recall(members_of(groups), threshold) >= RECALL:
             break
-        found = saved(_join_neighbours(lists, only, threshold), "neighbours")
-        links = links.unionByName(found.where("group <> node").select(F.col("node").alias("a"), F.col("group").alias("b")))
-        lists = saved(_merge(found.select("node", "neighbours").unionByName(lists)), "neighbour-lists")
 
     members = groups.join(vectors, groups["node"] == vectors["node"]).select("component", vectors["node"], "copies", "vector")
     counts = saved(_count_in_groups(members, threshold), "link-counts")
