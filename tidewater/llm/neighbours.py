@@ -18,13 +18,13 @@ LISTED, LONGEST = 12, 48
 #: Nearest neighbours, and nearest vectors that list it, that a vector introduces to each other in a round.
 JOINED = 6
 #: Random orders that start the graph (each round adds one), and the hyperplanes that make each.
-ORDERS, PLANES = 2, 30
+ORDERS, PLANES = 5, 30
 #: Vectors compared with each other at once.
 BLOCK = 512
 #: Vectors compared with all others to audit the groups, at most about.
 AUDITED = 2000
-#: Rounds end when one finds no new link and this share of the audited vectors is grouped with all they link with.
-RECALL, ROUNDS = 0.995, 8
+#: Rounds end when this share of the audited vectors is grouped with all they link with, or when they are used up.
+RECALL, ROUNDS = 0.999, 8
 #: Lists score vectors rounded to 8 bits a component; links whose score is so far below the threshold are checked exactly.
 SLACK = 0.02
 
@@ -317,9 +317,9 @@ def linked_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     A few random orders, in which similar vectors come close together, start a graph of nearest
     neighbours. In rounds, every vector introduces its neighbours to each other, which improves their
-    lists; lists full of links grow. When a round finds no new link, vectors whose lists are full even
-    at their longest are compared with everything around their component, and some vectors are compared with all
-    to audit the groups. Links within groups are then counted without listing them.
+    lists; lists full of links grow. Vectors whose lists are full even at their longest are compared with
+    everything around their component. Rounds go on until an audit of some vectors against all finds their
+    links within their groups. These are then counted without listing them.
     """
     fit = usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     vectors = saved(rows.where(fit).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
@@ -345,10 +345,7 @@ def linked_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
         met = saved(_join_neighbours(lists, coarse, size, threshold), "neighbours-of-neighbours")
         found, links = in_orders(range(turn, turn + 1))
         lists = saved(_merge(lists.unionByName(_zipped(met)).unionByName(_zipped(found)), threshold), "neighbour-lists")
-        before = groups.agg(F.count("*"), F.countDistinct("component")).first()
         groups = joined(groups, links.unionByName(_new_links(met, groups, only, threshold)))
-        if groups.agg(F.count("*"), F.countDistinct("component")).first() != before and turn < ORDERS + ROUNDS - 1:
-            continue
         more = saved(_links_of_full_lists(lists, members_of(groups), threshold), "links-of-full-lists")
         if not more.isEmpty():
             groups = joined(groups, more)
