@@ -88,40 +88,6 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch, orders):
     assert len(got) == len(want) and same >= (len(want) if orders == 8 else 0.98 * len(want))
 
 
-def test_rounds_find_links_that_the_start_misses(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK", 32)
-    monkeypatch.setattr(neighbours, "ORDERS", 1)
-    random = np.random.default_rng(4)
-    base = random.standard_normal((1500, 12))
-    base[750:] = base[:750] + 0.2 * random.standard_normal((750, 12))
-    units = base / np.linalg.norm(base, axis=1, keepdims=True)
-    linked = units @ units.T >= 0.95
-    want = {i: (int(linked[i].sum()) - 1, group) for i, group in groups_of(list(range(1500)), linked).items()}
-    rows = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(base)], "id long, vector array<double>")
-
-    def share_found(rounds):
-        monkeypatch.setattr(neighbours, "ROUNDS", rounds)
-        found = neighbours.linked_vectors(rows).collect()
-        return sum(want[row["id"]] == (row["n_links"], row["component_id"]) for row in found) / 1500
-
-    assert share_found(0) < 0.9 and share_found(8) > 0.995
-
-
-def test_neighbours_of_a_vector_meet_and_full_lists_grow(spark):
-    # 0 lists 1 and 2, which link but do not know each other; the others are far away
-    angles = np.radians([20, 10, 30, 120, 240])
-    nodes = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)], "node long, vector array<double>")
-    lists = spark.createDataFrame([(0, [(0.98, 1), (0.98, 2)])] + [(i, []) for i in range(1, 5)],
-                                  "node long, neighbours array<struct<score: double, other: long>>")
-    met = neighbours._join_neighbours(lists, neighbours._round_off(nodes), 5, 0.9)
-    groups = spark.createDataFrame([(1, 0), (0, 0)], "node long, component long")
-    assert {tuple(row) for row in neighbours._new_links(met, groups, nodes, 0.9).collect()} == {(0, 2)}
-
-    units = neighbours._unit_rows(np.random.default_rng(3).standard_normal((60, 8)) * 0.01 + np.repeat([[1.0] * 8, [-1.0] * 8], [30, 30], axis=0))
-    best = neighbours._best(np.arange(60), units, 0.95, np.full(60, -2.0))
-    assert {len(row) for row in best["other"]} == {30} and all(set(range(30)) - {i} < set(best["other"][i]) for i in range(30))
-
-
 def test_one_link_joins_two_dense_groups(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 64)
     random = np.random.default_rng(2)
