@@ -34,7 +34,7 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     assert simhash.simhash(None, 3) == simhash.simhash(" \n", 3) == 0
 
 
-@pytest.mark.parametrize("crowded", [2, 256])
+@pytest.mark.parametrize("crowded", [2, 40, 256])
 @pytest.mark.parametrize("max_bits", [1, 2])
 def test_fingerprint_groups_equal_brute_force(spark, monkeypatch, crowded, max_bits):
     monkeypatch.setattr(simhash, "CROWDED", crowded)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -13,10 +15,11 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import components, saved
 from tidewater.session import read_table
 
-#: A fingerprint is cut into so many segments of equal length for the grid.
-SEGMENTS = 16
-#: Grid cells with more fingerprints than this are joined by flipped bits instead.
+#: Bits per segment of the grids, from coarse to fine. In the last one a cell is a fingerprint.
+WIDTHS = (4, 2, 1)
+#: Grid cells with more fingerprints than this are split by the next finer grid.
 CROWDED = 256
+_FLIPS = (0, *(1 << i for i in range(63)), -1 << 63)
 
 
 def simhash(text: str | None, words_per_shingle: int) -> int:
@@ -53,18 +56,23 @@ def fingerprint(text: Column, words_per_shingle: int) -> Column:
     return of(text)
 
 
-def _cell(bits: Column) -> Column:
-    """The number of ones in each segment, packed three binary digits a segment.
+def _cell(bits: Column, width: int) -> Column:
+    """The number of ones in each segment of ``width`` bits (1, 2 or 4), each count written in its segment's place."""
+    if width == 1:
+        return bits
+    even, pairs = (F.lit(int(digit * 16, 16)) for digit in "53")
+    other = F.shiftrightunsigned(bits, 1)
+    counts = (bits.bitwiseXOR(other).bitwiseAND(even)
+              .bitwiseOR(F.shiftleft(bits.bitwiseAND(other).bitwiseAND(even), 1)))
+    if width == 2:
+        return counts
+    return counts.bitwiseAND(pairs) + F.shiftrightunsigned(counts, 2).bitwiseAND(pairs)
 
-    Every count is raised by one, so that a neighbouring cell is one addition away.
-    """
-    width = 64 // SEGMENTS
-    mask = (1 << width) - 1
-    cell = F.lit(0).cast("long")
-    for i in range(SEGMENTS):
-        ones = F.bit_count(F.shiftrightunsigned(bits, width * i).bitwiseAND(F.lit(mask).cast("long")))
-        cell = cell + F.shiftleft((ones + 1).cast("long"), 3 * i)
-    return cell
+
+def _in_cells(prints: DataFrame, width: int) -> DataFrame:
+    """Each fingerprint in its own cell and in those one step away, where one flipped bit would put it."""
+    cells = F.array_distinct(F.transform(_longs(_FLIPS), lambda flip: _cell(F.col("bits").bitwiseXOR(flip), width)))
+    return prints.select("node", "bits", F.explode(cells).alias("cell"))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -76,37 +84,36 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     entered in its own cell and in those one step away, and only pairs that share a
     cell are compared bit by bit.
 
-    In a crowded cell that would compare all pairs of a large group. Its fingerprints are
-    entered under every string one flipped bit away instead (for ``max_bits`` 1, under
-    the string without each bit): two are close enough exactly if they share a string,
-    and at most 65 can. Linking those to their smallest node gives the same groups.
+    In a crowded cell that would compare all pairs of a large group, so its fingerprints go
+    on to a grid with segments half as long. In the finest grid a segment is one bit and a
+    cell one fingerprint: at most 65 can share it, and all of them are close to it. Linking those
+    to their smallest node gives the same groups without comparing pairs.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    steps = [0, *(sign << 3 * i for i in range(SEGMENTS) for sign in (1, -1))]
-    cells = (prints.select("node", "bits", _cell(F.col("bits")).alias("home"), F.explode(_longs(steps)).alias("step"))
-             .select("node", "bits", (F.col("home") + F.col("step")).alias("cell")))
-    crowded = saved(cells.groupBy("cell").count().where(F.col("count") > CROWDED).select("cell"), "crowded-cells")
-    has_crowds = not crowded.isEmpty()
-    calm = cells.join(crowded, "cell", "left_anti") if has_crowds else cells
-    a, b = calm.alias("a"), calm.alias("b")
-    near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits
-    links = (a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.node") < F.col("b.node")) & near)
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    if not has_crowds:
-        return links
-    bit = [0, *(1 << i for i in range(63)), -1 << 63]
-    strings = (cells.join(crowded, "cell", "left_semi").select("node", "bits").distinct()
-               .select("node", "bits", F.explode(_longs(bit)).alias("bit")))
+    found = []
+    for width in WIDTHS[:-1]:
+        cells = _in_cells(prints, width)
+        crowded = saved(cells.groupBy("cell").count().where(F.col("count") > CROWDED).select("cell"), "crowded-cells")
+        has_crowds = not crowded.isEmpty()
+        calm = cells.join(crowded, "cell", "left_anti") if has_crowds else cells
+        a, b = calm.alias("a"), calm.alias("b")
+        near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits
+        found.append(a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.node") < F.col("b.node")) & near)
+                     .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+        if not has_crowds:
+            return reduce(DataFrame.unionByName, found)
+        prints = saved(cells.join(crowded, "cell", "left_semi").select("node", "bits").distinct(), "crowded-fingerprints")
     if max_bits == 2:
-        keys = [F.col("bits").bitwiseXOR(F.col("bit")).alias("string")]
-    else:
-        keys = [F.col("bits").bitwiseOR(F.col("bit")).alias("string"), F.col("bit")]
-    groups = strings.groupBy(*keys).agg(F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
-    return links.unionByName(groups.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")))
+        shared = _in_cells(prints, WIDTHS[-1]).groupBy("cell")
+    else:  # one bit apart: equal but for the same bit
+        flips = prints.select("node", "bits", F.explode(_longs(_FLIPS[1:])).alias("flip"))
+        shared = flips.groupBy(F.col("bits").bitwiseOR(F.col("flip")), "flip")
+    groups = shared.agg(F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
+    return reduce(DataFrame.unionByName, [*found, groups.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))])
 
 
-def _longs(values: list[int]) -> Column:
+def _longs(values: Sequence[int]) -> Column:
     return F.array(*(F.lit(value).cast("long") for value in values))
 
 
