@@ -93,6 +93,25 @@ def test_similar_branches_merge_at_every_level(spark):
     assert {row["page_id"]: round(row["purity"], 3) for row in found} == {i: 0.875 if i < 100 else 0.018 for i, *_ in pages}
 
 
+def test_unlabelled_pages_follow_their_template_or_host(spark):
+    pages = [(i, "a.org", f"/spam/{i}", 1) for i in range(9)] + [(10 + i, "b.org", f"/news/{i}", 0) for i in range(90)]
+    new = [(200, "a.org", "/spam/77", None), (201, "a.org", "/other/deeper/x", None), (202, "b.org", "/sports", None),
+           (203, "c.org", "/spam/1", None)]
+    found = urls.template_verdicts(spark.createDataFrame(pages + new, "page_id long, host string, path string, bad int")).collect()
+    assert {row["page_id"]: row["verdict"] for row in found if row["page_id"] >= 200} == {
+        200: "block", 201: "block", 202: "allow", 203: "allow"}
+
+
+def test_pages_without_label_are_blocked_by_their_template(spark, mid_dir, monkeypatch):
+    seen = []
+    judge = urls.template_verdicts
+    monkeypatch.setattr(urls, "template_verdicts", lambda pages: seen.append(judge(pages)) or seen[0])
+    urls.page_verdicts(spark, mid_dir)
+    judged = seen[0].where("bad is null and host <> ''").collect()
+    blocked = {row["page_id"] for row in judged if row["verdict"] == "block"}
+    assert blocked and blocked == {row["page_id"] for row in judged if re.search(urls.UNWANTED, row["host"] + row["path"])}
+
+
 def test_pages_on_unwanted_hosts_are_blocked(spark, mid_dir):
     found = urls.page_verdicts(spark, mid_dir).where("rule is null").collect()
     unwanted = re.compile("casino-win|cheap-pills|spam-farm|free-bets|adult-x|ads-track")

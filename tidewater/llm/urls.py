@@ -18,6 +18,8 @@ VARIED, REPEATS = 20, 10
 #: Templates are blocked whose smoothed share of bad pages lies above this, or above the middle
 #: between the share in all pages and 1 if that is lower.
 IMPURE = 0.7
+#: Of so many parts of the pages, dealt by a hash of page_id, one stays without a label; only its template judges it.
+LABEL_PARTS = 4
 #: Words of unwanted addresses: some count anywhere, the others only if no letter touches them.
 UNWANTED = (r"(?i)casino|gambling|porn|viagra"
             r"|(?<![a-z])(?:ads|adult|bets?|betting|escorts?|pills|poker|sex|slots|spam|warez|xxx)(?![a-z])")
@@ -48,7 +50,8 @@ def _merge_branches(counts: DataFrame) -> DataFrame:
     """``counts`` (host, _template, n, bad) with the sums of the branch that each template ends up in.
 
     One level at a time, from the last segment up, branches that differ there alone become
-    one where their shares of bad pages are alike. Levels where no host has a choice are skipped.
+    one where their shares of bad pages are alike; those without labels follow the others. Levels where
+    no host has a choice are skipped.
     """
     sums = [F.sum(name).alias(name) for name in ("n", "bad")]
     levels = (counts.select("host", F.size("_template").alias("size"), F.posexplode("_template").alias("level", "segment"))
@@ -62,7 +65,7 @@ def _merge_branches(counts: DataFrame) -> DataFrame:
         merged = branches.groupBy("host", "_wider").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
         share = F.col("all_bad") / F.nullif("all_n", F.lit(0))
         n = F.nullif("n", F.lit(0))
-        alike = F.abs(F.col("bad") / n - share) <= 2 * F.sqrt(share * (1 - share) / n)
+        alike = F.coalesce(F.abs(F.col("bad") / n - share) <= 2 * F.sqrt(share * (1 - share) / n), F.lit(True))
         moved = (branches.join(merged, ["host", "_wider"])
                  .select("host", "_branch", F.when(alike, F.col("_wider")).otherwise(F.col("_branch")).alias("_next")))
         leaves = saved(leaves.join(moved, ["host", "_branch"]).drop("_branch").withColumnRenamed("_next", "_branch"), "url-branches")
@@ -75,7 +78,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     ``pages`` has page_id, host, path and ``bad`` (1 bad, 0 good, null unlabelled) and any
     other columns but ``purity`` and ``verdict``, which are added: the smoothed share of bad pages in the
     template, and ``block`` where it is too high (see IMPURE), else ``allow``. Repeated pages count each time; pages
-    without host share the empty one; templates without labels have purity 0.5.
+    without host share the empty one; templates without labels have the purity of their host, hosts without any 0.5.
 
     A template tree per host: segments with digits, and places with ever new segments, become
     wildcards. Branches that differ in one segment are merged, from the last segment up to the first,
@@ -96,7 +99,10 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
                   .drop("_segments", "_depth", "_variable"), "url-templates")
     counts = saved(pages.groupBy("host", "_template").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")),
                    "url-template-counts")
-    purity = _merge_branches(counts).select("host", "_template", ((F.col("bad") + 1) / (F.col("n") + 2)).alias("purity"))
+    hosts = counts.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
+    labelled = F.col("n") > 0
+    n, bad = (F.when(labelled, F.col(name)).otherwise(F.col(f"host_{name}")) for name in ("n", "bad"))
+    purity = _merge_branches(counts).join(hosts, "host").select("host", "_template", ((bad + 1) / (n + 2)).alias("purity"))
     limit = min(IMPURE, (1 + (pages.agg(F.avg("bad")).first()[0] or 0)) / 2)
     return (pages.join(purity, ["host", "_template"])
             .withColumn("verdict", F.when(F.col("purity") > limit, "block").otherwise("allow")).drop("_template"))
@@ -109,9 +115,13 @@ def looks_bad(host: Column, path: Column) -> Column:
 
 
 def page_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Whether to allow or block every page: the longest rule that fits decides, else its template."""
+    """Whether to allow or block every page: the longest rule that fits decides, else its template.
+
+    Templates learn from the pages that have a label (see LABEL_PARTS) and judge all.
+    """
+    labelled = F.crc32(F.col("page_id").cast("string").cast("binary")) % LABEL_PARTS > 0
     pages = (read_table(spark, table_dir, "pages")
              .select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-             .withColumn("bad", looks_bad(F.col("host"), F.col("path"))))
+             .withColumn("bad", F.when(labelled, looks_bad(F.col("host"), F.col("path")))))
     rule, decided = fitting_rule(F.col("host"), F.col("path"))
     return template_verdicts(pages).select("page_id", "host", "path", rule.alias("rule"), F.coalesce(decided, "verdict").alias("verdict"))
