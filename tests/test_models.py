@@ -58,6 +58,18 @@ def test_auc_with_ties_and_one_class(spark):
     assert one["auc"] is None and one["positives"] == 2
 
 
+def test_auc_equals_comparing_all_pairs(spark):
+    rows = [(float(i % 3 == 0), None if i % 17 == 0 else float(i * 37 % 23), 1.0) for i in range(200)] + [(None, 5.0, 1.0)]
+    row = ml.auc_and_accuracy(spark.createDataFrame(rows, "label double, score double, prediction double"),
+                              "label", "score", "prediction").first()
+    good, bad = ([-math.inf if score is None else score for label, score, _ in rows if label == wanted] for wanted in (1.0, 0.0))
+    pairs = sum((p > q) + 0.5 * (p == q) for p in good for q in bad) / len(good) / len(bad)
+    assert (row["n"], row["positives"]) == (200, len(good)) and math.isclose(row["auc"], pairs, rel_tol=1e-9)
+    empty = ml.auc_and_accuracy(spark.createDataFrame([], "label double, score double, prediction double"),
+                                "label", "score", "prediction").first()
+    assert tuple(empty) == (0, 0, None, None)
+
+
 def test_random_split_law(spark, mid_dir):
     split = models.labelled_random_split(spark, mid_dir)
     n = split.count()

@@ -16,7 +16,7 @@ from pyspark.ml.feature import (HashingTF, Imputer, IndexToString, OneHotEncoder
                                 StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Hashed term space of the text models.
@@ -182,23 +182,21 @@ def term_bucket(token: Column, buckets: int = NUM_TERM_BUCKETS) -> Column:
 def auc_and_accuracy(scored: DataFrame, label: str, score: str, prediction: str) -> DataFrame:
     """One row: n, positives, exact ROC AUC (null when a class is empty) and accuracy.
 
-    The AUC is the Mann-Whitney statistic (ties count one half). Rows are first
-    counted per distinct score (with their correct predictions), so the ordering
-    window that accumulates negatives below each score runs over distinct scores only.
+    Ties count one half; rows without a label are skipped and a null score ranks below all others.
+    Scores are ordered over all tasks, so the number of distinct ones may grow with the table.
     """
-    y = F.col(label)
-    per_score = scored.groupBy(score).agg(
-        F.count_if(y == 1.0).alias("pos"), F.count_if(y != 1.0).alias("neg"),
-        F.count_if(F.col(prediction) == y).alias("correct"))
-    below = F.coalesce(F.sum("neg").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0))
-    totals = per_score.select("pos", "neg", "correct",
-                              (F.col("pos") * (below + 0.5 * F.col("neg"))).alias("u")).agg(
-        F.sum("pos").alias("p"), F.sum("neg").alias("q"), F.sum("correct").alias("correct"), F.sum("u").alias("u"))
-    n = F.col("p") + F.col("q")
-    auc = F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("u") / (F.col("p") * F.col("q")))
-    return totals.select(n.cast("bigint").alias("n"), F.col("p").cast("bigint").alias("positives"),
-                         auc.alias("auc"), (F.col("correct") / n).alias("accuracy"))
+    labelled = scored.where(F.col(label).isNotNull())
+    positive = F.col(label) == 1.0
+    totals = labelled.agg(F.count("*").alias("n"), F.count_if(positive).alias("positives"),
+                          (F.count_if(F.col(prediction) == F.col(label)) / F.nullif(F.count("*"), F.lit(0))).alias("accuracy"))
+    counts = totals.first()
+    auc = None
+    if 0 < counts["positives"] < counts["n"]:
+        ranked = labelled.select(positive.cast("double").alias("label"),
+                                 F.coalesce(F.col(score).cast("double"), F.lit(float("-inf"))).alias("score"))
+        auc = auc_by_evaluator(ranked, "label", "score")
+    return labelled.sparkSession.createDataFrame([(counts["n"], counts["positives"], auc, counts["accuracy"])],
+                                                 "n bigint, positives bigint, auc double, accuracy double")
 
 
 def auc_by_evaluator(scored: DataFrame, label: str, score: str) -> float:
