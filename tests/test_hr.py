@@ -72,6 +72,19 @@ def test_salary_raise_history(spark, request, which):
     assert_same_rows(hr.salary_raise_history(spark, d), d, hr.SALARY_RAISE_HISTORY_SQL)
 
 
+def test_raise_history_of_long_careers(spark, tmp_out):
+    days = [dt.date(1999, 12, 1) + dt.timedelta(days=17 * i % 900) for i in range(300)]
+    rows = [(i % 7 and 1, i % 50, day, day + dt.timedelta(days=i % 40)) for i, day in enumerate(days)] + [(2, 5, days[0], days[0])] * 2
+    spark.createDataFrame(rows, "employee_id bigint, salary int, start_date date, end_date date").write.parquet(f"{tmp_out}/salaries.parquet")
+    got = hr.salary_raise_history(spark, tmp_out).collect()
+    want, last = set(), {}
+    for employee, salary, start, end in sorted(set(rows), key=lambda row: (row[0], row[2], row[3], row[1])):
+        before = last.get(employee)
+        want.add((employee, start, end, salary, *((before[0], salary - before[0], (start - before[1]).days) if before else [None] * 3)))
+        last[employee] = salary, end
+    assert {tuple(row) for row in got} == want and len(got) == len(want)
+
+
 def test_load_exports_quoted_csv(spark, small_dir, tmp_out):
     import glob
     from tidewater.sources.files import write_csv

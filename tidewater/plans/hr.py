@@ -278,15 +278,24 @@ def salary_raise_history(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Exact repeated rows count once and rows without a salary are skipped. Periods are
     ordered by start date (then end date and salary); the first period of an employee
-    has no previous salary, raise or gap.
+    has no previous salary, raise or gap. Periods are ordered within the month they start in,
+    and each month takes over the last period before it, so no employee is one task's work.
     """
-    periods = _salaries(spark, table_dir).filter(F.col("salary").isNotNull()).dropDuplicates()
-    w = Window.partitionBy("employee_id").orderBy("start_date", "end_date", "salary")
-    prev_salary = F.lag("salary").over(w)
-    return periods.select(
-        "employee_id", "start_date", "end_date", "salary", prev_salary.alias("previous_salary"),
-        (F.col("salary") - prev_salary).alias("raise"),
-        F.datediff("start_date", F.lag("end_date").over(w)).alias("gap_days"))
+    start = F.col("start_date")
+    month = F.coalesce(F.year(start) * 12 + F.month(start), F.lit(-1 << 31)).alias("_month")
+    periods = (_salaries(spark, table_dir).filter(F.col("salary").isNotNull()).dropDuplicates()
+               .select("employee_id", "start_date", "end_date", "salary", month))
+    period = F.struct("start_date", "end_date", "salary")
+    months = Window.partitionBy("employee_id").orderBy("_month")
+    before = (periods.groupBy("employee_id", "_month").agg(F.max(period).alias("last"))
+              .select(F.col("employee_id").alias("_employee"), F.col("_month").alias("_start"), F.lag("last").over(months).alias("_before")))
+    within = Window.partitionBy("employee_id", "_month").orderBy("start_date", "end_date", "salary")
+    same = F.col("employee_id").eqNullSafe(F.col("_employee")) & (F.col("_month") == F.col("_start"))
+    previous = F.coalesce("_last", "_before")
+    return (periods.withColumn("_last", F.lag(period).over(within)).join(before, same)
+            .select("employee_id", "start_date", "end_date", "salary", previous["salary"].alias("previous_salary"),
+                    (F.col("salary") - previous["salary"]).alias("raise"),
+                    F.datediff("start_date", previous["end_date"]).alias("gap_days")))
 
 
 MONTHLY_PAYROLL_SQL = """
