@@ -146,3 +146,13 @@ def test_history_of_equal_times_in_two_batches(spark, tmp_out):
         history = restaurants.add_to_history(spark, batch, f"{tmp_out}/history")
     got = sorted((r["restaurant_id"], r["valid_from"], r["name"], r["valid_to"]) for r in history.collect())
     assert got == [("r", at[0], "a", at[5]), ("r", at[5], "b", at[6]), ("r", at[6], "c", None), ("s", at[1], None, None)]
+
+
+def test_equal_new_students_get_different_ids(spark, small_dir):
+    students = spark.read.parquet(f"{small_dir}/students.parquet")
+    new = students.limit(3).withColumn("_id", F.lit(None).cast("string"))
+    named = students.limit(1).withColumn("_id", F.lit("given"))
+    twice = school.insert_students(school.insert_students(students, new.unionByName(new)), new.unionByName(named))
+    ids = [row["_id"] for row in twice.select("_id").collect()]
+    assert len(ids) == len(set(ids)) == students.count() + 10 and None not in ids and "given" in ids
+    assert sorted(ids) == sorted(row["_id"] for row in twice.select("_id").collect())

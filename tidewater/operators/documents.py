@@ -35,8 +35,7 @@ def latest_versions(versions: DataFrame, id_col: str, order: Sequence[str | Colu
 def doc_insert(coll: DataFrame, new: DataFrame, id_col: str, make_id: Callable[[], Column]) -> DataFrame:
     """Append documents; a new document without an id gets ``make_id()``.
 
-    ``make_id`` should be deterministic for a given document (for example a hash of
-    its content), so the generated ids stay the same whenever the result is read.
+    If ``make_id`` is random, store the result before reading it: each reading would make new ids.
     """
     filled = new.withColumn(id_col, F.coalesce(F.col(id_col), make_id()))
     return coll.unionByName(filled.select(*coll.columns), allowMissingColumns=True)

@@ -196,12 +196,14 @@ def early_born_students(spark: SparkSession, table_dir: str,
     return hit.select("_id", "name", "born", F.col(docs._HIT).alias("first"))
 
 
-def content_id(cols: list[str]) -> Column:
-    """A 24-hex-digit id derived from a document's content: stable whenever it is recomputed."""
-    return F.substring(F.sha2(F.to_json(F.struct(*cols)), 256), 1, 24)
+def insert_students(students: DataFrame, new: DataFrame, folder: str | None = None) -> DataFrame:
+    """Append new student documents; a new document without an _id gets a random one of 24 hex digits.
 
-
-def insert_students(students: DataFrame, new: DataFrame) -> DataFrame:
-    """Append new student documents; a new document without an _id gets one from its content."""
-    cols = [c for c in students.columns if c != "_id"]
-    return docs.doc_insert(students, new, "_id", lambda: content_id(cols))
+    Equal documents, also those of an earlier insert, get different ids. The new documents are stored in
+    ``folder`` first, so their ids stay the same whenever the result is read.
+    """
+    spark = students.sparkSession
+    folder = folder or work_path(spark, "new_students")
+    digits = F.replace(F.uuid(), F.lit("-"), F.lit(""))
+    docs.doc_insert(students.limit(0), new, "_id", lambda: F.substring(digits, 9, 24)).write.parquet(folder)
+    return students.unionByName(spark.read.schema(students.schema).parquet(folder))
