@@ -46,6 +46,20 @@ def test_masking_adds_credentials_and_keeps_the_rest(spark):
     assert [masked[i]["text"] for i in range(30, 62)] == texts[30:]
 
 
+def test_names_addresses_and_accounts_are_found(spark):
+    # people, addresses and account numbers made up for the test
+    cases = {
+        "ask Mary Miller today": "ask <person> today", "dear Mr. Brown, hello": "dear <person>, hello",
+        "she lives at 12 Oak Tree Road now": "she lives at <address> now", "er wohnt Lindenstraße 7": "er wohnt <address>",
+        "chez 8, rue de Rivoli": "chez <address>", "IBAN GB82 WEST 1234 5698 7654 32 please": "IBAN <account> please",
+        "pay DE89370400440532013000": "pay <account>", "ref XX12 ABCD 5555 ABCD 777 here": "ref XX12 ABCD 5555 ABCD 777 here",
+        "John ABC-Works sells 20000 Great Way": "John ABC-Works sells 20000 Great Way", "The Other Thing": "The Other Thing",
+    }
+    texts = list(cases) * 20  # labelers are weighed by how often they agree
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {texts[row["doc_id"]]: row["text"] for row in private.mask_personal_data(rows).collect()} == cases
+
+
 def test_overlapping_spans_are_masked_as_one(spark):
     # numbers and addresses made up for the test
     rows = spark.createDataFrame([(1, "to +49 151 12345678.jane@x.org, b@c.de")], "doc_id long, text string")

@@ -22,12 +22,42 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",  # a shorter run of digits has no part that is long enough
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Common given names in English, German, French and Spanish.
+GIVEN_NAMES = ("Alexander|Alice|Ana|Andrea|Andrew|Anna|Anne|Antonio|Barbara|Carlos|Carmen|Catherine|Charles|Claire|Daniel|David|"
+               "Elizabeth|Emily|Emma|Eva|Fernando|Francisco|François|George|Hans|Helen|Isabel|Jacques|James|Jean|Jennifer|Jessica|"
+               "Jorge|José|John|Joseph|Juan|Julia|Jürgen|Karen|Karl|Klaus|Laura|Linda|Lucía|Luis|Manuel|María|Marie|Mary|Michael|"
+               "Michel|Miguel|Monika|Nicolas|Patricia|Paul|Peter|Petra|Philippe|Pierre|Richard|Robert|Sabine|Sarah|Sophie|Stefan|"
+               "Stephen|Susan|Thomas|Ursula|William|Wolfgang")
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
+#: Countries with international bank account numbers.
+ACCOUNT_COUNTRIES = "AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IS|IT|LI|LT|LU|LV|MC|MT|NL|NO|PL|PT|RO|SE|SI|SK|SM"
+_NAME = r"\p{Lu}[\p{L}'-]++"
 #: Wider patterns; the labelers decide about their matches.
 CANDIDATES = {
     "number": r"(?<![0-9A-Za-z+])\(?[0-9][0-9().\x20/-]{4,}[0-9]",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Za-z]*[0-9])[0-9A-Za-z]{12,}+",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]){11,30}+(?![0-9A-Za-z])",
+    "address": (rf"(?<![0-9\p{{L}}])(?:[0-9]{{1,5}}[A-Za-z]?\x20(?:{_NAME}\x20){{1,3}}?"
+                r"(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Court|Square)"
+                rf"|[0-9]{{1,5}},?\x20(?:rue|avenue|boulevard|place)\x20(?:d[eu]s?\x20|de\x20la\x20)?{_NAME}"
+                r"|\p{Lu}\p{Ll}{2,20}(?:straße|strasse|weg|platz|allee|gasse)\x20[0-9]{1,5}[a-z]?"
+                rf"|(?:Calle|Avenida|Plaza)\x20(?:de\x20(?:la\x20)?)?{_NAME},?\x20[0-9]{{1,5}})(?![0-9\p{{L}}])"),
+    "person": rf"(?<!\p{{L}})(?:(?:{TITLES})\.?|{GIVEN_NAMES})\x20{_NAME}(?:\x20{_NAME})?",
 }
-#: A labeler votes on the candidate (value) or on up to 24 characters before it (before).
+
+
+def _passes_mod97(match: Column) -> Column:
+    """Whether the check digits of an international bank account number are right."""
+    code = F.replace(match["value"], F.lit(" "), F.lit(""))
+
+    def add(total: Column, i: Column) -> Column:  # the first four characters count last; A is 10, B is 11
+        sign = F.ascii(F.substring(code, (i + 3) % F.length(code) + 1, F.lit(1)))
+        return F.when(sign < 65, total * 10 + sign - 48).otherwise(total * 100 + sign - 55) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(code)), F.lit(0), add) == 1
+
+
+#: A labeler votes on the candidate (value) or on up to 24 characters before it (before), by a pattern or a function.
 LABELERS = {
     "number": {
         "shape": ("value", r"^\(?0?[0-9]{2,4}\)?[\x20./-][0-9]{3,4}[\x20./-]?[0-9]{3,4}$"),
@@ -39,6 +69,21 @@ LABELERS = {
         "names": ("before", r"(?i)(?:password|passwd|pwd|token|secret|api.?key|access.?key|bearer)"),
         "context": ("before", r"[=:]\s*[\"']?$"),
     },
+    "account": {
+        "shape": _passes_mod97,
+        "names": ("value", f"^(?:{ACCOUNT_COUNTRIES})"),
+        "context": ("before", r"(?i)\b(?:iban|account|bank|konto|compte|cuenta)\b"),
+    },
+    "address": {
+        "shape": ("value", r"(?<![0-9])[1-9][0-9]{0,3}(?![0-9])"),
+        "names": ("value", r"(?i)street|road|avenue|lane|drive|boulevard|rue|stra(?:ß|ss)e|weg|platz|allee|gasse|calle|avenida|plaza"),
+        "context": ("before", r"(?i)(?:\b(?:at|address|lives?|adresse|wohnt|habite|dirección|vive)\b\W*(?:in|at|au|en)?\W*|:\s*)$"),
+    },
+    "person": {
+        "shape": ("value", r"^\p{Lu}\p{Ll}+\.?(?:\x20\p{Lu}\p{Ll}+){1,2}$"),
+        "names": ("value", f"^(?:{TITLES}|{GIVEN_NAMES})"),  # how candidates are found, so all have this vote
+        "context": ("before", r"(?i)\b(?:name|dear|contact|signed|regards|by|called)\b\W*(?:is\W+)?$"),
+    },
 }
 #: Matches whose places are added up in one list.
 BLOCK = 1024
@@ -121,6 +166,7 @@ def with_matches(documents: DataFrame) -> DataFrame:
     """Add ``_base``, the spans of the fixed patterns, and ``_open``, the candidates with their votes and features."""
     text = F.coalesce("text", F.lit(""))
     sign = {"email": text.contains("@"), "phone": text.contains("+")}
+    sign["person"] = text.rlike(CANDIDATES["person"])
     frame = documents.withColumn("_digits", text.rlike("[0-9]"))
     none = F.array().cast(f"array<{_MATCH}>")
     frame = frame.withColumns({f"_{kind}": F.when(sign.get(kind, F.col("_digits")), _matches(text, pattern)).otherwise(none)
@@ -130,7 +176,8 @@ def with_matches(documents: DataFrame) -> DataFrame:
 
     def described(kind: str):
         def describe(match: Column) -> Column:
-            votes = F.concat(*(F.when(match[part].rlike(pattern), "1").otherwise("0") for part, pattern in LABELERS[kind].values()))
+            votes = F.concat(*(F.when(labeler(match) if callable(labeler) else match[labeler[0]].rlike(labeler[1]), "1").otherwise("0")
+                               for labeler in LABELERS[kind].values()))
             length = F.length(match["value"])
             digits = F.length(F.regexp_replace(match["value"], "[^0-9]", ""))
             features = F.array(F.concat(F.lit("votes "), votes), F.concat(F.lit("length "), F.least(F.floor(length / 4), F.lit(12)).cast("string")),
