@@ -70,9 +70,17 @@ def _cell(bits: Column, width: int) -> Column:
 
 
 def _in_cells(prints: DataFrame, width: int) -> DataFrame:
-    """Each fingerprint in its own cell and in those one step away, where one flipped bit would put it."""
-    cells = F.array_distinct(F.transform(_longs(_FLIPS), lambda flip: _cell(F.col("bits").bitwiseXOR(flip), width)))
-    return prints.select("node", "bits", F.explode(cells).alias("cell"))
+    """Each fingerprint in its own cell and in those one step away, where one flipped bit would put it.
+
+    Equal bits of a segment lead to the same cell, so only the lowest one and the lowest zero are flipped.
+    """
+    lower = [sum(1 << j for j in range(i - i % width, i)) for i in range(64)]
+    flips = F.array(*(F.struct(F.lit(flip).cast("long").alias("bit"), F.lit(below).cast("long").alias("lower"))
+                      for flip, below in zip(_FLIPS, [0, *lower])))
+    bit, below = F.col("flip.bit"), F.col("flip.lower")
+    is_lowest = F.col("bits").bitwiseAND(below) == F.when(F.col("bits").bitwiseAND(bit) == 0, below).otherwise(0)
+    return (prints.select("node", "bits", F.explode(flips).alias("flip")).where(is_lowest)
+            .select("node", "bits", _cell(F.col("bits").bitwiseXOR(bit), width).alias("cell")))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
