@@ -36,13 +36,13 @@ _NAME = r"\p{Lu}[\p{L}'-]++"
 CANDIDATES = {
     "number": r"(?<![0-9A-Za-z+])\(?[0-9][0-9().\x20/-]{4,}[0-9]",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Za-z]*[0-9])[0-9A-Za-z]{12,}+",
-    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]){11,30}+(?![0-9A-Za-z])",
-    "address": (rf"(?<![0-9\p{{L}}])(?:[0-9]{{1,5}}[A-Za-z]?\x20(?:{_NAME}\x20){{1,3}}?"
+    "account": r"(?=[A-Z]{2}[0-9])(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]){11,30}+(?![0-9A-Za-z])",
+    "address": (rf"(?=[0-9\p{{Lu}}])(?<![0-9\p{{L}}])(?:[0-9]{{1,5}}[A-Za-z]?\x20(?:{_NAME}\x20){{1,3}}?"
                 r"(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Court|Square)"
                 rf"|[0-9]{{1,5}},?\x20(?:rue|avenue|boulevard|place)\x20(?:d[eu]s?\x20|de\x20la\x20)?{_NAME}"
                 r"|\p{Lu}\p{Ll}{2,20}(?:straße|strasse|weg|platz|allee|gasse)\x20[0-9]{1,5}[a-z]?"
                 rf"|(?:Calle|Avenida|Plaza)\x20(?:de\x20(?:la\x20)?)?{_NAME},?\x20[0-9]{{1,5}})(?![0-9\p{{L}}])"),
-    "person": rf"(?<!\p{{L}})(?:(?:{TITLES})\.?|{GIVEN_NAMES})\x20{_NAME}(?:\x20{_NAME})?",
+    "person": rf"(?=[A-Z])(?<!\p{{L}})(?:(?:{TITLES})\.?|{GIVEN_NAMES})\x20{_NAME}(?:\x20{_NAME})?",
 }
 
 
@@ -166,7 +166,7 @@ def with_matches(documents: DataFrame) -> DataFrame:
     """Add ``_base``, the spans of the fixed patterns, and ``_open``, the candidates with their votes and features."""
     text = F.coalesce("text", F.lit(""))
     sign = {"email": text.contains("@"), "phone": text.contains("+")}
-    sign["person"] = text.rlike(CANDIDATES["person"])
+    sign |= {kind: text.rlike(CANDIDATES[kind]) for kind in ("account", "address", "person")}  # rare, and cheaper to look for than to place
     frame = documents.withColumn("_digits", text.rlike("[0-9]"))
     none = F.array().cast(f"array<{_MATCH}>")
     frame = frame.withColumns({f"_{kind}": F.when(sign.get(kind, F.col("_digits")), _matches(text, pattern)).otherwise(none)
