@@ -165,11 +165,11 @@ def _spans(kind: str, matches: Column) -> Column:
 def with_matches(documents: DataFrame) -> DataFrame:
     """Add ``_base``, the spans of the fixed patterns, and ``_open``, the candidates with their votes and features."""
     text = F.coalesce("text", F.lit(""))
-    sign = {"email": text.contains("@"), "phone": text.contains("+")}
-    sign |= {kind: text.rlike(CANDIDATES[kind]) for kind in ("account", "address", "person")}  # rare, and cheaper to look for than to place
+    sign = {"email": text.contains("@"), "phone": text.contains("+"), "person": F.lit(True)}
     frame = documents.withColumn("_digits", text.rlike("[0-9]"))
     none = F.array().cast(f"array<{_MATCH}>")
-    frame = frame.withColumns({f"_{kind}": F.when(sign.get(kind, F.col("_digits")), _matches(text, pattern)).otherwise(none)
+    # most texts have no match of a kind; looking for one first spares copies of the text
+    frame = frame.withColumns({f"_{kind}": F.when(sign.get(kind, F.col("_digits")) & text.rlike(pattern), _matches(text, pattern)).otherwise(none)
                                for kind, pattern in (PATTERNS | CANDIDATES).items()})
     base = F.concat(*(_spans(kind, F.filter(f"_{kind}", _only(_is_valid, kind))) for kind in PATTERNS))
     frame = frame.withColumn("_base", base)
