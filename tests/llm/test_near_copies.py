@@ -4,7 +4,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tidewater.llm import neighbours, simhash
-from tidewater.llm.common import components
+from tidewater.llm.common import components, saved
 
 
 def groups_of(ids, linked):
@@ -53,6 +53,12 @@ def test_fingerprint_groups_equal_brute_force(spark, monkeypatch, crowded, max_b
     assert {i: found.get(i, i) for i in ids} == groups_of(ids, linked)
 
 
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    prints = saved(spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("bits")), "prints")
+    plan = simhash.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(5, None, 0), (4, "", 0), (4, "", 0), (9, "a b c d", 1), (8, "A  b c d", 1), (7, "x " * 200_000, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")

@@ -96,6 +96,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     on to a grid with segments half as long. In the finest grid a segment is one bit and a
     cell one fingerprint: at most 65 can share it, and all of them are close to it. Linking those
     to their smallest node gives the same groups without comparing pairs.
+
+    Each fingerprint enters some 30 cells, which Spark's size estimate does not count. Left to
+    itself it would collect them all on the driver to broadcast them, so both sides are shuffled.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
@@ -107,7 +110,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         calm = cells.join(crowded, "cell", "left_anti") if has_crowds else cells
         a, b = calm.alias("a"), calm.alias("b")
         near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits
-        found.append(a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.node") < F.col("b.node")) & near)
+        found.append(a.join(b.hint("merge"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.node") < F.col("b.node")) & near)
                      .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
         if not has_crowds:
             return reduce(DataFrame.unionByName, found)
