@@ -43,3 +43,27 @@ def test_images_keep_decodable_files(spark, tmp_out):
         fh.write(io.BytesIO(b"made-up bytes that are not an image").getvalue())
     got = {os.path.basename(r["origin"]): (r["width"], r["height"]) for r in read_images(spark, tmp_out).collect()}
     assert got == sizes
+
+
+def test_image_sizes_equal_those_of_the_decoder(spark, tmp_out):
+    jvm = spark._jvm
+    kinds = {"png": 5, "jpg": 5, "gif": 5, "bmp": 5, "tiff": 5, "wbmp": 12}  # Java's image types: colour, black and white
+    for kind, colours in kinds.items():
+        for width, height in ((300, 7), (2, 131)):
+            picture = jvm.java.awt.image.BufferedImage(width, height, colours)
+            assert jvm.javax.imageio.ImageIO.write(picture, kind, jvm.java.io.File(os.path.join(tmp_out, f"{width} {kind}.{kind}")))
+    cut = _png(90, 80)[:60]  # made up: a sound header, but pixels that cannot be decoded
+    with open(os.path.join(tmp_out, "cut#1.png"), "wb") as fh:
+        fh.write(cut)
+    for drop_invalid in (True, False):
+        source = spark.read.format("image").option("dropInvalid", drop_invalid).load(tmp_out)
+        expected = sorted(source.select("image.origin", "image.height", "image.width").collect())
+        assert len(expected) == 2 * len(kinds) + (not drop_invalid)
+        assert sorted(read_images(spark, tmp_out, drop_invalid).collect()) == expected
+
+
+def test_images_are_checked_without_building_rows_of_pixels(spark, tmp_out):
+    with open(os.path.join(tmp_out, "a.png"), "wb") as fh:
+        fh.write(_png(3, 2))
+    plan = read_images(spark, tmp_out)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan image" in plan and "image#" not in plan
