@@ -2,8 +2,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewater.operators.spatial import EARTH_RADIUS, neighbours_within
+from tidewater.operators.spatial import EARTH_RADIUS, _cells_in_reach, neighbours_within
 from tidewater.plans import restaurants
 
 
@@ -39,6 +40,35 @@ def test_neighbours_equal_brute_force(spark, max_comparisons):
             for row in got} == brute_force(rows, 500.0)
 
 
+def test_spots_look_only_into_cells_in_reach(spark):
+    pick = random.Random(5)
+    spots = spark.createDataFrame([[i, *[pick.uniform(-40, 40) for _ in "xyz"]] for i in range(200)], "spot long, x double, y double, z double")
+    reached = {}
+    for row in _cells_in_reach(spots, 20.0, 9.0, "cell").collect():
+        reached.setdefault(row["spot"], set()).add(tuple(row["cell"]))
+    assert max(map(len, reached.values())) <= 8
+    for row in spots.collect():
+        for _ in range(50):  # places within reach lie in those cells
+            place = [row[axis] + pick.uniform(-9, 9) for axis in "xyz"]
+            assert tuple(math.floor(value / 20) for value in place) in reached[row["spot"]]
+
+
+def test_points_are_worked_out_once_and_odd_rows_stay(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        worked_out.add(1)
+        return row
+
+    rows = [(1, "a", 5.0, 5.0), (1, "a", 5.0, 5.0), (2, "a", 5.001, 5.0), (3, None, 5.0, 5.0), (4, None, 5.0, 5.0), (5, "", 5.0, 5.0)]
+    schema = "id long, kind string, lon double, lat double"
+    points = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema)
+    got = neighbours_within(points, "kind", "lon", "lat", 500.0).select("id", "neighbours", F.round("nearest_m").alias("m")).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 2, 0.0), (1, 2, 0.0), (2, 2, 111.0), (3, 0, None), (4, 0, None), (5, 0, None)]
+    assert worked_out.value == len(rows)
+    assert neighbours_within(spark.createDataFrame([], schema), "kind", "lon", "lat", 500.0).collect() == []
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_restaurant_competition(spark, request, which):
     d = request.getfixturevalue(which)

@@ -46,12 +46,62 @@ def _around(cell: str) -> Column:
                                for step in steps]))
 
 
+def _cells_in_reach(spots: DataFrame, edge: float, reach: float, name: str) -> DataFrame:
+    """Each spot once for every cell that may hold something at most ``reach`` away from it; the cell is column ``name``."""
+    for axis in _AXES:
+        first, last = F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge)
+        spots = spots.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+    return spots.withColumn(name, F.struct(*[F.col(f"_{axis}").alias(axis) for axis in _AXES])).drop(*[f"_{axis}" for axis in _AXES])
+
+
+def _in_reach(cell: str, edge: float, reach: float) -> Column:
+    """Whether some part of a cell is at most ``reach`` away from a row's x, y and z."""
+    apart = [F.greatest(F.col(f"{cell}.{axis}") * edge - F.col(axis), F.col(axis) - (F.col(f"{cell}.{axis}") + 1) * edge, F.lit(0.0))
+             for axis in _AXES]
+    return sum(gap * gap for gap in apart) <= reach ** 2
+
+
 def _distance(a: str, b: str) -> Column:
     return great_circle(*[F.col(f"{side}.{part}") for side in (a, b) for part in ("lon", "lat")])
 
 
-def _counts(spots: DataFrame, chord: float, radius: float, max_comparisons: int) -> DataFrame:
-    """(spot, near): points within the radius of each spot, its own included; a spot may have several rows."""
+def _nearest(seekers: DataFrame, spots: DataFrame, chord: float, radius: float, max_comparisons: int) -> DataFrame:
+    """(spot, nearest_m): distance from each seeker, itself one of the spots, to the nearest other spot within the radius.
+
+    Starts with a reach so short that no cell of twice that length is crowded. A spot that finds no other one
+    goes on with twice the reach. Few such spots fit into one cell, so crowds are never compared with each other.
+    """
+    reaches = [chord]
+    while reaches[-1] > MARGIN:
+        most = spots.groupBy("kind", _cell(2 * reaches[-1])).count().agg(F.max("count")).first()[0] or 0
+        if most ** 2 <= max_comparisons:
+            break
+        reaches.append(reaches[-1] / 2)
+    found, left = [], seekers
+    for reach in reversed(reaches):
+        edge = 2 * reach  # so that a spot reaches two cells in each direction at most
+        others = spots.select("kind", _cell(edge).alias("near"), F.struct("lon", "lat").alias("b"), F.col("spot").alias("other"))
+        looking = _cells_in_reach(left, edge, reach + MARGIN, "near").select("kind", "near", "spot", F.struct("lon", "lat").alias("a"))
+        hits = (looking.join(others, ["kind", "near"]).where("spot <> other")
+                .groupBy("spot").agg(F.min(_distance("a", "b")).alias("nearest_m")))
+        if reach == chord:
+            found.append(hits.where(F.col("nearest_m") <= radius))
+        else:
+            hits = _stored(hits.where(F.col("nearest_m") <= reach - MARGIN), "nearest-spots")
+            found.append(hits)
+            left = _stored(left.join(hits, "spot", "left_anti"), "lonely-spots")
+    nearest = found[0]
+    for more in found[1:]:
+        nearest = nearest.unionByName(more)
+    return nearest
+
+
+def _near(spots: DataFrame, chord: float, radius: float, max_comparisons: int) -> DataFrame:
+    """(spot, near, nearest_m): points within the radius of each spot, its own included, and the distance to the nearest other spot.
+
+    A spot may have several rows: their sum and their least distance count. Where spots are compared one by one,
+    that yields the nearest as well, so only spots in crowded places look for it apart.
+    """
     def cells(edge: float) -> DataFrame:
         return spots.groupBy("kind", _cell(edge).alias("cell")).agg(F.count("*").alias("spots"), F.sum("points").alias("points"))
 
@@ -71,15 +121,21 @@ def _counts(spots: DataFrame, chord: float, radius: float, max_comparisons: int)
             "step", F.when(within, "count").when(many, "split").otherwise("compare")), "cell-pairs")
         placed = spots.withColumn("cell_a", _cell(edge))
         counted = pairs.where("step = 'count'").groupBy("kind", "cell_a").agg(F.sum("points_b").alias("near"))
-        found.append(placed.join(counted, ["kind", "cell_a"]).select("spot", "near"))
+        found.append(placed.join(counted, ["kind", "cell_a"]).select("spot", "near", F.lit(None).cast("double").alias("nearest_m")))
         others = spots.select("kind", _cell(edge).alias("cell_b"), F.struct("lon", "lat").alias("b"), F.col("points").alias("near"))
         compared = (pairs.where("step = 'compare'").select("kind", "cell_a", "cell_b")
-                    .join(placed.select("kind", "cell_a", "spot", F.struct("lon", "lat").alias("a")), ["kind", "cell_a"])
+                    .join(placed.select("kind", "cell_a", "spot", F.struct("lon", "lat").alias("a"), *_AXES), ["kind", "cell_a"])
+                    .where(_in_reach("cell_b", edge, chord + MARGIN)).select("kind", "cell_b", "spot", "a")
                     .join(others, ["kind", "cell_b"]).where(_distance("a", "b") <= radius))
-        found.append(compared.groupBy("spot").agg(F.sum("near").alias("near")))
+        found.append(compared.groupBy("spot").agg(
+            F.sum("near").alias("near"), F.min(F.when(F.col("a") != F.col("b"), _distance("a", "b"))).alias("nearest_m")))
         crowded = pairs.where("step = 'split'").select("kind", "cell_a", "cell_b")
         if crowded.isEmpty():
             break
+        if edge == chord:
+            seekers = placed.join(crowded, ["kind", "cell_a"], "left_semi").select(*spots.columns)
+            nearest = _nearest(seekers, spots, chord, radius, max_comparisons)
+            found.append(nearest.select("spot", F.lit(0).cast("bigint").alias("near"), "nearest_m"))
         edge /= 2
         parts = cells(edge)
         parent = F.struct(*[F.floor(F.col(f"cell.{axis}") / 2).alias(axis) for axis in _AXES])
@@ -92,36 +148,6 @@ def _counts(spots: DataFrame, chord: float, radius: float, max_comparisons: int)
     return counts
 
 
-def _nearest(spots: DataFrame, chord: float, radius: float, max_comparisons: int) -> DataFrame:
-    """(spot, nearest_m): distance to the nearest other spot within the radius.
-
-    Starts with cells so small that none is crowded. A spot that finds no other one within a cell's
-    length goes on to cells of twice the size. Few such spots fit into one cell, so crowds are never compared with each other.
-    """
-    edges = [chord]
-    while edges[-1] > MARGIN:
-        most = spots.groupBy("kind", _cell(edges[-1])).count().agg(F.max("count")).first()[0] or 0
-        if most ** 2 <= max_comparisons:
-            break
-        edges.append(edges[-1] / 2)
-    found, left = [], spots
-    for edge in reversed(edges):
-        others = spots.select("kind", _cell(edge).alias("near"), F.struct("lon", "lat").alias("b"), F.col("spot").alias("other"))
-        seekers = left.select("kind", "spot", F.struct("lon", "lat").alias("a"), _cell(edge).alias("cell"))
-        hits = (seekers.withColumn("near", _around("cell")).join(others, ["kind", "near"]).where("spot <> other")
-                .groupBy("spot").agg(F.min(_distance("a", "b")).alias("nearest_m")))
-        if edge == chord:
-            found.append(hits.where(F.col("nearest_m") <= radius))
-        else:
-            hits = _stored(hits.where(F.col("nearest_m") <= edge - MARGIN), "nearest-spots")
-            found.append(hits)
-            left = _stored(left.join(hits, "spot", "left_anti"), "lonely-spots")
-    nearest = found[0]
-    for more in found[1:]:
-        nearest = nearest.unionByName(more)
-    return nearest
-
-
 def neighbours_within(points: DataFrame, kind: str, lon: str, lat: str, radius: float,
                       max_comparisons: int = MAX_COMPARISONS) -> DataFrame:
     """``points`` with the number of others of the same kind within ``radius`` metres, and the distance to the nearest.
@@ -133,15 +159,16 @@ def neighbours_within(points: DataFrame, kind: str, lon: str, lat: str, radius:
     if not 0 < radius <= EARTH_RADIUS * math.pi / 2:
         raise ValueError("radius must be positive and at most a quarter of the circumference")
     chord = 2 * EARTH_RADIUS * math.sin(radius / (2 * EARTH_RADIUS))
+    points = _stored(points, "points")  # read twice; what they come from may be costly
     place = [F.col(kind).alias("kind"), F.col(lon).cast("double").alias("lon"), F.col(lat).cast("double").alias("lat")]
     flat = EARTH_RADIUS * F.cos(F.radians("lat"))
     spots = _stored(
         points.where(F.col(kind).isNotNull()).groupBy(*place).agg(F.count("*").alias("points"))
         .select("*", F.monotonically_increasing_id().alias("spot"), (flat * F.cos(F.radians("lon"))).alias("x"),
                 (flat * F.sin(F.radians("lon"))).alias("y"), (EARTH_RADIUS * F.sin(F.radians("lat"))).alias("z")), "spots")
-    counts = _counts(spots, chord, radius, max_comparisons).groupBy("spot").agg(F.sum("near").alias("near"))
-    nearest = _nearest(spots, chord, radius, max_comparisons)
-    found = spots.join(counts, "spot").join(nearest, "spot", "left").select(
+    near = (_near(spots, chord, radius, max_comparisons).groupBy("spot")
+            .agg(F.sum("near").alias("near"), F.min("nearest_m").alias("nearest_m")))
+    found = spots.join(near, "spot").select(
         F.struct("kind", "lon", "lat").alias("_place"), F.struct(
             (F.col("near") - 1).alias("neighbours"),
             F.when(F.col("points") > 1, 0.0).otherwise(F.col("nearest_m")).alias("nearest_m")).alias("_found"))
