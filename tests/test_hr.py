@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -112,3 +113,41 @@ def test_loaded_tables_keep_line_breaks(spark, tmp_out):
     name = f"staff_{uuid.uuid4().hex[:8]}"
     hr.load_text_table(spark, name, hr.EMPLOYEE_SCHEMA, f"{tmp_out}/source", f"{tmp_out}/table")
     assert sorted(spark.table(name).collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize("longest", [400, 3000])
+def test_paid_periods_equal_a_look_at_every_month(spark, longest):
+    pick = random.Random(longest)
+    rows = []
+    for employee in range(40):
+        for _ in range(pick.randrange(1, 7)):
+            start = dt.date(2000, 1, 1) + dt.timedelta(days=pick.randrange(2500))
+            end = pick.choice([start + dt.timedelta(days=pick.randrange(-20, longest)), hr.CURRENT_END, None])
+            rows += [(employee, pick.choice([None, 10, 20, 30]), pick.choice([start, start.replace(day=1)]), end)] * pick.choice([1, 1, 2])
+    until = max(row[2] for row in rows)
+    want = {}
+    for month in (dt.date(2000 + i // 12, i % 12 + 1, 1) for i in range(12 * 8)):
+        for employee, salary, start, end in rows:
+            if salary is not None and start <= month <= min(end or until, until):
+                want[employee, month] = max(want.get((employee, month), (start, 0)), (start, salary))
+    got = []
+    for row in hr.paid_periods(spark.createDataFrame(rows, hr.SALARY_SCHEMA), until).collect():
+        months = range(row["first"].year * 12 + row["first"].month - 1, row["last"].year * 12 + row["last"].month)
+        got += [((row["employee_id"], dt.date(i // 12, i % 12 + 1, 1)), row["salary"]) for i in months]
+    assert sorted(got) == sorted((key, salary) for key, (_, salary) in want.items())
+
+
+def test_consecutive_periods_are_not_laid_out_by_month(spark):
+    rows = [(i, 100 + year, dt.date(year, 5, 1), dt.date(year + 1, 5, 1)) for i in range(3) for year in range(1990, 2000)]
+    salaries = spark.createDataFrame(rows + rows, hr.SALARY_SCHEMA)
+    assert hr.paid_periods(salaries, dt.date(2005, 1, 1)).count() == len(rows)
+
+
+def test_payroll_of_repeated_and_unknown_employees(spark, tmp_out):
+    employees = [(1, None, "a", "b", "F", None), (2, None, "c", "d", None, None), (2, None, "c", "d", None, None)]
+    salaries = [(1, 10, dt.date(2000, 1, 1), None), (2, 20, dt.date(2000, 1, 5), dt.date(2000, 2, 1)), (3, 5, dt.date(2000, 2, 2), None),
+                (None, 7, dt.date(2000, 1, 1), None), (1, 40, None, None)]
+    spark.createDataFrame(employees, hr.EMPLOYEE_SCHEMA).write.parquet(f"{tmp_out}/employees.parquet")
+    spark.createDataFrame(salaries, hr.SALARY_SCHEMA).write.parquet(f"{tmp_out}/salaries.parquet")
+    assert sorted(map(tuple, hr.monthly_payroll(spark, tmp_out).collect()), key=str) == [
+        (dt.date(2000, 1, 1), "F", 1, 10, 10.0), (dt.date(2000, 2, 1), "F", 1, 10, 10.0), (dt.date(2000, 2, 1), None, 2, 40, 20.0)]

monthly_payroll: keep salary periods whole until they are added up

Symptom: monthly_payroll shuffles far more than it reads.
Evidence: Each salary period was laid out into a row per month before the shuffles: 241,000 salary rows became 10.4 million, which were sorted and sent twice.
Fix: Each employee's periods are cut where the next one starts, so they no longer overlap. Salaries paid over the same months are added up per gender, and only these sums are laid out by month. Employees with a period that outlasts a later one are still settled month by month. No table is broadcast by force.
Effect: at 1 GB of input CPU 521 -> 169 s, shuffle 1.79 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 705 -> 295 MB; at 6 GB of input CPU 3207 -> 242 s, shuffle 23.14 -> 0.78 GB, spill 9.31 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 131 -> 7 s, peak JVM execution memory of a task 3053 -> 583 MB; with hot keys, at 1 GB of input CPU 548 -> 121 s, shuffle 1.45 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 705 -> 277 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -310,21 +310,46 @@ MONTHLY_PAYROLL_SQL = """
     FROM paid JOIN employees USING (employee_id) GROUP BY 1, 2"""
 
 
+def paid_periods(salaries: DataFrame, until: dt.date | None) -> DataFrame:
+    """(employee_id, first, last, salary): the months up to ``until`` on whose first day each employee gets a salary.
+
+    The rows of an employee never overlap: where several periods cover a day, the latest start wins, then the
+    highest salary. Periods over the same months are combined first, so an employee has few, however many rows there are.
+    Each then ends where the next one starts. Only employees with a period that goes on after a
+    later one has ended are settled month by month.
+    """
+    first = F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1)
+    last = F.trunc(F.least(F.col("end_date"), F.lit(until).cast("date")), "month")
+    periods = (salaries.where("salary IS NOT NULL")
+               .select("employee_id", first.alias("first"), last.alias("last"), F.struct("start_date", "salary").alias("latest"))
+               .where("first <= last").groupBy("employee_id", "first", "last").agg(F.max("latest").alias("latest")))
+    employee = Window.partitionBy("employee_id")
+    following = F.lead(F.struct("first", "last")).over(employee.orderBy("latest", "last"))
+    periods = periods.withColumn("next", following).withColumn(
+        "nested", F.max(F.coalesce(F.col("last") > F.col("next.last"), F.lit(False))).over(employee))
+    in_turn = (periods.where("NOT nested").withColumn("last", F.least("last", F.add_months("next.first", -1)))
+               .where("first <= last").select("employee_id", "first", "last", "latest.salary"))
+    by_month = (periods.where("nested").select("employee_id", "latest", _months("first", "last").alias("month"))
+                .groupBy("employee_id", "month").agg(F.max("latest").alias("latest"))
+                .select("employee_id", F.col("month").alias("first"), F.col("month").alias("last"), "latest.salary"))
+    return in_turn.unionByName(by_month)
+
+
+def _months(first: str, last: str) -> Column:
+    return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+
+
 def monthly_payroll(spark: SparkSession, table_dir: str) -> DataFrame:
     """Paid employees, payroll and mean salary per gender on the first day of every month.
 
-    Months run from the earliest to the latest start of a salary period. Each period is
-    laid out over the months it covers; where several cover a day, the latest start wins,
-    then the highest salary. That choice is an aggregate, combined before the shuffle.
+    Months run from the earliest to the latest start of a salary period. Salaries paid over the same
+    months are added up before they are laid out by month, so that work does not grow with the register.
     """
     salaries = _salaries(spark, table_dir)
-    span = salaries.agg(F.min("start_date").alias("lo"), F.max("start_date").alias("hi")).first()
-    first = F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1)
-    last = F.trunc(F.least(F.col("end_date"), F.lit(span["hi"]).cast("date")), "month")
-    months = F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-    paid = (salaries.where("salary IS NOT NULL").select("employee_id", "start_date", "salary", months.alias("month"))
-            .groupBy("month", "employee_id").agg(F.max(F.struct("start_date", "salary")).alias("latest")))
-    return (paid.join(_employees(spark, table_dir).select("employee_id", "gender"), "employee_id")
+    latest_start = salaries.agg(F.max("start_date")).first()[0]
+    paid = (paid_periods(salaries, latest_start).join(_employees(spark, table_dir).select("employee_id", "gender"), "employee_id")
+            .groupBy("gender", "first", "last").agg(F.count("*").alias("employees"), F.sum("salary").alias("payroll")))
+    return (paid.select("gender", "employees", "payroll", _months("first", "last").alias("month"))
             .groupBy("month", "gender").agg(
-                F.count("*").alias("employees"), F.sum("latest.salary").alias("payroll"),
-                F.avg("latest.salary").alias("mean_salary")))
+                F.sum("employees").alias("employees"), F.sum("payroll").alias("payroll"),
+                (F.sum("payroll") / F.sum("employees")).alias("mean_salary")))
