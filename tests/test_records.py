@@ -71,6 +71,28 @@ def test_unclosed_quotes_and_quotes_inside_fields(spark, tmp_out, tiny_splits):
     assert sorted(got) == sorted(lines[:4] + ["\n".join(lines[5:])])
 
 
+def test_whole_files_are_read_once(spark, tmp_out):
+    # deliberately malformed lines, made up for the test
+    texts = {"a": 'id,b\n1,"x\ny"\n\n2,"never closed\n3,z\n', "b": 'id,b\r\n4,w\r\n', "c": ""}
+    for name, text in texts.items():
+        with open(f"{tmp_out}/{name}.csv", "w", newline="") as file:
+            file.write(text)
+    settings = "spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes"
+    before = [spark.conf.get(name, None) for name in settings]
+    for name, value in zip(settings, ("1", "4194304")):
+        spark.conf.set(name, value)
+    try:
+        spark.sparkContext.setJobGroup("records", "plan the records")
+        records = csv_records(spark, tmp_out)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("records")
+        assert sorted(map(tuple, records.collect())) == [
+            (False, '1,"x\ny"'), (False, '2,"never closed\n3,z'), (False, "4,w"), (True, "id,b"), (True, "id,b")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in zip(settings, before):
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_fields_of_long_quoted_values(spark):
     texts = ['a,"b,c",d', '"' + 'x"",' * 50_000 + '",2', "", 'p"q,r"s', '"a\n,b"']
     rows = spark.createDataFrame([(text,) for text in texts], "record string")

@@ -1,7 +1,7 @@
 """Records of CSV files that are split among tasks, with quoted line breaks kept whole.
 
 A task that starts in the middle of a file cannot tell whether its first line lies inside a
-quoted value. So the files are read twice. The first pass notes, for each split, what state it
+quoted value. So files that are split are read twice. The first pass notes, for each split, what state it
 ends in for either state it may start in; carrying that from split to split gives the state at
 the start of each. The second pass joins the lines of each record.
 """
@@ -95,6 +95,11 @@ def _joined_lines(batches: Iterable[pa.RecordBatch], inside_at_start) -> Iterato
         yield split, [b"\n".join(waiting)], first, True
 
 
+def _split_among_tasks(lines: DataFrame) -> bool:
+    """Whether any file of a plain scan is cut into several pieces; only plans the scan."""
+    return any(piece.start() > 0 for task in lines._jdf.queryExecution().toRdd().partitions() for piece in task.files())
+
+
 def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """One row (first, record) per record of the CSV files under ``path``.
 
@@ -103,8 +108,8 @@ def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     value stays in the record, also where the file is cut between tasks. Blank lines between
     records are left out. Lines end with a line feed, or a carriage return and a line feed.
 
-    The call itself runs one pass that brings one row per split to the driver, which plans a
-    task for each of them anyway. Only records that lie in several splits are shuffled.
+    If files are split, the call itself runs one pass that brings one row per split to the driver, which
+    plans a task for each of them anyway. Only records that lie in several splits are shuffled.
     """
     # The second pass must cut the files as the first one does, even if executors join in between.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
@@ -117,7 +122,8 @@ def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     pieces: dict[tuple[int, int], tuple[int, int]] = {}  # splits that start inside a record: where it began, piece number
     cut = set()  # splits that start or end inside a record
     before, inside, closes = (None, None), False, True
-    for row in sorted(lines.drop("value").mapInArrow(_split_ends, _SPLIT_ENDS_DDL).collect()):
+    split_files = _split_among_tasks(lines)
+    for row in sorted(lines.drop("value").mapInArrow(_split_ends, _SPLIT_ENDS_DDL).collect()) if split_files else []:
         split = row["file"], row["start"]
         inside = inside and split[0] == before[0]
         if inside:
@@ -131,7 +137,7 @@ def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
     def whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, records, first, unfinished in _joined_lines(batches, pieces):
-            if not unfinished and not (first and split in pieces):
+            if not (unfinished and split_files) and not (first and split in pieces):  # a whole file may end inside quotes
                 flags = np.zeros(len(records), bool)
                 flags[0] = first and split[1] == 0
                 yield pa.RecordBatch.from_arrays([pa.array(flags), pa.array(records, pa.binary())], ["first", "record"])
