@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.sources.files import read_csv
-from tidewater.sources.records import csv_records, field_count, states_after
+from tidewater.sources.records import csv_records, field_count, piece_count, states_after
 
 
 @pytest.fixture()
@@ -97,3 +97,12 @@ def test_fields_of_long_quoted_values(spark):
     texts = ['a,"b,c",d', '"' + 'x"",' * 50_000 + '",2', "", 'p"q,r"s', '"a\n,b"']
     rows = spark.createDataFrame([(text,) for text in texts], "record string")
     assert [row[0] for row in rows.select(field_count(F.col("record"))).collect()] == [3, 2, 1, 2, 1]
+
+
+def test_pieces_and_fields_of_odd_records(spark):
+    texts = [None, "", ",", "a|b,c", "ä,\U0001f600,", '"a,b"', 'x"a,b"', '"a|b"|c']
+    rows = spark.createDataFrame([(text,) for text in texts], "record string")
+    record = F.col("record")
+    got = rows.select(piece_count(record), field_count(record), piece_count(record, "|"), field_count(record, "|")).collect()
+    assert list(map(tuple, got)) == [
+        (None, None, None, None), (1, 1, 1, 1), (2, 2, 1, 1), (2, 2, 2, 2), (3, 3, 1, 1), (2, 1, 1, 1), (2, 2, 1, 1), (1, 1, 3, 2)]

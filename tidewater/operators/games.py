@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.profile import exact_quantiles
-from tidewater.sources.records import field_count
+from tidewater.sources.records import field_count, piece_count
 
 
 def unique_games(games: DataFrame) -> DataFrame:
@@ -191,8 +191,7 @@ def max_field_count(records: DataFrame, sep: str = ",") -> DataFrame:
     ``max_naive_fields`` splits at every separator, ``max_fields`` leaves those inside quotes
     alone; both look at headers too. ``records`` and ``split_wrongly``, the records for which the two differ, do not count them.
     """
-    naive = F.size(F.split("record", f"\\x{ord(sep):02x}", -1))
-    counted = records.select("first", naive.alias("naive"), field_count(F.col("record"), sep).alias("fields"))
+    counted = records.select("first", piece_count(F.col("record"), sep).alias("naive"), field_count(F.col("record"), sep).alias("fields"))
     return counted.agg(F.count_if(~F.col("first")).alias("records"), F.max("naive").alias("max_naive_fields"),
                        F.max("fields").alias("max_fields"),
                        F.count_if(~F.col("first") & (F.col("naive") != F.col("fields"))).alias("split_wrongly"))

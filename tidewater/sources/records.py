@@ -165,7 +165,12 @@ def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
             .where(F.trim("record") != ""))
 
 
+def piece_count(text: Column, sep: str = ",") -> Column:
+    """Pieces of a text split at every separator, quoted or not."""
+    return F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit(""))) + 1
+
+
 def field_count(record: Column, sep: str = ",") -> Column:
     """Fields of a record; separators inside quoted values do not count."""
-    mark = f"\\x{ord(sep):02x}"
-    return F.size(F.split(F.regexp_replace(record, f"(?<=\\A|{mark}){_QUOTED}", ""), mark, -1))
+    unquoted = F.regexp_replace(record, f"(?<=\\A|\\x{ord(sep):02x}){_QUOTED}", "")
+    return F.when(record.contains('"'), piece_count(unquoted, sep)).otherwise(piece_count(record, sep))
